@@ -18,35 +18,35 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_last_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's newest message, its message count and its already-sent flag."""
     job = LastMessages(spark, new_work_folder(spark, "last-messages"))
-    return job.drain(_log(spark, data_dir))
+    return job.run(_log(spark, data_dir))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per message, with the number of times that it was logged."""
     job = DistinctMessages(spark, new_work_folder(spark, "distinct-messages"))
-    return job.drain(_log(spark, data_dir)).drop("digest")
+    return job.run(_log(spark, data_dir)).drop("digest")
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and rejected states per hour and method."""
     job = HourlyTraffic(spark, new_work_folder(spark, "hourly-traffic"))
-    return job.drain(_log(spark, data_dir))
+    return job.run(_log(spark, data_dir))
 
 
 def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert per rejection and contract, which says whether the advance is the cause."""
     tables, folder = FolderTables(spark, data_dir), new_work_folder(spark, "rejection-alerts")
     job = RejectionAlerts(spark, folder, tables["contracts"], tables["lots"])
-    return job.drain(_log(spark, data_dir))
+    return job.run(_log(spark, data_dir))
 
 
 def stream_unanswered_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sent results that got no reply within a day."""
     job = UnansweredResults(spark, new_work_folder(spark, "unanswered-results"))
-    return job.drain(_log(spark, data_dir))
+    return job.run(_log(spark, data_dir))
 
 
 def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of closely spaced messages, which betray a lot caught in a loop."""
     job = RetryBursts(spark, new_work_folder(spark, "retry-bursts"))
-    return job.drain(_log(spark, data_dir))
+    return job.run(_log(spark, data_dir))

@@ -68,9 +68,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def drain(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has landed so far, and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Start or resume, wait until the query ends, and return the result."""
+        self.start(stream, every).awaitTermination()
         return self.settle()
 
 
