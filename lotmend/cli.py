@@ -19,6 +19,7 @@ from lotmend.jobs.increments import LatestResults, MonthlyArchive
 from lotmend.jobs.transport import HttpTransport
 from lotmend.plans import dispatch
 from lotmend.queries import all_queries
+from lotmend.schemas import DATABASE_TABLES, TABLES
 from lotmend.session import build_session
 from lotmend.sources.stored import write_table
 from lotmend.sources.tables import DatabaseTables, FolderTables, Tables
@@ -37,8 +38,6 @@ _MONITORS = {
 
 
 def _tables(spark: SparkSession, args: Arguments) -> Tables:
-    if args.database:
-        return DatabaseTables(spark, **args.database)
     if args.snapshot:
         return snapshots.latest_snapshot(spark, args.snapshot)
     return FolderTables(spark, args.tables)
@@ -58,7 +57,10 @@ def _requests(tables: Tables, args: Arguments) -> DataFrame:
 
 def snapshot(spark: SparkSession, args: Arguments) -> None:
     """Copy the source tables into a new snapshot."""
-    snapshots.take_snapshot(_tables(spark, args), args.output).show(100, truncate=False)
+    source = (
+        DatabaseTables(spark, **args.database) if args.database else FolderTables(spark, args.tables)
+    )
+    snapshots.take_snapshot(source, args.output, args.names).show(100, truncate=False)
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
@@ -136,7 +138,8 @@ def drain_queue(spark: SparkSession, args: Arguments) -> None:
     """Find the waiting lots of the dispatch requests that land in a folder."""
     tables = _tables(spark, args)
     waiting = dispatch.waiting_contracts(tables["contracts"], tables["lots"], tables["deals"])
-    consumer = queue.DispatchConsumer(spark, args.output, waiting)
+    outbox = repairs.outbox_in(spark, args.output)
+    consumer = queue.DispatchConsumer(spark, args.output, waiting, outbox)
     consumer.run(queue.read_queue(spark, args.landing), args.every)
 
 
@@ -165,11 +168,13 @@ def _parser() -> argparse.ArgumentParser:
             source = sub.add_mutually_exclusive_group(required=True)
             source.add_argument("--tables", help="a folder of NAME.parquet tables")
             source.add_argument("--snapshot", help="the output folder of the snapshot command")
-            source.add_argument("--database", type=_json_file, help="a JSON file of JDBC settings")
         return sub
 
-    for plain in (snapshot, create_documents, validate_rules):
-        command(plain)
+    sub = command(snapshot, reads_tables=False)
+    origin = sub.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--tables", help="a folder of NAME.parquet tables")
+    origin.add_argument("--database", type=_json_file, help="a JSON file of JDBC settings")
+    sub.add_argument("--names", nargs="+", choices=TABLES, default=DATABASE_TABLES)
 
     sub = command(repair)
     sub.add_argument("--requests", help="a text file with one contract number per line")
@@ -188,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     sub.add_argument("--connections", type=int, default=8)
 
+    command(create_documents)
+    command(validate_rules)
     command(load_log).add_argument("--increments", type=int, default=3)
     command(reorder_features).add_argument(
         "--list", nargs=3, action="append", default=[], metavar=("FILE", "GROUP", "TITLE")

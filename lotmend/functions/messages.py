@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,20 +14,70 @@ from lotmend.functions.documents import link_language
 from lotmend.functions.json import is_present, parse_object, typed
 from lotmend.schemas import ANY, OPTIONAL_NUMBERS, RESULT_MESSAGE, record
 
+_Kinds = tuple[type[T.DataType], ...]
+
+# Spark's parser turns any value into text, and quoted digits into a decimal. Where that matters,
+# members of these kinds are parsed as variants, which keep their JSON type.
+_QUANTITIES: _Kinds = (T.DecimalType,)
+_CONVERTED: _Kinds = (T.DecimalType, T.StringType, T.VariantType)
+
+
+def _contains(kind: T.DataType, wanted: _Kinds) -> bool:
+    if isinstance(kind, T.StructType):
+        return any(_contains(member.dataType, wanted) for member in kind)
+    if isinstance(kind, T.ArrayType):
+        return _contains(kind.elementType, wanted)
+    return isinstance(kind, wanted)
+
+
+def _with_variants(kind: T.DataType, replaced: _Kinds) -> T.DataType:
+    if isinstance(kind, T.StructType):
+        return record(**{m.name: _with_variants(m.dataType, replaced) for m in kind})
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_variants(kind.elementType, replaced))
+    return ANY if isinstance(kind, replaced) else kind
+
+
+def _change_members(
+    value: Column,
+    kind: T.StructType | T.ArrayType,
+    wanted: _Kinds,
+    change: Callable[[Column, T.StructField], Column],
+) -> Column:
+    """A nested value with ``change`` applied to its members of the wanted kinds, at any depth."""
+    if not _contains(kind, wanted):
+        return value
+    if isinstance(kind, T.ArrayType):
+        element = kind.elementType
+        return F.transform(value, lambda item: _change_members(item, element, wanted, change))
+
+    def changed(member: T.StructField) -> Column:
+        if isinstance(member.dataType, wanted):
+            return change(value[member.name], member)
+        return _change_members(value[member.name], member.dataType, wanted, change)
+
+    return F.when(value.isNotNull(), F.struct(*(changed(m).alias(m.name) for m in kind)))
+
 
 def read_payload(request: ColumnOrName, members: T.StructType) -> Column:
     """Some members of PAYLOAD, each null if it is absent or of another type.
 
-    The whole is null unless the request is valid JSON with a PAYLOAD object. Faults in other
-    members do not matter, and those members are skipped without being built.
+    The whole is null unless the request is valid JSON with a PAYLOAD object. Other members are
+    skipped without being built, and faults in them do not matter. Nearly all requests fit the
+    types and are parsed straight into them; only the rest take the slower way through variants.
     """
-    raw = parse_object(request, record(PAYLOAD=record(**dict.fromkeys(members.names, ANY))))
 
-    def with_types(payload: Column) -> Column:
-        values = [typed(payload[m.name], m.dataType).alias(m.name) for m in members]
-        return F.when(payload.isNotNull(), F.struct(*values))
+    def with_type(value: Column, member: T.StructField) -> Column:
+        return typed(value, member.dataType)
 
-    return let(raw["PAYLOAD"], with_types)
+    def parsed(as_variants: T.StructType, converted: _Kinds) -> Column:
+        payload = parse_object(request, record(PAYLOAD=as_variants))["PAYLOAD"]
+        return let(payload, lambda found: _change_members(found, members, converted, with_type))
+
+    return F.coalesce(
+        parsed(_with_variants(members, _CONVERTED), _CONVERTED),
+        parsed(record(**dict.fromkeys(members.names, ANY)), (T.DataType,)),
+    )
 
 
 def payload_members(request: ColumnOrName, values: T.DataType = ANY) -> Column:
@@ -40,31 +92,14 @@ def parse_message(request: ColumnOrName, verbatim: bool = False) -> Column:
     its type. Unknown members are dropped. With ``verbatim``, a text member that holds another
     kind of JSON value keeps it, so that writing the message again changes no value.
     """
-    parsed = parse_object(request, _wire_type(RESULT_MESSAGE, verbatim))
+    as_sent = _with_variants(RESULT_MESSAGE, _CONVERTED if verbatim else _QUANTITIES)
+    parsed = parse_object(request, as_sent)
     return let(parsed, lambda message: F.when(~_has_bad_quantity(message, RESULT_MESSAGE), message))
 
 
-def _wire_type(kind: T.DataType, verbatim: bool) -> T.DataType:
-    """Quantities are read as variants, because Spark would take quoted digits for a decimal."""
-    if isinstance(kind, T.StructType):
-        return record(**{member.name: _wire_type(member.dataType, verbatim) for member in kind})
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_wire_type(kind.elementType, verbatim))
-    as_sent = isinstance(kind, T.DecimalType) or (verbatim and isinstance(kind, T.StringType))
-    return ANY if as_sent else kind
-
-
-def _contains(kind: T.DataType, wanted: type[T.DataType]) -> bool:
-    if isinstance(kind, T.StructType):
-        return any(_contains(member.dataType, wanted) for member in kind)
-    if isinstance(kind, T.ArrayType):
-        return _contains(kind.elementType, wanted)
-    return isinstance(kind, wanted)
-
-
 def _has_bad_quantity(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
-        members = [member for member in kind if _contains(member.dataType, T.DecimalType)]
+        members = [member for member in kind if _contains(member.dataType, _QUANTITIES)]
         return any_of(_has_bad_quantity(value[m.name], m.dataType) for m in members)
     if isinstance(kind, T.ArrayType):
         return is_true(F.exists(value, lambda item: _has_bad_quantity(item, kind.elementType)))
@@ -77,29 +112,18 @@ def complete_message(message: Column, verbatim: bool = False) -> Column:
     Quantities become decimals, or with ``verbatim`` keep the digits with which they were sent.
     """
 
-    def complete(value: Column, kind: T.DataType) -> Column:
-        if not _contains(kind, T.NumericType):
-            return value
-        if isinstance(kind, T.StructType):
-            members = [
-                value[m.name] if m.name in OPTIONAL_NUMBERS else complete(value[m.name], m.dataType)
-                for m in kind
-            ]
-            named = (member.alias(name) for member, name in zip(members, kind.names))
-            return F.when(value.isNotNull(), F.struct(*named))
-        if isinstance(kind, T.ArrayType):
-            return F.transform(value, lambda item: complete(item, kind.elementType))
-        if isinstance(kind, T.DecimalType):
-            quantity = F.when(is_present(value), value).otherwise(F.lit(0).cast(ANY))
-            return quantity if verbatim else quantity.cast(kind)
-        return or_zero(value)
-
-    return complete(message, RESULT_MESSAGE)
+    def with_default(number: Column, member: T.StructField) -> Column:
+        if isinstance(member.dataType, _QUANTITIES):
+            quantity = F.when(is_present(number), number).otherwise(F.lit(0).cast(ANY))
+            return quantity if verbatim else quantity.cast(member.dataType)
+        return number if member.name in OPTIONAL_NUMBERS else or_zero(number)
+
+    return _change_members(message, RESULT_MESSAGE, (T.NumericType,), with_default)
 
 
 def last_link(payload: Column) -> Column:
     """The last download link of a payload, which is that of the contract."""
-    return F.try_element_at(payload["LINKS"], F.lit(-1))["LINK"]
+    return F.try_element_at(payload["LINKS"], F.lit(-1))["LINK"].cast("string")
 
 
 def patch_obstacle(message: Column) -> Column:

@@ -1,7 +1,7 @@
 """Lookups, semi joins and anti joins that stay parallel when one key holds many of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side that it finds to be small, and otherwise
-adaptive execution splits the partitions of a hot key.
+Spark broadcasts a side that it finds to be small, and otherwise adaptive execution splits the
+partitions of a hot key.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from lotmend.functions.columns import ColumnOrName, all_of
 from lotmend.operators.aggregates import earliest_per_key
 
+# The most keys that are broadcast to filter a scan: some tens of megabytes as a hash table.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class DuplicateKey(ValueError):
     """A table that must have one row per key has several."""
@@ -48,6 +51,20 @@ def keep_existing(
     return attach(df, other.select(*keys).distinct(), keys, "left_semi", match_nulls)
 
 
+def prefilter(
+    df: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop early, if that is cheap, rows that a later join to ``wanted`` would drop anyway.
+
+    If ``wanted`` has few enough rows, its keys are broadcast and applied where ``df`` is scanned.
+    Otherwise ``df`` is returned as it is, since filtering it would take a shuffle of its own.
+    ``wanted`` is counted here; checkpoint it if it is costly.
+    """
+    if wanted.count() > max_keys:
+        return df
+    return df.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
 def missing_from(
     df: DataFrame, other: DataFrame, keys: Sequence[str], match_nulls: bool = False
 ) -> DataFrame:

@@ -1,4 +1,9 @@
-"""A self join on trigram similarity, with candidates from MinHash bands."""
+"""A self join on trigram similarity.
+
+MinHash bands put texts that are probably similar into the same small buckets. A bucket that is
+crowded all the same, as when many texts share a long stem, is divided further by an exact filter,
+and what is still large after that is spread over many tasks. No candidate is dropped for size.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,16 @@ from pyspark.sql import functions as F
 
 from lotmend.functions.columns import let
 from lotmend.functions.text import grams
+from lotmend.operators.joins import attach
 from lotmend.operators.rows import evaluate_once
+from lotmend.session import checkpoint
+
+# The most texts that are compared with each other as one unit of work.
+BUCKET_ROWS = 500
+
+_HASHES_PER_BAND = 6
+# Bands are computed this many to an aggregate, which keeps its generated code small enough.
+_BANDS_PER_ROW = 5
 
 
 def trigram_similarity(first: str, second: str) -> Column:
@@ -23,14 +37,12 @@ def trigram_similarity(first: str, second: str) -> Column:
     return let(F.struct(grams(first, 3).alias("a"), grams(second, 3).alias("b")), jaccard)
 
 
-def bands_needed(threshold: float, hashes_per_band: int, recall: float) -> int:
-    """How many bands find a pair that is exactly at the threshold with the given probability."""
-    hit = threshold**hashes_per_band
-    return 1 if hit >= recall else math.ceil(math.log(1 - recall) / math.log(1 - hit))
-
-
 def similar_pairs(
-    df: DataFrame, column: str, threshold: float, hashes_per_band: int = 6, recall: float = 0.98
+    df: DataFrame,
+    column: str,
+    threshold: float,
+    recall: float = 0.98,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Pairs of different texts, ``first`` before ``second``, with ``similarity`` >= threshold.
 
@@ -38,22 +50,82 @@ def similar_pairs(
     closer pairs more surely. Equal texts are merged first, so copies never crowd a bucket.
     """
     texts = df.select(F.col(column).alias("text")).where(F.length("text") >= 3).distinct()
-    bands = bands_needed(threshold, hashes_per_band, recall)
-    hashed = texts.select("text", F.explode(grams("text", 3)).alias("gram")).select(
-        "text", F.xxhash64("gram").alias("gram"), F.explode(F.lit(list(range(bands)))).alias("band")
+    entries = _band_buckets(texts, _bands_needed(threshold, recall))
+    crowded = entries.groupBy("bucket").count().where(F.col("count") > bucket_rows)
+    if crowded.isEmpty():
+        candidates = _sharing_a_bucket(entries, entries)
+    else:
+        small = attach(entries, crowded, ["bucket"], "left_anti")
+        divided = _divide_by_rare_grams(attach(entries, crowded, ["bucket"], "left_semi"), threshold)
+        candidates = _sharing_a_bucket(small, small).unionByName(
+            _sharing_a_bucket(*_tiled(checkpoint(divided), bucket_rows))
+        )
+    similarity = trigram_similarity("first", "second")
+    scored = evaluate_once(candidates.distinct(), "similarity", similarity)
+    return scored.where(F.col("similarity") >= threshold)
+
+
+def _bands_needed(threshold: float, recall: float) -> int:
+    hit = threshold**_HASHES_PER_BAND
+    return 1 if hit >= recall else math.ceil(math.log(1 - recall) / math.log(1 - hit))
+
+
+def _band_buckets(texts: DataFrame, bands: int) -> DataFrame:
+    """Each ``text`` with its number of trigrams as ``size``, in one ``bucket`` per band."""
+    rows = list(range(math.ceil(bands / _BANDS_PER_ROW)))
+    hashed = (
+        texts.withColumn("gram", F.explode(grams("text", 3)))
+        .withColumn("row", F.explode(F.lit(rows)))
+        .withColumn("hash", F.xxhash64("gram", "row"))
     )
-    minima = [F.min(F.xxhash64("gram", "band", F.lit(i))) for i in range(hashes_per_band)]
-    buckets = hashed.groupBy("text", "band").agg(
-        F.xxhash64(*minima).alias("bucket"), F.count("*").alias("size")
+
+    def bucket(band: int) -> Column:
+        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
+        return F.xxhash64(*(F.min(F.xxhash64("hash", F.lit(seed))) for seed in seeds))
+
+    signatures = hashed.groupBy("text", "row").agg(
+        F.count("*").alias("size"), F.array(*map(bucket, range(_BANDS_PER_ROW))).alias("buckets")
     )
-    firsts = buckets.select("bucket", F.col("text").alias("first"), F.col("size").alias("a"))
-    seconds = buckets.select("bucket", F.col("text").alias("second"), F.col("size").alias("b"))
-    sizes_allow = F.least("a", "b") / F.greatest("a", "b") >= threshold
-    candidates = (
-        firsts.join(seconds.hint("merge"), "bucket")
-        .where((F.col("first") < F.col("second")) & sizes_allow)
-        .select("first", "second")
-        .distinct()
+    return checkpoint(signatures).select("text", "size", F.explode("buckets").alias("bucket"))
+
+
+def _divide_by_rare_grams(entries: DataFrame, threshold: float) -> DataFrame:
+    """Divide buckets by the rarest trigrams of their texts, which loses no similar pair.
+
+    A text shares at least ``threshold`` of its trigrams with any partner, so the rarest of those
+    that they share comes early in both, when each lists its trigrams from rare to common.
+    """
+    texts = entries.select("text", "size").distinct()
+    held = texts.withColumn("gram", F.explode(grams("text", 3)))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    early = (F.col("size") - F.floor(F.col("size") * threshold) + 1).cast("int")
+    rare = (
+        attach(held, held.groupBy("gram").count(), ["gram"])
+        .groupBy("text", "size")
+        .agg(F.slice(rarest_first, 1, early).alias("rare"))
     )
-    scored = evaluate_once(candidates, "similarity", trigram_similarity("first", "second"))
-    return scored.where(F.col("similarity") >= threshold)
+    return (
+        entries.join(rare, ["text", "size"])
+        .withColumn("gram", F.explode("rare"))
+        .select("text", "size", F.xxhash64("bucket", "gram").alias("bucket"))
+    )
+
+
+def _tiled(entries: DataFrame, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Two sides of a join: on one each text is in one tile of its bucket, on the other in all."""
+    tiles = F.ceil(F.count("*") / bucket_rows).alias("tiles")
+    sized = attach(entries, entries.groupBy("bucket").agg(tiles), ["bucket"])
+    own, every = F.pmod(F.xxhash64("text"), "tiles") + 1, F.explode(F.sequence(F.lit(1), "tiles"))
+    left, right = (
+        sized.withColumn("tile", tile).withColumn("bucket", F.xxhash64("bucket", "tile"))
+        for tile in (own, every)
+    )
+    return left, right
+
+
+def _sharing_a_bucket(left: DataFrame, right: DataFrame) -> DataFrame:
+    firsts = left.select("bucket", F.col("text").alias("first"))
+    seconds = right.select("bucket", F.col("text").alias("second"))
+    # Size estimates ignore what an explode adds, so they must not decide on a broadcast here.
+    joined = firsts.join(seconds.hint("merge"), "bucket")
+    return joined.where(F.col("first") < F.col("second")).select("first", "second")

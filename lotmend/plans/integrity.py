@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotmend.functions.columns import or_zero
+from lotmend.functions.text import strip
+from lotmend.operators.joins import attach, missing_from
 from lotmend.plans.documents import valid_documents
 from lotmend.sources.tables import Tables
 
@@ -20,6 +23,10 @@ FOREIGN_KEYS = {
     "contract_requests.contract_number": "contracts.contract_number",
 }
 
+# Cyrillic capitals and the Latin ones that stand for the same sound in a contract number.
+_CYRILLIC_PREFIXES = "ДИКН"
+_LATIN_PREFIXES = "DIKN"
+
 
 def orphan_keys(tables: Tables) -> DataFrame:
     """The values that point nowhere, with the number of rows that a join would silently drop."""
@@ -29,8 +36,7 @@ def orphan_keys(tables: Tables) -> DataFrame:
         return tables[table].select(F.col(column).alias("value")).where("value IS NOT NULL")
 
     def orphans(source: str, target: str) -> DataFrame:
-        # One aggregation over both columns. An anti join would be pushed below the count, and
-        # would then shuffle every row of the log.
+        # Counting both columns together takes one shuffle, of one row per task and value.
         both = values(source).withColumn("refers", F.lit(True)).unionByName(
             values(target).withColumn("refers", F.lit(False))
         )
@@ -71,3 +77,20 @@ def ambiguous_keys(lots: DataFrame, contracts: DataFrame, documents: DataFrame)
         .agg(F.count_distinct("partner").alias("partner_count"))
         .where(F.col("partner_count") > 1)
     )
+
+
+def request_suggestions(requests: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each request for an unknown number, with the contract that it probably meant.
+
+    Candidates differ from it only in padding, case or script. The ``suggestion`` is the smallest,
+    or null if ``candidate_count`` is 0.
+    """
+    loose = F.translate(F.upper(strip("contract_number")), _CYRILLIC_PREFIXES, _LATIN_PREFIXES)
+    known = contracts.select("contract_number").distinct()
+    candidates = known.groupBy(loose.alias("loose")).agg(
+        F.min("contract_number").alias("suggestion"), F.count("*").alias("candidates")
+    )
+    unknown = missing_from(requests.dropna(subset="contract_number"), known, ["contract_number"])
+    return attach(unknown.withColumn("loose", loose), candidates, ["loose"]).select(
+        "request_pos", "contract_number", "suggestion", or_zero("candidates").alias("candidate_count")
+    )

@@ -78,6 +78,17 @@ def reconcile(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
+def near_misses(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The second list's values that the first has only in another case or with other leading zeros.
+
+    These are the differences that a spreadsheet causes. ``first_value`` is the smallest such match.
+    """
+    loose = F.regexp_replace(F.lower("value"), r"\A0+(?=[0-9])", "").alias("loose")
+    spellings = first.groupBy("pair_id", loose).agg(F.min("value").alias("first_value"))
+    absent = only_in_second(first, second).select("*", loose)
+    return attach(absent, spellings, ["pair_id", "loose"], "inner").drop("loose")
+
+
 def format_lists(lists: DataFrame) -> DataFrame:
     """Replace each row's array of ``values`` by their count and three ways to write them out.
 

@@ -54,6 +54,12 @@ def ambiguous_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unknown_request_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that name no contract, with the number that was probably meant."""
+    tables = FolderTables(spark, data_dir)
+    return integrity.request_suggestions(tables["contract_requests"], tables["contracts"])
+
+
 def contract_lot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of contracts that share lots, in which resending one touches the others."""
     tables = FolderTables(spark, data_dir)

@@ -50,6 +50,11 @@ def place_first_unplaced_feature(spark: SparkSession, data_dir: str) -> DataFram
     return features.place_first_unplaced(FolderTables(spark, data_dir)["features"])
 
 
+def renumber_feature_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions that close each product group's gaps and repeats without changing its order."""
+    return features.renumber(FolderTables(spark, data_dir)["features"])
+
+
 def similar_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spelling variants among all feature names, which make name lists miss their features."""
     return features.similar_names(FolderTables(spark, data_dir)["features"])

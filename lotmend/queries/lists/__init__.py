@@ -33,6 +33,12 @@ def reconcile_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.reconcile(pairs.first, pairs.second)
 
 
+def list_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The differences between two lists that come from case or lost leading zeros alone."""
+    pairs = ListPairs.from_table(_pairs(spark, data_dir))
+    return lists.near_misses(pairs.first, pairs.second)
+
+
 def format_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list as comma-separated records, ready to paste into a query."""
     return list_jobs.format_pairs(_pairs(spark, data_dir), new_work_folder(spark, "lists"))

@@ -28,6 +28,13 @@ def resend_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.report_resend(tables["contract_requests"], tables, output).rows
 
 
+def resend_remaining_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults that the patch does not repair, to be seen to before a resend is delivered."""
+    tables = FolderTables(spark, data_dir)
+    decisions = repairs.resend_decisions(tables["contract_requests"], tables)
+    return resend.remaining_faults(resend.patched_messages(decisions))
+
+
 def advance_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lots whose advance drew a complaint, with what it takes to resend them."""
     tables = FolderTables(spark, data_dir)

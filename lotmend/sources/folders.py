@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -16,10 +17,13 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = self._java("org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._as_path(self.path).getFileSystem(settings)
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -36,7 +40,11 @@ class Folder:
         folder = self._as_path(self / inside)
         if not self._files.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
+        # Joined inside the JVM: a long-running stream leaves too many names to fetch one by one.
+        entries = self._files.listStatus(folder)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return sorted(path.rpartition("/")[2] for path in listed.mkString("\n").splitlines())
 
     def mark(self, name: str) -> None:
         """Create an empty file. Fails if it exists."""

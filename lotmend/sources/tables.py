@@ -13,6 +13,9 @@ from lotmend.schemas import TABLES
 
 _INTEGER_WIDTHS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 
+# A database table is read in ranges of its first column, unless that is not an evenly spread id.
+_SPLIT_COLUMNS = {"contracts": "lot_id", "contract_documents": "lot_id"}
+
 
 class SchemaMismatch(ValueError):
     """A source lacks a declared column, or holds it in a type that would lose values."""
@@ -60,11 +63,16 @@ class Tables(ABC):
 
 
 class FolderTables(Tables):
-    """Tables stored as ``NAME.parquet``, each one file or a folder of files."""
+    """Tables stored as ``NAME.parquet``, each one file or a folder of files.
+
+    A table's files are listed once, so jobs that share this object see the same rows even while
+    new files arrive.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
+        self._listed: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -74,7 +82,10 @@ class FolderTables(Tables):
         return conform(self.spark.read.parquet(self.path(name)), TABLES[name], name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        if name not in self._listed:
+            rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+            self._listed.setdefault(name, rows)
+        return self._listed[name]
 
 
 class DatabaseTables(Tables):
@@ -104,7 +115,7 @@ class DatabaseTables(Tables):
 
     def checked(self, name: str) -> DataFrame:
         schema = TABLES[name]
-        split_by = next(field.name for field in schema if field.dataType == T.LongType())
+        split_by = _SPLIT_COLUMNS.get(name, schema.names[0])
         relation = self._relations.get(name, name)
         whole = conform(self._load(dbtable=relation), schema, name)
         low, high = self._load(

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotmend.jobs.outbox import Outbox
 from lotmend.operators.aggregates import earliest_per_key
 from lotmend.operators.joins import attach
+from lotmend.plans.commands import dispatch_commands
 from lotmend.schemas import LONG, TEXT, record
 from lotmend.sources.folders import Folder
 from lotmend.sources.stored import StoredTable, write_table
@@ -51,12 +53,16 @@ class DispatchConsumer(StreamJob):
     Args:
         waiting: The result of :func:`lotmend.plans.dispatch.waiting_contracts`. It is evaluated
             once, when the consumer is created.
+        outbox: If given, receives a dispatch command for each lot found.
     """
 
     schema = record(request_pos=LONG, contract_number=TEXT, lot_id=LONG, batch_no=LONG)
 
-    def __init__(self, spark: SparkSession, folder: str, waiting: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, waiting: DataFrame, outbox: Outbox | None = None
+    ):
         super().__init__(spark, folder)
+        self.outbox = outbox
         self.handled = StoredTable(spark, f"{folder}/handled", self.schema)
         lots = waiting.select("contract_number", "lot_id")
         self.first_lots = write_table(
@@ -65,6 +71,8 @@ class DispatchConsumer(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         found = attach(batch, self.first_lots, ["contract_number"])
+        if self.outbox is not None:
+            self.outbox.add(dispatch_commands(found))
         numbered = found.withColumn("batch_no", F.lit(batch_no).cast("long"))
         self.handled.append(numbered, f"batch-{batch_no}")
 

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -17,6 +18,12 @@ class Stopped(Exception):
     """Stands for a run that is killed."""
 
 
+def advance_and_vat(amount):
+    """The advance and the included VAT of a decimal sum, in hundredths."""
+    advance = int(amount * (15 if amount >= 10**9 else 30) / 100) * 100
+    return advance, math.floor(float(int(amount * 12)) / 112 * 100)
+
+
 def table(spark, name, *rows):
     """An input table from dicts; columns that are left out are null."""
     schema = TABLES[name]

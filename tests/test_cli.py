@@ -7,11 +7,12 @@ import pytest
 
 from lotmend.cli import main
 from lotmend.jobs import catalog, lists
-from lotmend.jobs.repairs import outbox_in
+from lotmend.jobs.repairs import dispatch_pending, outbox_in
 from lotmend.operators.joins import DuplicateKey
 from lotmend.queries import history, streams
 from lotmend.sources.stored import read_stored
 from lotmend.sources.tables import FolderTables
+from lotmend.streaming.queue import enqueue
 from tests.awkward import MARK, write_tables
 from tests.support import Stopped, assert_matches_sql, bag, stopping_before, table, written_lines
 
@@ -133,3 +134,22 @@ def test_upkeep_commands(spark, sample_dir, run, out):
     assert spark.read.parquet(str(out / "archive")).count() == logged
     assert not read_stored(spark, out / "latest_results").isEmpty()
     assert not read_stored(spark, out / "inserted_documents").isEmpty()
+
+
+def test_the_queue_stores_the_commands_of_a_dispatch_run(spark, sample_dir, tmp_path, run, out):
+    tables = FolderTables(spark, sample_dir)
+    enqueue(tables["contract_requests"], f"{tmp_path}/landing", ["request_pos"], files=7)
+    run("drain-queue", "--tables", sample_dir, "--landing", tmp_path / "landing")
+    dispatch_pending(tables["contract_requests"], tables, f"{tmp_path}/batch")
+    streamed, batch = (outbox_in(spark, f).commands.read() for f in (out, tmp_path / "batch"))
+    assert bag(streamed) == bag(batch) != Counter()
+
+
+def test_alerts_and_complaints(spark, sample_dir, run, out):
+    run("alert", "--tables", sample_dir, "--landing", f"{sample_dir}/lot_history.parquet")
+    alerts = read_stored(spark, out / "alerts")
+    assert_matches_sql(alerts, streams.stream_rejection_alerts, sample_dir)
+    options = ("--link-base", "https://x.example/get", "--complaints-since", "2025-01-01")
+    run("resend-complaints", "--tables", sample_dir, *options)
+    resent = bag(outbox_in(spark, out).commands.read(), "lot_id")
+    assert resent and resent <= bag(alerts.where("about_advance"), "lot_id")

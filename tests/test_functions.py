@@ -1,6 +1,5 @@
 """Column expressions on hand-picked and generated values."""
 
-import math
 import os
 import sys
 import uuid
@@ -16,7 +15,7 @@ from lotmend.exchange import Tariff
 from lotmend.functions import arrays, documents, json, log, money, text, times
 from lotmend.schemas import FLAG, INT, QUANTITY, TEXT, record, records
 from tests.awkward import MARK
-from tests.support import evaluate, table
+from tests.support import advance_and_vat, evaluate, table
 
 FEW = settings(max_examples=5, deadline=None, database=None)
 
@@ -39,10 +38,7 @@ def test_advance_and_vat_are_cut_off_not_rounded(spark):
 @given(st.lists(st.integers(-(10**18) + 1, 10**18 - 1), min_size=100, max_size=200))
 def test_money_over_the_whole_range_of_sums(spark, hundredths):
     sums = [Decimal(amount).scaleb(-2) for amount in hundredths]
-    expected = [
-        (int(s * (15 if s >= 10**9 else 30) / 100) * 100, math.floor(float(int(s * 12)) / 112 * 100))
-        for s in sums
-    ]
+    expected = [advance_and_vat(amount) for amount in sums]
     both = F.struct(money.advance("x"), money.included_vat("x"))
     assert evaluate(spark, both, sums, "decimal(18,2)") == expected
 

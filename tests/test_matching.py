@@ -11,6 +11,7 @@ import pytest
 
 from lotmend.functions.text import WHITE_SPACE
 from lotmend.operators.matching import match_patterns, match_spellings
+from lotmend.operators.similarity import similar_pairs
 from lotmend.queries import features
 from tests.awkward import MARK
 from tests.support import bag, read_rows
@@ -112,3 +113,12 @@ def test_similar_names_are_exact_and_nearly_complete(spark, request, folder):
     found = bag(features.similar_feature_names(spark, data_dir))
     assert expected and found <= expected
     assert len(expected - found) <= math.ceil(0.03 * len(expected))
+
+
+def test_dividing_crowded_buckets_loses_no_pair(spark):
+    dice = random.Random(5)
+    endings = ("".join(dice.choices("abcdef", k=dice.randrange(1, 12))) for _ in range(300))
+    texts = spark.createDataFrame([(f"a long common stem {end}",) for end in endings], "t string")
+    undivided = bag(similar_pairs(texts, "t", 0.75, bucket_rows=1_000))
+    assert len(undivided) > 300
+    assert bag(similar_pairs(texts, "t", 0.75, bucket_rows=3)) == undivided

@@ -1,7 +1,6 @@
 """Normalized and patched messages against the same steps on Python dicts."""
 
 import json
-import math
 from collections import Counter
 from decimal import Decimal
 from urllib.parse import parse_qs
@@ -19,7 +18,7 @@ from lotmend.schemas import PAYLOAD, RESULT_MESSAGE
 from lotmend.sources.folders import Versions
 from lotmend.sources.tables import FolderTables
 from tests.awkward import result_message
-from tests.support import bag, evaluate, read_rows, run_sql, written_lines
+from tests.support import advance_and_vat, bag, evaluate, read_rows, run_sql, written_lines
 
 
 def loads(text):
@@ -55,8 +54,7 @@ def expected_patches(data_dir):
             and row["new_lot_id"] == contract["lot_id"]
         ]
         amount, register_id = max(s for s, _ in links), min(i for _, i in links)
-        advance = int(amount * (15 if amount >= 10**9 else 30) / 100) * 100
-        vat = math.floor(float(int(amount * 12)) / 112 * 100)
+        advance, vat = advance_and_vat(amount)
         message = complete(loads(requests[lot]))
         payload = message["PAYLOAD"]
         language = payload["LINKS"][-1]["LINK"][-2:]
@@ -75,6 +73,28 @@ def test_patched_messages(spark, data_dir):
     assert {row[:2]: (*row[2:6], loads(row.message)) for row in rows} == expected
 
 
+def test_faults_that_remain_after_the_patch(spark, data_dir):
+    expected = Counter()
+    for pair, (*_, message) in expected_patches(data_dir):
+        payload = message["PAYLOAD"]
+        goods, schedule, funding = (
+            [item or {} for item in payload[part] or []]
+            for part in ("SPECIFICATIONS", "GRAFICS", "FINSRC")
+        )
+        total = payload["SUMMA"]
+        advance, vat = advance_and_vat(Decimal(total) / 100)
+        faults = {
+            "wrong_advance": payload["AVANS"] != advance,
+            "wrong_vat": payload["SUMNDS"] != vat,
+            "no_unit": any(line.get("TOVAREDIZM") is None for line in goods),
+            "goods_total": sum(line.get("TOVARSUMMA", 0) for line in goods) != total,
+            "schedule_total": sum(item.get("TOVARSUMMA", 0) for item in schedule) != total,
+            "funding_total": sum(item.get("SUMMA", 0) for item in funding) != total,
+        }
+        expected.update((*pair, fault) for fault, present in faults.items() if present)
+    assert expected and bag(repairs.resend_remaining_faults(spark, data_dir)) == expected
+
+
 def test_outbox_holds_one_command_per_decision(spark, data_dir):
     patches = dict(expected_patches(data_dir))
     waiting = {row[2] for row in stated(repairs.dispatch_pending, data_dir)} - {None}

@@ -211,3 +211,9 @@ def test_the_cutoff_itself_passes(spark):
     values = [("A", cutoff), ("B", cutoff), ("A", cutoff.replace(microsecond=4)), ("A", None)]
     df = spark.createDataFrame(values, "status string, at timestamp_ntz")
     assert bag(rows.filter_status_since(df, {"status": ["A"]}, "at", cutoff)) == Counter(values[:1])
+
+
+def test_a_prefilter_broadcasts_only_few_keys(spark):
+    df, wanted = spark.range(10), spark.range(3)
+    assert joins.prefilter(df, wanted, "id", max_keys=3).count() == 3
+    assert joins.prefilter(df, wanted, "id", max_keys=2) is df

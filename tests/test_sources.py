@@ -125,10 +125,10 @@ def test_a_database_is_read_in_parallel_ranges(spark, tmp_path):
         " provider_company_id BIGINT, contract_sum DECIMAL(12, 2), lot_id INT, deal_id BIGINT,"
         " contract_date TIMESTAMP)"
     )
-    customers = [1, 1, 40, 99, None]
-    for customer in customers:
+    lots = [1, 1, 40, 99, None]
+    for lot in lots:
         statement.execute(
-            f"INSERT INTO shop.signed VALUES ('Н1', {customer or 'NULL'}, NULL, 113.08, NULL, NULL,"
+            f"INSERT INTO shop.signed VALUES ('Н1', NULL, NULL, 113.08, {lot or 'NULL'}, NULL,"
             " '2025-04-07 16:32:07.269237')"
         )
     database = DatabaseTables(spark, url, relations={"contracts": "shop.signed"}, partitions=4)
@@ -140,7 +140,7 @@ def test_a_database_is_read_in_parallel_ranges(spark, tmp_path):
         "contract_sum": Decimal("113.08"),
         "contract_date": datetime(2025, 4, 7, 16, 32, 7, 269237),
     }
-    expected = table(spark, "contracts", *({**row, "customer_company_id": c} for c in customers))
+    expected = table(spark, "contracts", *({**row, "lot_id": lot} for lot in lots))
     snapshot = latest_snapshot(spark, f"{tmp_path}/out")
     assert bag(snapshot["contracts"]) == bag(expected) and snapshot["deals"].isEmpty()
 
