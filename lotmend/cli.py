@@ -21,7 +21,7 @@ from lotmend.plans import dispatch
 from lotmend.queries import all_queries
 from lotmend.schemas import DATABASE_TABLES, TABLES
 from lotmend.session import build_session
-from lotmend.sources.stored import write_table
+from lotmend.sources.stored import read_stored, write_table
 from lotmend.sources.tables import DatabaseTables, FolderTables, Tables
 from lotmend.streaming import alerts, monitors, queue
 from lotmend.streaming.base import read_stream
@@ -40,7 +40,7 @@ _MONITORS = {
 def _tables(spark: SparkSession, args: Arguments) -> Tables:
     if args.snapshot:
         return snapshots.latest_snapshot(spark, args.snapshot)
-    return FolderTables(spark, args.tables)
+    return FolderTables(spark, args.tables, verify=True)
 
 
 def _settings(args: Arguments) -> RepairSettings:
@@ -57,9 +57,8 @@ def _requests(tables: Tables, args: Arguments) -> DataFrame:
 
 def snapshot(spark: SparkSession, args: Arguments) -> None:
     """Copy the source tables into a new snapshot."""
-    source = (
-        DatabaseTables(spark, **args.database) if args.database else FolderTables(spark, args.tables)
-    )
+    database = args.database
+    source = DatabaseTables(spark, **database) if database else FolderTables(spark, args.tables)
     snapshots.take_snapshot(source, args.output, args.names).show(100, truncate=False)
 
 
@@ -67,6 +66,14 @@ def repair(spark: SparkSession, args: Arguments) -> None:
     """Run the resend, dispatch and status jobs, and store their commands."""
     tables = _tables(spark, args)
     repairs.run_repairs(_requests(tables, args), tables, args.output, args.jobs, _settings(args))
+    if "resend" in args.jobs:
+        repairs.report_resend(read_stored(spark, f"{args.output}/resend/outcomes"), args.output)
+
+
+def apply_statuses(spark: SparkSession, args: Arguments) -> None:
+    """Write the lots table with its stale statuses corrected."""
+    tables = _tables(spark, args)
+    repairs.apply_status_repairs(tables["lots"], tables, args.output, _settings(args))
 
 
 def resend_complaints(spark: SparkSession, args: Arguments) -> None:
@@ -77,7 +84,7 @@ def resend_complaints(spark: SparkSession, args: Arguments) -> None:
 def deliver(spark: SparkSession, args: Arguments) -> None:
     """Send the stored commands that have not been delivered."""
     outbox = repairs.outbox_in(spark, args.output)
-    outbox.deliver(HttpTransport(**args.transport), args.connections)
+    outbox.deliver(HttpTransport(**args.transport), args.connections, args.waves)
 
 
 def create_documents(spark: SparkSession, args: Arguments) -> None:
@@ -181,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--jobs", nargs="+", choices=repairs.JOB_NAMES, default=repairs.JOB_NAMES)
     sub.add_argument("--link-base", required=True, help="where contract files are downloaded")
     sub.add_argument("--status-since", type=datetime.fromisoformat)
+    command(apply_statuses).add_argument("--status-since", type=datetime.fromisoformat)
 
     sub = command(resend_complaints)
     sub.add_argument("--link-base", required=True, help="where contract files are downloaded")
@@ -191,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument(
         "--transport", required=True, type=_json_file, help="a JSON file of endpoints and headers"
     )
-    sub.add_argument("--connections", type=int, default=8)
+    sub.add_argument("--connections", type=int, default=8, help="how many tasks send at once")
+    sub.add_argument("--waves", type=int, default=1, help="how often the ledger is written")
 
     command(create_documents)
     command(validate_rules)

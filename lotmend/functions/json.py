@@ -20,6 +20,17 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# The SQL types that Spark infers for parsed JSON values, and the JSON type behind each.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+}
+
 
 def parse_object(text: ColumnOrName, schema: T.StructType) -> Column:
     """The members of ``schema``, or null unless the text is one JSON object that fits it.
@@ -44,19 +55,14 @@ def is_present(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    scalar = let(
-        F.schema_of_variant(value),
-        lambda name: F.when(name == "STRING", "string")
-        .when(name == "VOID", "null")
-        .when(name == "BOOLEAN", "boolean")
-        .otherwise("number"),
-    )
-    # Containers are told apart first: inferring their schema would walk everything inside them.
-    return (
-        F.when(F.try_variant_get(value, "$", "array<variant>").isNotNull(), "array")
-        .when(F.try_variant_get(value, "$", "map<string,variant>").isNotNull(), "object")
-        .otherwise(scalar)
-    )
+    by_sql_type = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+    # Arrays are told apart first: inferring their type would merge those of all their elements.
+    is_array = F.try_variant_get(value, "$", "array<variant>").isNotNull()
+    return F.when(is_array, "array").otherwise(by_sql_type[_sql_type(value)])
+
+
+def _sql_type(value: Column) -> Column:
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
 
 
 def typed(value: Column, kind: T.DataType) -> Column:
@@ -84,7 +90,7 @@ def _holds(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.IntegralType):
         return found == "BIGINT"
     if isinstance(kind, T.FractionalType):
-        return F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+        return _sql_type(value).isin("BIGINT", "DECIMAL", "DOUBLE")
     if isinstance(kind, T.BooleanType):
         return found == "BOOLEAN"
     raise TypeError(f"JSON has no value of type {kind.simpleString()}")

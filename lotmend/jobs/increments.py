@@ -17,7 +17,7 @@ from lotmend.functions import log
 from lotmend.plans.latest import newest, with_lot
 from lotmend.schemas import LONG, TABLES, TEXT, TIME, record
 from lotmend.sources.folders import Folder
-from lotmend.sources.stored import MergingTable, empty_table
+from lotmend.sources.stored import MergingTable, small_table
 
 
 class IncrementalTable(ABC):
@@ -79,7 +79,7 @@ class MonthlyArchive(IncrementalTable):
     def read(self) -> DataFrame:
         spark, loads = self.folder.spark, self.folder.names(self._MARKERS)
         if not loads:
-            return empty_table(spark, self._SCHEMA).drop("load")
+            return small_table(spark, [], self._SCHEMA).drop("load")
         rows = spark.read.schema(self._SCHEMA).parquet(self.folder.path)
         return rows.where(F.col("load").isin(loads)).drop("load")
 

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins.
 
 Each pass doubles the distance covered where the graph allows it, so long chains take few passes.
-Every pass is checkpointed, and no algorithm stops before it has converged.
+Every pass is stored, and no algorithm stops before it has converged.
 """
 
 from __future__ import annotations
@@ -12,19 +12,28 @@ from pyspark.sql import functions as F
 from lotmend.operators.joins import attach
 from lotmend.session import new_work_folder
 
+# A search is chain-like while its sources have at most this many longest paths on average.
+_NARROW_FRONT = 8
 
-def _save_pass(state: DataFrame, *conditions: Column) -> tuple[DataFrame, bool]:
-    """Store a pass in the shared folder, and say whether each condition holds for some row.
+
+def _save(state: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
+    """Store a pass in the shared folder, and take aggregates of its rows on the way.
 
     A table read back has its true size. A checkpoint would inherit the estimate of the join that
     made it, which grows with every pass and rules out broadcasting what is left of the graph.
     """
     spark = state.sparkSession
-    seen = Observation()
-    counts = [F.count_if(condition).alias(str(i)) for i, condition in enumerate(conditions)]
-    path = new_work_folder(spark, "graph-pass")
-    state.observe(seen, *counts).write.parquet(path)
-    return spark.read.schema(state.schema).parquet(path), all(seen.get.values())
+    seen, path = Observation(), new_work_folder(spark, "graph-pass")
+    state.observe(seen, *(m.alias(str(i)) for i, m in enumerate(measures))).write.parquet(path)
+    measured = seen.get
+    stored = spark.read.schema(state.schema).parquet(path)
+    return stored, [measured[str(i)] for i in range(len(measures))]
+
+
+def _save_pass(state: DataFrame, *conditions: Column) -> tuple[DataFrame, bool]:
+    """Store a pass, and say whether each of the conditions holds for some row."""
+    stored, counts = _save(state, *map(F.count_if, conditions))
+    return stored, all(counts)
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -81,20 +90,28 @@ def follow_links(links: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The fewest ``hops`` from each ``source`` to each ``target`` that it reaches.
 
-    A node reaches itself only along a cycle. If all paths of up to n hops are known, a shortest
-    path of up to 2n is one of exactly n followed by a known one, so only those are extended.
+    A node reaches itself only along a cycle. If all paths of up to n hops are known, a longer one
+    is a path of exactly n followed by a known one. Along chains, any known path may follow, which
+    doubles n. Once sources have many such longest paths, that would find each new pair over and
+    over, so only single edges follow.
     """
+    hops = F.col("hops")
+
+    def save(paths: DataFrame, reach: int) -> tuple[DataFrame, list[int]]:
+        open_sources = F.approx_count_distinct(F.when(hops == reach, F.col("source")))
+        return _save(paths, F.count_if(hops == reach), open_sources)
+
     reach = 1
-    paths = edges.select("source", "target").distinct().withColumn("hops", F.lit(reach))
-    paths, growing = _save_pass(paths, F.lit(True))
-    while growing:
-        longest = paths.where(F.col("hops") == reach).select("source", F.col("target").alias("via"))
-        extended = longest.join(paths.withColumnRenamed("source", "via"), "via").select(
-            "source", "target", (F.col("hops") + reach).alias("hops")
-        )
-        merged = paths.unionByName(extended).groupBy("source", "target")
-        reach *= 2
-        paths, growing = _save_pass(merged.agg(F.min("hops").alias("hops")), F.col("hops") == reach)
+    direct = edges.select("source", "target").distinct().withColumn("hops", F.lit(reach))
+    paths, (open_paths, open_sources) = save(direct, reach)
+    while open_paths:
+        step = reach if open_paths <= _NARROW_FRONT * open_sources else 1
+        longest = paths.where(hops == reach).select("source", F.col("target").alias("via"))
+        onward = paths.where(hops <= step).withColumnRenamed("source", "via")
+        extended = longest.join(onward, "via").select("source", "target", hops + reach)
+        merged = paths.union(extended).groupBy("source", "target").agg(F.min(hops).alias("hops"))
+        reach += step
+        paths, (open_paths, open_sources) = save(merged, reach)
     return paths
 
 

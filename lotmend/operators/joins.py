@@ -72,6 +72,16 @@ def missing_from(
     return attach(df, other.select(*keys).distinct(), keys, "left_anti", match_nulls)
 
 
+def attach_all(df: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which either side may have a hot key.
+
+    An outer join can only be split along its outer side, so this is an inner join, which can be
+    split along both, plus the rows without a partner.
+    """
+    alone = missing_from(df, partners, keys)
+    return df.join(partners, list(keys)).unionByName(alone, allowMissingColumns=True)
+
+
 def flag_existing(
     df: DataFrame, other: DataFrame, keys: Sequence[str], name: str, match_nulls: bool = False
 ) -> DataFrame:

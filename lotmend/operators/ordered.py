@@ -142,13 +142,14 @@ class OrderedGroups:
             .limit(most_cuts * _SAMPLES_PER_CUT)
         )
         rank = F.row_number().over(Window.partitionBy("group").orderBy("place"))
+        position = F.struct("group", "place")
         chosen = (
             sample.withColumn("rank", rank)
             .where(F.col("rank") % _SAMPLES_PER_CUT == 0)
             .agg(
                 F.count("*").alias("cut_count"),
                 F.collect_set(F.xxhash64("group")).alias("groups"),
-                F.to_json(F.collect_list(F.struct("group", "place")), _FULL_PRECISION).alias("cuts"),
+                F.to_json(F.collect_list(position), _FULL_PRECISION).alias("cuts"),
             )
             .first()
         )

@@ -56,9 +56,10 @@ def similar_pairs(
         candidates = _sharing_a_bucket(entries, entries)
     else:
         small = attach(entries, crowded, ["bucket"], "left_anti")
-        divided = _divide_by_rare_grams(attach(entries, crowded, ["bucket"], "left_semi"), threshold)
+        large = attach(entries, crowded, ["bucket"], "left_semi")
+        divided = checkpoint(_divide_by_rare_grams(large, threshold))
         candidates = _sharing_a_bucket(small, small).unionByName(
-            _sharing_a_bucket(*_tiled(checkpoint(divided), bucket_rows))
+            _sharing_a_bucket(*_tiled(divided, bucket_rows))
         )
     similarity = trigram_similarity("first", "second")
     scored = evaluate_once(candidates.distinct(), "similarity", similarity)

@@ -1,4 +1,5 @@
 """The business logic: functions from input DataFrames to result DataFrames.
 
-A plan publishes nothing and sends nothing, so evaluating one is a dry run of its job.
+A plan publishes nothing and sends nothing, so evaluating one is a dry run of its job. Some
+run Spark jobs when they are called, to sample hot keys or to checkpoint a result that they reuse.
 """

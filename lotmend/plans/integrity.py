@@ -92,5 +92,5 @@ def request_suggestions(requests: DataFrame, contracts: DataFrame) -> DataFrame:
     )
     unknown = missing_from(requests.dropna(subset="contract_number"), known, ["contract_number"])
     return attach(unknown.withColumn("loose", loose), candidates, ["loose"]).select(
-        "request_pos", "contract_number", "suggestion", or_zero("candidates").alias("candidate_count")
+        *requests.columns, "suggestion", or_zero("candidates").alias("candidate_count")
     )

@@ -19,6 +19,11 @@ def with_lot(history: DataFrame) -> DataFrame:
     return history.where(F.col("lot_id").isNotNull())
 
 
+def distinct_lots(rows: DataFrame) -> DataFrame:
+    """Each ``lot_id`` that the rows name, once."""
+    return with_lot(rows).select("lot_id").distinct()
+
+
 def newest_messages(history: DataFrame) -> DataFrame:
     """The newest of each lot's given messages."""
     return latest_per_key(with_lot(history), ["lot_id"], log.log_order())
@@ -43,7 +48,7 @@ def newest_payloads(history: DataFrame, members: StructType) -> DataFrame:
 
 def last_message_per_lot(lots: DataFrame, history: DataFrame) -> DataFrame:
     """Every known lot with its newest message, if any, and whether its result counts as sent."""
-    known = with_lot(lots).select("lot_id").distinct()
+    known = distinct_lots(lots)
     return known.join(newest_messages(history), "lot_id", "left").select(
         "lot_id", "history_id", "method", "response", log.already_sent().alias("already_sent")
     )

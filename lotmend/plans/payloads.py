@@ -106,15 +106,15 @@ def advance_vat_audit(
         or_zero("AVANS").alias("sent_advance"),
         or_zero("SUMNDS").alias("sent_vat"),
     )
-    sums = (
-        with_new_lot_id(contracts)
-        .where(F.col("contract_sum").isNotNull())
-        .join(lot_id_pairs(lots), "new_lot_id")
-        .groupBy("lot_id", "contract_number")
-        .agg(F.max("contract_sum").alias("contract_sum"))
-    )
+    # Each join is a lookup, so a marketplace id that many lots and contracts share pairs none.
+    largest_sum = F.max("contract_sum").alias("contract_sum")
+    signed = ["new_lot_id", "contract_number"]
+    sums = with_new_lot_id(contracts).groupBy(*signed).agg(largest_sum)
+    linked = attach(lot_id_pairs(lots), sent, ["lot_id"], "inner")
     return (
-        sent.join(sums, ["lot_id", "contract_number"])
+        attach(linked, sums, signed, "inner")
+        .groupBy(*sent.columns)
+        .agg(largest_sum)
         .select(
             "lot_id",
             "contract_number",

@@ -47,12 +47,10 @@ def violations(rules: DataFrame, catalog: DataFrame) -> DataFrame:
     Raises:
         DuplicateKey: If the catalogue describes a feature twice.
     """
-    checked = lookup_unique(certificate_rules(rules), catalog, ["feature_id"])
-    unknown = (
-        checked.where(F.col("feature_type").isNull())
-        .select(F.lit(UNKNOWN_FEATURE).alias("violation"), "feature_id")
-        .distinct()
-    )
+    certified = certificate_rules(rules)
+    targets = certified.select(F.lit(UNKNOWN_FEATURE).alias("violation"), "feature_id").distinct()
+    unknown = targets.join(catalog, "feature_id", "left_anti")
+    checked = lookup_unique(certified, catalog, ["feature_id"])
     invalid = checked.where(F.col("feature_type") == SELECT).select(
         F.lit(INVALID_VALUE).alias("violation"),
         "feature_id",

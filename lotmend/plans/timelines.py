@@ -121,7 +121,8 @@ def attempt_verdicts(history: DataFrame) -> DataFrame:
 def method_transitions(history: DataFrame) -> DataFrame:
     """For each pair of methods, how often one directly follows the other, and how soon."""
     messages = history.where(log.has_lot_and_time())
-    steps = lot_timelines(messages).scan(messages, before=Previous(F.struct("method", "created_at")))
+    before = Previous(F.struct("method", "created_at"))
+    steps = lot_timelines(messages).scan(messages, before=before)
     seconds = micros_between("before.created_at", "created_at") / 1e6
     return (
         steps.where(F.col("before").isNotNull())

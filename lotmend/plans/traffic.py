@@ -61,10 +61,11 @@ def active_lots(history: DataFrame, precision_bits: int = 14) -> DataFrame:
     The log is sketched once by day, and months and the total are unions of those sketches. The
     standard error is about 0.8% at the default precision.
     """
+    sketch = F.hll_sketch_agg("lot_id", precision_bits)
     days = (
         history.where(log.has_lot_and_time() & F.col("method").isNotNull())
         .groupBy(F.to_date("created_at").alias("day"), "method")
-        .agg(F.count("*").alias("messages"), F.hll_sketch_agg("lot_id", precision_bits).alias("lots"))
+        .agg(F.count("*").alias("messages"), sketch.alias("lots"))
     )
     day = F.col("day").cast("string")
     periods = F.array(day, F.substring_index(day, "-", 2), F.lit("all"))

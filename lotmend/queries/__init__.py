@@ -26,7 +26,8 @@ _HERE = Path(__file__).parent
 
 def all_queries() -> dict[str, Query]:
     """The queries of all areas by name."""
-    areas = (importlib.import_module(m.name) for m in pkgutil.iter_modules(__path__, f"{__name__}."))
+    found = pkgutil.iter_modules(__path__, f"{__name__}.")
+    areas = (importlib.import_module(module.name) for module in found)
     return {
         name: member
         for area in areas

@@ -25,7 +25,9 @@ def resend_patched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The success and error lines with which a resend run answers its operator."""
     tables, output = FolderTables(spark, data_dir), new_work_folder(spark, "resend-report")
-    return repairs.report_resend(tables["contract_requests"], tables, output).rows
+    requests = tables["contract_requests"]
+    outcomes = resend.request_outcomes(requests, repairs.resend_decisions(requests, tables))
+    return repairs.report_resend(outcomes, output).rows
 
 
 def resend_remaining_faults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,11 +66,13 @@ class FolderTables(Tables):
     """Tables stored as ``NAME.parquet``, each one file or a folder of files.
 
     A table's files are listed once, so jobs that share this object see the same rows even while
-    new files arrive.
+    new files arrive. With ``verify``, the stored schema is first compared with the declared one;
+    without, a column that the files lack reads as null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, verify: bool = False):
         super().__init__(spark)
+        self.verify = verify
         self.folder = str(folder).rstrip("/")
         self._listed: dict[str, DataFrame] = {}
 
@@ -83,7 +85,8 @@ class FolderTables(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._listed:
-            rows = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+            declared = self.spark.read.schema(TABLES[name])
+            rows = self.checked(name) if self.verify else declared.parquet(self.path(name))
             self._listed.setdefault(name, rows)
         return self._listed[name]
 

@@ -12,11 +12,11 @@ from lotmend.functions import log
 from lotmend.functions.columns import is_true
 from lotmend.functions.text import mentions
 from lotmend.functions.times import period_number
-from lotmend.operators.joins import attach
+from lotmend.operators.joins import attach, attach_all
 from lotmend.plans.links import reached_lots
 from lotmend.schemas import FLAG, LONG, TEXT, TIME, record
 from lotmend.sources.stored import StoredTable, write_table
-from lotmend.streaming.base import KeyedStreamJob, StreamJob
+from lotmend.streaming.base import KeyedStreamJob, StreamJob, batch_label
 
 
 class RejectionAlerts(StreamJob):
@@ -53,8 +53,8 @@ class RejectionAlerts(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        alerts = batch.join(self.lot_contracts, "lot_id", "left")
-        self.alerts.append(alerts.select(*self.schema.names), f"batch-{batch_no}")
+        alerts = attach_all(batch, self.lot_contracts, ["lot_id"])
+        self.alerts.append(alerts.select(*self.schema.names), batch_label(batch_no))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -87,9 +87,6 @@ class UnansweredResults(KeyedStreamJob):
             F.col("created_at").alias("last_at"),
         )
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        super().store(self.combine(batch), batch_no)
-
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("lot_id", "period", "history_id").agg(
             F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
@@ -115,15 +112,15 @@ class UnansweredResults(KeyedStreamJob):
             .agg(F.max("last_in_own").alias("last"), F.min("first_in_next").alias("next"))
         )
         now = rows.agg(F.max("last_at")).scalar()
-        answered = is_true((F.col("last") >= F.col("sent_at")) | (F.col("next") <= F.col("deadline")))
+        answered = (F.col("last") >= F.col("sent_at")) | (F.col("next") <= F.col("deadline"))
         return (
             attach(results.where(F.col("deadline") < now), replies, ["lot_id", "period"])
-            .where(~answered)
+            .where(~is_true(answered))
             .select("history_id", "lot_id", "sent_at", "deadline")
         )
 
-    def settle(self) -> DataFrame:
-        return write_table(super().settle(), f"{self.folder}/overdue")
+    def publish(self) -> DataFrame:
+        return write_table(self.read(), f"{self.folder}/overdue")
 
 
 class RetryBursts(KeyedStreamJob):
@@ -159,9 +156,6 @@ class RetryBursts(KeyedStreamJob):
             is_true(log.is_result()).cast("int").alias("result_count"),
         )
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        super().store(self.combine(batch), batch_no)
-
     def combine(self, rows: DataFrame) -> DataFrame:
         return self._added_up(rows, "period")
 
@@ -176,8 +170,8 @@ class RetryBursts(KeyedStreamJob):
         bursts = self._added_up(numbered, "burst").drop("burst")
         return bursts.where(F.col("message_count") >= self.min_messages)
 
-    def settle(self) -> DataFrame:
-        return write_table(super().settle(), f"{self.folder}/bursts")
+    def publish(self) -> DataFrame:
+        return write_table(self.read(), f"{self.folder}/bursts")
 
     @staticmethod
     def _added_up(rows: DataFrame, key: str) -> DataFrame:

@@ -29,6 +29,11 @@ def read_stream(
     return reader.parquet(f"{parent}{slash}{{{name}}}" if Folder(spark, path).is_file() else path)
 
 
+def batch_label(batch_no: int) -> str:
+    """The label under which a batch is stored."""
+    return f"batch-{batch_no}"
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables together in one folder.
 
@@ -52,17 +57,30 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch. May be called while the job runs."""
 
-    def settle(self) -> DataFrame:
-        """Bring the stored tables into their most readable form, and return the result."""
+    def publish(self) -> DataFrame:
+        """Return the result, after storing it if it is derived from what the batches store."""
         return self.read()
 
+    def finish(self) -> DataFrame:
+        """Leave the stored tables ready for readers once the query has ended."""
+        return self.publish()
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With an interval it keeps running; without, it stops when caught up."""
+        """Start or resume, and stop when caught up.
+
+        With an interval such as ``"1 minute"`` it keeps running, and publishes after each batch.
+        """
+
+        def handle(batch: DataFrame, batch_no: int) -> None:
+            self.store(batch, batch_no)
+            if every:
+                self.publish()
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.store)
+            .foreachBatch(handle)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -71,11 +89,11 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Start or resume, wait until the query ends, and return the result."""
         self.start(stream, every).awaitTermination()
-        return self.settle()
+        return self.finish()
 
 
 class KeyedStreamJob(StreamJob):
-    """A job whose batches are merged into a stored table with one row per key."""
+    """A job that reduces each batch to one row per key and merges that into a stored table."""
 
     schema: ClassVar[StructType]
 
@@ -85,25 +103,25 @@ class KeyedStreamJob(StreamJob):
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Fold the stored rows of each key into one."""
+        """Fold the rows of each key into one."""
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.merge(batch, f"batch-{batch_no}")
+        self.table.merge(self.combine(batch), batch_label(batch_no))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def settle(self) -> DataFrame:
+    def finish(self) -> DataFrame:
         self.table.compact()
-        return self.read()
+        return self.publish()
 
 
 class StatefulStreamJob(KeyedStreamJob):
-    """A keyed job whose rows are totals that Spark keeps in its state store."""
+    """A keyed job whose batches are the changed totals out of Spark's state store."""
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if f"batch-{batch_no}" in self.table.parts.labels():
+        if batch_label(batch_no) in self.table.parts.labels():
             # The state of a batch is saved as its rows are read, so even a replay must be read.
             batch.write.format("noop").mode("append").save()
         else:
-            super().store(batch, batch_no)
+            self.table.merge(batch, batch_label(batch_no))

@@ -82,12 +82,8 @@ class DistinctMessages(KeyedStreamJob):
         # The lengths tell null from empty, and where the request ends.
         lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in ("request", "response")]
         content = F.concat_ws(":", *lengths, "request", "response")
-        return stream.withColumns({"copies": F.lit(1), "digest": F.unhex(F.sha2(content, 256))}).drop(
-            "request", "response"
-        )
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        super().store(self.combine(batch), batch_no)
+        digested = stream.withColumns({"copies": F.lit(1), "digest": F.unhex(F.sha2(content, 256))})
+        return digested.select(*self.schema.names)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return (

@@ -16,7 +16,7 @@ from lotmend.plans.commands import dispatch_commands
 from lotmend.schemas import LONG, TEXT, record
 from lotmend.sources.folders import Folder
 from lotmend.sources.stored import StoredTable, write_table
-from lotmend.streaming.base import StreamJob, read_stream
+from lotmend.streaming.base import StreamJob, batch_label, read_stream
 
 FILES_PER_BATCH = 5
 
@@ -74,7 +74,7 @@ class DispatchConsumer(StreamJob):
         if self.outbox is not None:
             self.outbox.add(dispatch_commands(found))
         numbered = found.withColumn("batch_no", F.lit(batch_no).cast("long"))
-        self.handled.append(numbered, f"batch-{batch_no}")
+        self.handled.append(numbered, batch_label(batch_no))
 
     def read(self) -> DataFrame:
         return self.handled.read()

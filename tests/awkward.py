@@ -56,7 +56,7 @@ def result_message(lot, amount=100):
         "TOVARSUMMA": amount,
         "EXPENSE": "0421",
         "PROPERTIES": [{"PROP_NUMB": 1, "VAL_NUMB": lot % 2}, {"PROP_NUMB": 1, "VAL_NUMB": 1}],
-        "NOTE": [{"MANUFACTURER": "Acme", "COUNTRY": "UZ", "LICENSE": {"NUM": 5}}, {"LICENSE": "5"}],
+        "NOTE": [{"MANUFACTURER": "AB", "COUNTRY": "UZ", "LICENSE": {"NUM": 5}}, {"LICENSE": "5"}],
         "SPLIT": [{"MONTH": 1, "TOVARAMOUNT": 1.000001}, {"MONTH": 2, "TOVARAMOUNT": 1.499999}],
     }
     payment = {"FINYEAR": 2025, "KLS": f"0{lot % 4}", "TOVARSUMMA": amount, "AVANS": 30}

@@ -36,6 +36,7 @@ def test_repair_from_a_snapshot_and_a_file_of_requests(spark, sample_dir, tmp_pa
     run("repair", *source, "--requests", requests, "--status-since", "2030-01-01")
     commands = outbox_in(spark, out).commands.read().collect()
     assert {command.action for command in commands} == {"RESEND", "DISPATCH"}
+    assert written_lines(spark, out / "resend/success")[0].startswith(" ContractNumber:")
     assert all("x.example" in command.body for command in commands if command.body)
 
     # A transport without addresses fails every command before it could connect anywhere.
@@ -130,6 +131,8 @@ def test_monitor_and_query(spark, sample_dir, tmp_path, run, out):
 def test_upkeep_commands(spark, sample_dir, run, out):
     run("load-log", "--tables", sample_dir, "--increments", 1)
     run("create-documents", "--tables", sample_dir)
+    run("apply-statuses", "--tables", sample_dir)
+    assert not read_stored(spark, out / "lot_changes").where("old_status <> rmq_status").isEmpty()
     logged = FolderTables(spark, sample_dir)["lot_history"].count()
     assert spark.read.parquet(str(out / "archive")).count() == logged
     assert not read_stored(spark, out / "latest_results").isEmpty()

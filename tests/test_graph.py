@@ -29,6 +29,7 @@ GRAPHS = {
     + chain([50, 51, 52, 50, 53]),
     "hub": [(i, 0) for i in range(1, 40)] + [(0, i) for i in range(40, 80)] + [(0, 40)],
     "scattered": scattered(150, 1),
+    "bushy": [(i, (i * 5 + j) % 200) for i in range(200) for j in range(5)],
 }
 
 
@@ -73,7 +74,8 @@ def test_impact(spark, edges):
     for node, reached in distances(edges).items():
         others = [hops for target, hops in reached.items() if target != node]
         if reached:
-            expected[node, others.count(1), len(others), max(others, default=0), node in reached] = 1
+            farthest = max(others, default=0)
+            expected[node, others.count(1), len(others), farthest, node in reached] = 1
     given = ({"source_feature_id": a + 1, "target_feature_id": b + 1} for a, b in edges)
     found = rules.impact(table(spark, "feature_rules", *given)).collect()
     assert Counter((row[0] - 1, *row[1:]) for row in found) == expected
@@ -93,5 +95,5 @@ def test_longest_path_depths(spark, edges):
 
 def test_connected_components(spark, edges):
     reach = distances(edges + [(target, source) for source, target in edges])
-    expected = Counter((node, min(reached)) for node, reached in reach.items() if min(reached) < node)
+    expected = Counter((node, min(reach[node])) for node in reach if min(reach[node]) < node)
     assert bag(graph.connected_components(as_table(spark, edges))) == expected

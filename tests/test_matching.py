@@ -36,10 +36,8 @@ def edit_distance(first, second):
 
 def random_texts(seed, letters, longest):
     dice = random.Random(seed)
-    made = [
-        (dice.choice([1] * 8 + [2, None]), i, "".join(dice.choices(letters, k=dice.randrange(longest))))
-        for i in range(150)
-    ]
+    texts = ("".join(dice.choices(letters, k=dice.randrange(longest))) for _ in range(150))
+    made = [(dice.choice([1] * 8 + [2, None]), i, text) for i, text in enumerate(texts)]
     return made + [(1, 150, None), (1, 151, made[0][2]), (1, 152, "a" * 12), (3, 153, "ab")]
 
 
@@ -61,7 +59,7 @@ def tables(spark, texts, probes):
 def test_patterns(spark, limit):
     texts, probes = random_texts(1, "aaabЯ🙂%_\\.\n", 16), random_texts(2, "aaAbя🙂%_\\.", 7)
     found = match_patterns(*tables(spark, texts, probes), ["g"], "text", "probe", limit)
-    expected = Counter((t, p) for t, p, text, probe in all_pairs(texts, probes) if fits(text, probe))
+    expected = Counter(pair[:2] for pair in all_pairs(texts, probes) if fits(*pair[2:]))
     assert sorted(found.columns) == ["g", "probe", "probe_id", "text", "text_id"]
     assert bag(found, "text_id", "probe_id") == expected
 
@@ -71,7 +69,7 @@ def test_patterns(spark, limit):
 def test_spellings(spark, limit, most):
     texts, probes = random_texts(3, "aabЯ🙂", 13), random_texts(4, "aAbя🙂", 13)
     found = match_spellings(*tables(spark, texts, probes), ["g"], "text", "probe", most, limit)
-    measured = ((t, p, edit_distance(text, probe)) for t, p, text, probe in all_pairs(texts, probes))
+    measured = ((*pair[:2], edit_distance(*pair[2:])) for pair in all_pairs(texts, probes))
     expected = Counter(row for row in measured if row[2] <= most)
     assert bag(found, "text_id", "probe_id", "distance") == expected
 
@@ -107,7 +105,8 @@ def test_similar_names_are_exact_and_nearly_complete(spark, request, folder):
     names = sorted({name.lower() for *_, name in uzbek_names(data_dir) if len(name) >= 3})
     grams = {name: {name[i : i + 3] for i in range(len(name) - 2)} for name in names}
     scored = (
-        (a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(names, 2)
+        (a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b]))
+        for a, b in combinations(names, 2)
     )
     expected = Counter(pair for pair in scored if pair[2] >= 0.75)
     found = bag(features.similar_feature_names(spark, data_dir))

@@ -118,7 +118,8 @@ def test_outbox_holds_one_command_per_decision(spark, data_dir):
 
 
 def test_normalized_messages(spark, data_dir):
-    readable = {row[0] for row in stated(payloads.parse_result_messages, data_dir) if row[2] == "OK"}
+    statuses = stated(payloads.parse_result_messages, data_dir)
+    readable = {row[0] for row in statuses if row[2] == "OK"}
     expected = {}
     for row in read_rows(data_dir, "lot_history"):
         if row["history_id"] in readable:
@@ -138,7 +139,8 @@ def test_normalizing_twice_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_rewriting_keeps_json_types_and_digits(spark):
-    sent = {"GEN_ID": "5", "CONTRACT_ID": 5, "INN": 7, "SPECIFICATIONS": [{"TOVARAMOUNT": 0.1234567}]}
+    goods = [{"TOVARAMOUNT": 0.1234567}]
+    sent = {"GEN_ID": "5", "CONTRACT_ID": 5, "INN": 7, "SPECIFICATIONS": goods}
     rewritten = messages.serialize_message(messages.parse_message("x", verbatim=True))
     (text,) = evaluate(spark, rewritten, [json.dumps({"PAYLOAD": sent})])
     assert json.loads(text) == complete({"PAYLOAD": sent})

@@ -88,7 +88,8 @@ def test_collapse_repeats_equals_a_loop(spark, skewed, slicing):
         start = 1
         for run_no, (value, run) in enumerate(groupby(values), start=1):
             end = start + len(list(run))
-            expected[key, run_no, start, value, end - start, end if end <= len(values) else None] = 1
+            next_start = end if end <= len(values) else None
+            expected[key, run_no, start, value, end - start, next_start] = 1
             start = end
     assert bag(runs, "key", "run_no", "pos", "value", "run_length", "next_run.pos") == expected
 
@@ -101,7 +102,8 @@ def test_lower_median_and_rank(spark, slicing):
     assert bag(medians) == Counter((key, len(v), median_low(v)) for key, v in lists.items())
     scores = [value for values in lists.values() for value in values]
     ranked = ranks.rank_descending(df, "value")
-    assert bag(ranked, "value", "rank") == Counter((s, 1 + sum(o > s for o in scores)) for s in scores)
+    expected = Counter((score, 1 + sum(other > score for other in scores)) for score in scores)
+    assert bag(ranked, "value", "rank") == expected
 
 
 def test_first_free_number(spark, slicing):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotmend import session
 from lotmend.operators import joins
 from lotmend.queries import all_queries
-from tests.support import configured, executed_plan
+from tests.support import bag, configured, executed_plan
 
 QUERIES = all_queries()
 
@@ -88,6 +88,15 @@ def test_a_lookup_into_an_aggregate_splits_the_hot_key(spark, how):
         assert "skew=true" not in executed_plan(facts.join(lookup, "key", how))
 
 
+def test_a_left_join_splits_a_hot_key_among_the_partners(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    partners = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.uuid().alias("name"))
+    with configured(spark, SMALL_SKEW_LIMITS):
+        joined = joins.attach_all(spark.range(-1, 2).toDF("key"), partners, ["key"])
+        assert "skew=true" in executed_plan(joined)
+        assert bag(joined, "key") == {(-1,): 1, (0,): 20_000, (1,): 1}
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     folder = spark.conf.get(session.CHECKPOINT_SETTING)
     assert session.new_work_folder(spark, "job").startswith(f"{folder}/job-")

@@ -49,6 +49,7 @@ CASES = {
 def cases(spark, tmp_path_factory):
     held = [(number, lot) for lot, (numbers, _) in CASES.items() for number in numbers]
     numbers = [*dict(held), "N-ready", "n-ready"]
+    signed_at = datetime(2025, 5, 1)
     rows = {
         "lot_history": [
             (lot * 10 + i, 100 + lot, datetime(2025, 5, 1, i), method)
@@ -57,7 +58,7 @@ def cases(spark, tmp_path_factory):
             for i, (method, text) in enumerate(log)
         ],
         "lots": [(900 + lot, 100 + lot, lot, "RESULTAT") for lot in CASES],
-        "contracts": [(n, 1, 2, Decimal("113.08"), lot, 1, datetime(2025, 5, 1)) for n, lot in held],
+        "contracts": [(n, 1, 2, Decimal("113.08"), lot, 1, signed_at) for n, lot in held],
         "contract_documents": [
             (n, 1, 2, lot, True, "junk" if "no-doc" in n else document_of(lot)) for n, lot in held
         ],
@@ -129,7 +130,8 @@ def test_an_earlier_rejection_counts_if_it_shares_the_newest_method(cases):
 
 
 def test_reports_are_written_in_order(spark, tables, tmp_path):
-    result = repairs.report_resend(tables["contract_requests"], tables, str(tmp_path))
+    outcomes = repairs.resend_results(tables["contract_requests"], tables, str(tmp_path)).rows
+    result = repairs.report_resend(outcomes, str(tmp_path))
     for name in ("success", "error"):
         lines = [row.line for row in sorted(result.rows.collect()) if row.list_name == name]
         assert written_lines(spark, tmp_path / "resend" / name) == lines
@@ -193,10 +195,8 @@ def test_status_repairs_settle_and_survive_a_stop(spark, tables, tmp_path):
 def test_missing_documents(spark, data_dir):
     usable = "regexp_full_match(doc_id, '(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}')"
     served = run_sql(f"SELECT contract_number FROM contract_documents WHERE {usable}", data_dir)[1]
-    described = [
-        (row["contract_number"], row["lot_id"], row["customer_company_id"], row["provider_company_id"])
-        for row in read_rows(data_dir, "contracts")
-    ]
+    needed = ("contract_number", "lot_id", "customer_company_id", "provider_company_id")
+    described = [tuple(map(row.get, needed)) for row in read_rows(data_dir, "contracts")]
     lacking = [row for row in described if None not in row and row[:1] not in served]
     first_rows = {row[0]: (*row, False) for row in sorted(lacking, reverse=True)}
 

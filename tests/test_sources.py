@@ -27,7 +27,8 @@ from tests.support import (
     written_lines,
 )
 
-LONG_TEXT = "".join(random.Random(5).choices(["007", "Я🙂", " ", ",", ",", "\n", "\r\n", "\r"], k=900))
+PIECES = ["007", "Я🙂", " ", ",", ",", "\n", "\r\n", "\r"]
+LONG_TEXT = "".join(random.Random(5).choices(PIECES, k=900))
 FILES = {
     "empty.txt": "",
     "an empty 100% + more.txt": "",
@@ -57,7 +58,7 @@ def test_files_are_read_with_every_value_in_its_place(spark, tmp_path, whole_fil
 
 
 def test_written_text_is_ordered_and_replaces_earlier_output(spark, tmp_path):
-    values = spark.range(500).repartition(5).select("id", F.format_string("%03d", "id").alias("value"))
+    values = spark.range(500).repartition(5).withColumn("value", F.format_string("%03d", "id"))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         text.write_lines(values, str(tmp_path), order_by=["id"])
     assert written_lines(spark, tmp_path) == [f"{i:03d}" for i in range(500)]
@@ -93,7 +94,7 @@ def test_a_merging_table_compacts_itself(spark, tmp_path):
     assert bag(totals.read(), "n") == {(4,): 3}
 
 
-def test_a_snapshot_equals_its_source_and_is_published_whole(spark, awkward_dir, sample_dir, tmp_path):
+def test_a_snapshot_is_exact_and_published_whole(spark, awkward_dir, sample_dir, tmp_path):
     source = FolderTables(spark, awkward_dir)
     take_snapshot(source, str(tmp_path))
     with stopping_before("-full"), pytest.raises(Stopped):
@@ -109,7 +110,10 @@ def test_a_source_of_another_shape_is_refused(spark, tmp_path):
         take_snapshot(FolderTables(spark, tmp_path), f"{tmp_path}/out", ["deals"])
     assert not (tmp_path / "out").exists()
     narrow = spark.sql("SELECT 1 AS ID, 2S AS status_id, 'x' AS extra")
-    assert conform(narrow, TABLES["deals"], "deals").dtypes == [("id", "bigint"), ("status_id", "int")]
+    widened = conform(narrow, TABLES["deals"], "deals")
+    assert widened.dtypes == [("id", "bigint"), ("status_id", "int")]
+    with pytest.raises(SchemaMismatch):
+        FolderTables(spark, tmp_path, verify=True)["deals"]
     with pytest.raises(SchemaMismatch):
         conform(spark.sql("SELECT 1L AS id, 2L AS status_id"), TABLES["deals"], "deals")
 

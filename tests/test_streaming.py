@@ -70,13 +70,14 @@ def test_each_row_counts_once_across_restarts(spark, awkward_dir, tmp_path, kind
     assert_matches_sql(result.drop("digest"), query, awkward_dir)
 
 
-def test_a_running_job_can_be_read(spark, awkward_dir, tmp_path):
+def test_a_running_job_publishes_after_each_batch(spark, awkward_dir, tmp_path):
     land_shuffled(awkward_dir, tmp_path / "landing", files=2)
-    job = monitors.HourlyTraffic(spark, f"{tmp_path}/job")
-    running = job.start(read_stream(spark, str(tmp_path / "landing"), files_per_batch=1), "1 second")
+    stream = read_stream(spark, str(tmp_path / "landing"), files_per_batch=1)
+    running = alerts.RetryBursts(spark, f"{tmp_path}/job").start(stream, every="1 second")
     try:
         running.processAllAvailable()
-        assert_matches_sql(job.read(), streams.stream_hourly_traffic, awkward_dir)
+        bursts = read_stored(spark, tmp_path / "job/bursts")
+        assert_matches_sql(bursts, streams.stream_retry_bursts, awkward_dir)
     finally:
         running.stop()
 
