@@ -21,8 +21,9 @@ from lotmend.plans import dispatch
 from lotmend.queries import all_queries
 from lotmend.schemas import DATABASE_TABLES, TABLES
 from lotmend.session import build_session
+from lotmend.sources.database import DatabaseTables
 from lotmend.sources.stored import read_stored, write_table
-from lotmend.sources.tables import DatabaseTables, FolderTables, Tables
+from lotmend.sources.tables import FolderTables, Tables
 from lotmend.streaming import alerts, monitors, queue
 from lotmend.streaming.base import read_stream
 
@@ -43,6 +44,10 @@ def _tables(spark: SparkSession, args: Arguments) -> Tables:
     return FolderTables(spark, args.tables, verify=True)
 
 
+def _database(spark: SparkSession, args: Arguments) -> DatabaseTables | None:
+    return DatabaseTables(spark, **args.database) if args.database else None
+
+
 def _settings(args: Arguments) -> RepairSettings:
     given = {field.name: getattr(args, field.name, None) for field in fields(RepairSettings)}
     return RepairSettings(**{name: value for name, value in given.items() if value is not None})
@@ -57,8 +62,7 @@ def _requests(tables: Tables, args: Arguments) -> DataFrame:
 
 def snapshot(spark: SparkSession, args: Arguments) -> None:
     """Copy the source tables into a new snapshot."""
-    database = args.database
-    source = DatabaseTables(spark, **database) if database else FolderTables(spark, args.tables)
+    source = _database(spark, args) or FolderTables(spark, args.tables)
     snapshots.take_snapshot(source, args.output, args.names).show(100, truncate=False)
 
 
@@ -91,7 +95,7 @@ def create_documents(spark: SparkSession, args: Arguments) -> None:
     """Add a document row for each contract that lacks a usable one."""
     tables = _tables(spark, args)
     documents.create_missing_documents(
-        tables["contracts"], tables["contract_documents"], args.output
+        tables["contracts"], tables["contract_documents"], args.output, _database(spark, args)
     )
 
 
@@ -107,7 +111,7 @@ def reorder_features(spark: SparkSession, args: Arguments) -> None:
     tables = _tables(spark, args)
     name_lists = [catalog.NameList(path, int(group), title) for path, group, title in args.list]
     files = catalog.read_name_lists(spark, name_lists) if name_lists else tables["feature_files"]
-    catalog.reorder_features(tables["features"], files, args.output)
+    catalog.reorder_features(tables["features"], files, args.output, _database(spark, args))
     catalog.report_feature_order(tables["features"], files, args.output)
 
 
@@ -202,12 +206,19 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--connections", type=int, default=8, help="how many tasks send at once")
     sub.add_argument("--waves", type=int, default=1, help="how often the ledger is written")
 
-    command(create_documents)
     command(validate_rules)
     command(load_log).add_argument("--increments", type=int, default=3)
-    command(reorder_features).add_argument(
+    reorder = command(reorder_features)
+    reorder.add_argument(
         "--list", nargs=3, action="append", default=[], metavar=("FILE", "GROUP", "TITLE")
     )
+    for sub in (reorder, command(create_documents)):
+        sub.add_argument(
+            "--apply-to",
+            dest="database",
+            type=_json_file,
+            help="also change the database that this JSON file of JDBC settings names",
+        )
 
     compare, formats = command(compare_lists, False), command(format_lists, False)
     compare.add_argument("first")

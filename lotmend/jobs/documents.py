@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 
 from lotmend.jobs.result import JobResult, finished
 from lotmend.plans.documents import missing_documents
+from lotmend.sources.database import DatabaseTables
 from lotmend.sources.stored import write_table
 
 
-def create_missing_documents(contracts: DataFrame, documents: DataFrame, output: str) -> JobResult:
+def create_missing_documents(
+    contracts: DataFrame, documents: DataFrame, output: str, database: DatabaseTables | None = None
+) -> JobResult:
     """Store the documents table with the missing rows added, and return the added rows.
 
-    ``documents`` may be the table that an earlier run stored in the same folder.
+    ``documents`` may be the table that an earlier run stored in the same folder. If a database is
+    given, the rows are inserted there too.
     """
     new_rows = missing_documents(contracts, documents).select(*documents.columns)
     inserted = write_table(new_rows, f"{output}/inserted_documents")
     write_table(documents.unionByName(inserted), f"{output}/contract_documents")
+    if database is not None:
+        database.insert_missing("contract_documents", inserted, "doc_id")
     return finished("create documents", inserted, inserted=inserted.count())

@@ -1,9 +1,8 @@
-"""The input tables, read with their declared schemas from a folder or from a database."""
+"""The input tables, read with their declared schemas."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,6 @@ from lotmend.schemas import TABLES
 
 _INTEGER_WIDTHS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 
-# A database table is read in ranges of its first column, unless that is not an evenly spread id.
-_SPLIT_COLUMNS = {"contracts": "lot_id", "contract_documents": "lot_id"}
-
 
 class SchemaMismatch(ValueError):
     """A source lacks a declared column, or holds it in a type that would lose values."""
@@ -89,51 +85,3 @@ class FolderTables(Tables):
             rows = self.checked(name) if self.verify else declared.parquet(self.path(name))
             self._listed.setdefault(name, rows)
         return self._listed[name]
-
-
-class DatabaseTables(Tables):
-    """Tables read over JDBC, each in parallel ranges of an id column.
-
-    Args:
-        url: The JDBC address.
-        options: Further options of Spark's JDBC source, such as the user and password.
-        relations: For a table that the database knows by another name, or with other column
-            names, its qualified name or a parenthesised query with an alias.
-        partitions: How many connections read one table at once.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        options: Mapping[str, str] | None = None,
-        relations: Mapping[str, str] | None = None,
-        partitions: int = 16,
-    ):
-        super().__init__(spark)
-        defaults = {"url": url, "fetchsize": "10000", "preferTimestampNTZ": "true"}
-        self._options = {**defaults, **(options or {})}
-        self._relations = dict(relations or {})
-        self._partitions = partitions
-
-    def checked(self, name: str) -> DataFrame:
-        schema = TABLES[name]
-        split_by = _SPLIT_COLUMNS.get(name, schema.names[0])
-        relation = self._relations.get(name, name)
-        whole = conform(self._load(dbtable=relation), schema, name)
-        low, high = self._load(
-            query=f"SELECT MIN({split_by}) AS low_id, MAX({split_by}) AS high_id FROM {relation}"
-        ).first()
-        if low == high:
-            return whole
-        ranges = self._load(
-            dbtable=relation,
-            partitionColumn=split_by,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self._partitions,
-        )
-        return conform(ranges, schema, name)
-
-    def _load(self, **options: object) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options).options(**options).load()

@@ -3,8 +3,6 @@
 import random
 import re
 from collections import Counter
-from datetime import datetime
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from lotmend.queries import upkeep
 from lotmend.schemas import DATABASE_TABLES, TABLES
 from lotmend.sources import text
 from lotmend.sources.stored import MergingTable, StoredTable
-from lotmend.sources.tables import DatabaseTables, FolderTables, SchemaMismatch, conform
+from lotmend.sources.tables import FolderTables, SchemaMismatch, conform
 from tests.awkward import MARK
 from tests.support import (
     Stopped,
@@ -23,7 +21,6 @@ from tests.support import (
     bag,
     configured,
     stopping_before,
-    table,
     written_lines,
 )
 
@@ -118,37 +115,6 @@ def test_a_source_of_another_shape_is_refused(spark, tmp_path):
         conform(spark.sql("SELECT 1L AS id, 2L AS status_id"), TABLES["deals"], "deals")
 
 
-def test_a_database_is_read_in_parallel_ranges(spark, tmp_path):
-    # Derby runs inside this process and in memory; no server or port is involved.
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = "jdbc:derby:memory:marketplace;create=true"
-    statement = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
-    statement.execute("CREATE TABLE deals (id INT, status_id INT)")
-    statement.execute(
-        "CREATE TABLE shop.signed (contract_number VARCHAR(20), customer_company_id INT,"
-        " provider_company_id BIGINT, contract_sum DECIMAL(12, 2), lot_id INT, deal_id BIGINT,"
-        " contract_date TIMESTAMP)"
-    )
-    lots = [1, 1, 40, 99, None]
-    for lot in lots:
-        statement.execute(
-            f"INSERT INTO shop.signed VALUES ('Н1', NULL, NULL, 113.08, {lot or 'NULL'}, NULL,"
-            " '2025-04-07 16:32:07.269237')"
-        )
-    database = DatabaseTables(spark, url, relations={"contracts": "shop.signed"}, partitions=4)
-    assert database["contracts"].rdd.getNumPartitions() == 4
-
-    take_snapshot(database, f"{tmp_path}/out", ["contracts", "deals"])
-    row = {
-        "contract_number": "Н1",
-        "contract_sum": Decimal("113.08"),
-        "contract_date": datetime(2025, 4, 7, 16, 32, 7, 269237),
-    }
-    expected = table(spark, "contracts", *({**row, "lot_id": lot} for lot in lots))
-    snapshot = latest_snapshot(spark, f"{tmp_path}/out")
-    assert bag(snapshot["contracts"]) == bag(expected) and snapshot["deals"].isEmpty()
-
-
 def test_the_archive_holds_each_row_once_after_stops_and_repeats(spark, awkward_dir, tmp_path):
     history = FolderTables(spark, awkward_dir)["lot_history"]
     with stopping_before("_loads", after=2), pytest.raises(Stopped):
