@@ -31,12 +31,22 @@ def is_reply() -> Column:
     return F.col("method").isin(*exchange.REPLY_METHODS)
 
 
+def _state_if(promising: Column) -> Column:
+    """Parse only the responses that pass a far cheaper search, or that escape plain letters."""
+    escapes_ascii = F.col("response").contains(r"\u00")
+    return F.when(promising | escapes_ascii, integer_at("response", "PAYLOAD.STATE"))
+
+
 def response_state() -> Column:
     """The response's PAYLOAD.STATE, bare or quoted; null if it is anything else or broken."""
-    response = F.col("response")
-    # Most responses carry no state, and a search is far cheaper than a parse.
-    may_have_state = response.contains('"STATE"') | response.contains("\\u")
-    return F.when(may_have_state, integer_at(response, "PAYLOAD.STATE"))
+    return _state_if(F.col("response").contains('"STATE"'))
+
+
+def has_rejected_state() -> Column:
+    """Whether :func:`response_state` is the rejected state. Never null."""
+    response, rejected = F.col("response"), exchange.STATE_REJECTED
+    promising = response.contains('"STATE"') & response.rlike(rf'"STATE"\s*:\s*"?0*{rejected}')
+    return is_true(_state_if(promising) == rejected)
 
 
 def reply_state() -> Column:
@@ -48,8 +58,10 @@ def reply_state() -> Column:
 
 
 def is_rejection() -> Column:
-    """Whether the message rejects a result. The test of the method can reach the file scan."""
-    return is_reply() & is_true(reply_state() == exchange.STATE_REJECTED)
+    """Whether the message rejects a result. Never null."""
+    method = F.col("method")
+    rejects = (method == exchange.ERROR_INFO) | has_rejected_state()
+    return method.isNotNull() & is_reply() & rejects
 
 
 def is_duplicate_notice() -> Column:

@@ -12,7 +12,7 @@ from lotmend.functions.text import COMMAS, LINES
 from lotmend.operators.aggregates import count_values
 from lotmend.operators.rows import clean_lines
 from lotmend.plans import lists
-from lotmend.session import run_together
+from lotmend.session import checkpoint, run_together
 from lotmend.sources.stored import write_table
 from lotmend.sources.text import Paths, read_delimited, read_lines, write_delimited, write_lines
 
@@ -71,7 +71,7 @@ def only_in_second(pairs: ListPairs, output: str, values_per_record: int = 1_000
     # A pair without a difference still gets its empty record and its count of 0.
     every_pair = rows.unionByName(pairs.ids.withColumn("pos", F.lit(1)), allowMissingColumns=True)
     stretches = every_pair.withColumn("stretch", F.ceil(F.col("pos") / values_per_record))
-    counts = every_pair.groupBy("pair_id").agg(F.count("value").alias("value_count"))
+    counts = count_values(every_pair, ["pair_id"]).select("pair_id", "value_count")
     stored_counts, _ = run_together(
         rows.sparkSession,
         partial(write_table, counts, f"{output}/only_in_second/counts"),
@@ -88,16 +88,12 @@ def only_in_second(pairs: ListPairs, output: str, values_per_record: int = 1_000
 
 def only_in_first(pairs: ListPairs, output: str) -> Difference:
     """Write the distinct values that each first list has and its second lacks, one per line."""
-    found = lists.only_in_first(pairs.first, pairs.second)
-    rows = write_table(found, f"{output}/only_in_first/values")
-    counts = pairs.ids
-    counted = {"first_distinct": pairs.first, "second_distinct": pairs.second, "line_count": rows}
-    for name, values in counted.items():
-        distinct = count_values(values, ["pair_id"]).select("pair_id", "distinct_count")
-        counts = counts.join(distinct.withColumnRenamed("distinct_count", name), "pair_id", "left")
+    compared = checkpoint(lists.compare(pairs.first, pairs.second))
+    rows = write_table(lists.only_in_first(compared), f"{output}/only_in_first/values")
+    counts = lists.distinct_counts(compared.unionByName(pairs.ids, allowMissingColumns=True))
     stored_counts, _ = run_together(
         rows.sparkSession,
-        partial(write_table, counts.fillna(0), f"{output}/only_in_first/counts"),
+        partial(write_table, counts, f"{output}/only_in_first/counts"),
         partial(write_lines, rows, f"{output}/only_in_first/text", "line", ["pair_id", "pos"]),
     )
     return Difference(rows, stored_counts)

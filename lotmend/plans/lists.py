@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotmend.functions.text import quoted, split_list, strip
 from lotmend.operators.aggregates import common_prefix
 from lotmend.operators.joins import attach, missing_from
-from lotmend.operators.sets import except_distinct
+from lotmend.operators.sets import except_distinct, first_positions
 
 FIRST = "first"
 SECOND = "second"
@@ -60,10 +60,25 @@ def only_in_second(first: DataFrame, second: DataFrame) -> DataFrame:
     return missing_from(second, first, _VALUE)
 
 
-def only_in_first(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The distinct values of the first list that the second lacks, each as a quoted ``line``."""
-    return except_distinct(first, second, _VALUE).select(
-        "pair_id", "pos", "value", quoted("value", suffix=",").alias("line")
+def compare(first: DataFrame, second: DataFrame) -> DataFrame:
+    """A pair's distinct values with their first places ``in_first`` and ``in_second``, or null."""
+    return first_positions(first, second, _VALUE).toDF(*_VALUE, "in_first", "in_second")
+
+
+def only_in_first(compared: DataFrame) -> DataFrame:
+    """The compared values that only the first list has, each as a quoted ``line``."""
+    line = quoted("value", suffix=",")
+    return compared.where(F.col("in_second").isNull()).select(
+        "pair_id", F.col("in_first").alias("pos"), "value", line.alias("line")
+    )
+
+
+def distinct_counts(compared: DataFrame) -> DataFrame:
+    """Per pair, the distinct values of either list, and the lines of :func:`only_in_first`."""
+    return compared.groupBy("pair_id").agg(
+        F.count("in_first").alias("first_distinct"),
+        F.count("in_second").alias("second_distinct"),
+        F.count(F.when(F.col("in_second").isNull(), F.col("in_first"))).alias("line_count"),
     )
 
 
@@ -73,7 +88,7 @@ def reconcile(first: DataFrame, second: DataFrame) -> DataFrame:
     def labelled(rows: DataFrame, side: str) -> DataFrame:
         return rows.select("pair_id", F.lit(side).alias("side"), "pos", "value")
 
-    return labelled(only_in_first(first, second), "ONLY_FIRST").unionByName(
+    return labelled(except_distinct(first, second, _VALUE), "ONLY_FIRST").unionByName(
         labelled(only_in_second(first, second), "ONLY_SECOND")
     )
 

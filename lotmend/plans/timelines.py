@@ -16,6 +16,7 @@ from lotmend.operators.sequences import collapse_repeats, merge_ordered
 from lotmend.plans.latest import with_lot
 from lotmend.plans.links import lot_id_pairs, with_new_lot_id
 from lotmend.schemas import TEXT, record
+from lotmend.session import checkpoint
 
 # The PAYLOAD members whose changes between two sendings are reported.
 REVISED_MEMBERS = ("SUMMA", "SUMNDS", "AVANS", "PROC_ID", "REESTR_ID")
@@ -56,6 +57,7 @@ def lot_timeline(contracts: DataFrame, lots: DataFrame, history: DataFrame) -> D
             F.col("contract_date").alias("event_time"),
             F.lit("contract").alias("feed"),
             F.col("contract_number").alias("label"),
+            F.monotonically_increasing_id().alias("copy"),
         )
     )
     messages = history.where(log.has_lot_and_time()).select(
@@ -65,9 +67,9 @@ def lot_timeline(contracts: DataFrame, lots: DataFrame, history: DataFrame) -> D
         F.col("method").alias("label"),
         "history_id",
     )
-    merged = merge_ordered(
-        signings, messages, ["lot_id"], ["event_time"], ["history_id", *nulls_last("label")]
-    )
+    # Contracts have no key. A number fixed by the checkpoint lets slices part exact copies too.
+    tie_break = ["history_id", *nulls_last("label"), "copy"]
+    merged = merge_ordered(checkpoint(signings), messages, ["lot_id"], ["event_time"], tie_break)
     return merged.select("lot_id", "seq", "event_time", "feed", "label")
 
 

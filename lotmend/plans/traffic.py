@@ -39,7 +39,8 @@ def daily_rejected_backlog(history: DataFrame) -> DataFrame:
     A lot adds one on the day it enters the backlog and takes one away on the day it leaves. Both
     windows run over at most one row per calendar day, however many messages a lot has.
     """
-    last_of_day = F.max_by(log.is_rejection().cast("int"), sort_key(["created_at", "history_id"]))
+    rejected = log.is_rejection().cast("int")
+    last_of_day = F.max_by(rejected, sort_key(["created_at", "history_id"]))
     day_ends = (
         history.where(log.has_lot_and_time())
         .groupBy("lot_id", F.to_date("created_at").alias("log_date"))

@@ -18,6 +18,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row of streaming state per lot is too much to hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job compiles more classes than the default cache holds, and streams reuse them per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # JSON permits a member to repeat; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site for every column expression dominates the time to build wide plans.

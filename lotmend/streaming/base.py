@@ -16,13 +16,18 @@ from lotmend.schemas import TABLES
 from lotmend.sources.folders import Folder
 from lotmend.sources.stored import MergingTable
 
+# A long backlog is taken in batches of this size, which is the most work that a stop can lose.
+BYTES_PER_BATCH = 512 * 1024**3
+
 
 def read_stream(
     spark: SparkSession, path: str, table: str = "lot_history", files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at a path as a stream with a table's schema, oldest file first."""
     reader = spark.readStream.schema(TABLES[table])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only in the form of a pattern.
     parent, slash, name = path.rpartition("/")

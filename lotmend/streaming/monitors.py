@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from lotmend import exchange
 from lotmend.functions import log
 from lotmend.functions.times import hour_start
 from lotmend.operators.aggregates import latest_per_key
@@ -58,7 +57,7 @@ class HourlyTraffic(StatefulStreamJob):
             .groupBy(hour_start("created_at").alias("hour_start"), "method")
             .agg(
                 F.count("*").alias("message_count"),
-                F.count_if(log.response_state() == exchange.STATE_REJECTED).alias("rejected_count"),
+                F.count_if(log.has_rejected_state()).alias("rejected_count"),
             )
         )
 

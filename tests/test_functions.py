@@ -70,6 +70,24 @@ def test_already_sent_searches_the_raw_response(spark):
     assert [row[0] for row in rows.select(log.already_sent()).collect()] == [c[2] for c in cases]
 
 
+def test_the_search_before_the_parse_misses_no_state(spark):
+    def escaped(character):
+        return f"\\u{ord(character):04x}"
+
+    states = {
+        '{"PAYLOAD": {"STATE"\t:\n3}}': 3,
+        '{"PAYLOAD": {"STATE": "03"}}': 3,
+        '{"PAYLOAD": {"STATE": "' + escaped("3") + '"}}': 3,
+        '{"PAYLOAD": {"' + escaped("S") + 'TATE": 3}}': 3,
+        '{"PAYLOAD": {"STATE": 31}}': 31,
+        '{"STATE": 3, "PAYLOAD": {"STATE": 2}}': 2,
+        '{"PAYLOAD": {"STATE": 3}': None,
+    }
+    rows = table(spark, "lot_history", *({"response": response} for response in states))
+    found = rows.select(log.response_state(), log.has_rejected_state()).collect()
+    assert found == [(state, state == 3) for state in states.values()]
+
+
 def test_only_one_complete_json_object_is_read(spark):
     # The corrupted documents are made up for the test.
     cases = {

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotmend.functions import messages
+from lotmend.functions.columns import let
 from lotmend.functions.faults import FAULTS, request_faults
 from lotmend.jobs.payloads import store_normalized_results, store_typed_results
 from lotmend.queries import payloads, repairs, sql_for
@@ -138,6 +139,16 @@ def test_normalizing_twice_changes_nothing(spark, awkward_dir, tmp_path):
     assert Counter(zip(written_lines(spark, tmp_path / "normalized_json"))) == bag(once, "message")
 
 
+def test_patching_twice_equals_patching_once(spark):
+    def patched(text):
+        values = F.lit(3300).cast("long"), F.lit(1210).cast("long"), F.lit(9), F.lit("x?lang=uz")
+        parsed = messages.parse_message(text, verbatim=True)
+        return messages.serialize_message(let(parsed, lambda m: messages.patch_message(m, *values)))
+
+    once = evaluate(spark, patched("x"), [json.dumps(result_message(lot=1))])
+    assert evaluate(spark, patched("x"), once) == once != [None]
+
+
 def test_rewriting_keeps_json_types_and_digits(spark):
     goods = [{"TOVARAMOUNT": 0.1234567}]
     sent = {"GEN_ID": "5", "CONTRACT_ID": 5, "INN": 7, "SPECIFICATIONS": goods}
