@@ -29,8 +29,8 @@ def train_and_score(
 ) -> JobResult:
     """Learn from verdicts before the cutoff, store the model, and score first results since.
 
-    The reported quality is measured on the verdicts of the scored lots, which the model has not
-    seen.
+    The quality, stored beside the model, is measured on the verdicts of the scored lots, which the
+    model has not seen.
     """
     spark = history.sparkSession
     results = checkpoint(risk.first_results(history, settings))
@@ -40,7 +40,8 @@ def train_and_score(
         scored, _ = run_together(
             spark, partial(write_table, newer, f"{output}/scores"), partial(model.save, path)
         )
-    return finished("rejection model", scored, **risk.quality(scored))
+    quality = write_table(risk.quality(scored), f"{output}/quality")
+    return finished("rejection model", scored, **quality.first().asDict())
 
 
 def score_requests(

@@ -12,7 +12,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotmend.functions.columns import let
 from lotmend.functions.text import grams
 from lotmend.operators.joins import attach
 from lotmend.operators.rows import evaluate_once
@@ -26,17 +25,6 @@ _HASHES_PER_BAND = 6
 _BANDS_PER_ROW = 5
 
 
-def trigram_similarity(first: str, second: str) -> Column:
-    """The trigrams that two texts share, divided by the trigrams in either."""
-
-    def jaccard(sets: Column) -> Column:
-        total = F.size(sets["a"]) + F.size(sets["b"])
-        shared = F.size(F.array_intersect(sets["a"], sets["b"]))
-        return let(shared, lambda count: F.try_divide(count, total - count))
-
-    return let(F.struct(grams(first, 3).alias("a"), grams(second, 3).alias("b")), jaccard)
-
-
 def similar_pairs(
     df: DataFrame,
     column: str,
@@ -53,17 +41,26 @@ def similar_pairs(
     entries = _band_buckets(texts, _bands_needed(threshold, recall))
     crowded = entries.groupBy("bucket").count().where(F.col("count") > bucket_rows)
     if crowded.isEmpty():
-        candidates = _sharing_a_bucket(entries, entries)
+        candidates = _sharing_a_bucket(entries, entries, threshold)
     else:
         small = attach(entries, crowded, ["bucket"], "left_anti")
         large = attach(entries, crowded, ["bucket"], "left_semi")
         divided = checkpoint(_divide_by_rare_grams(large, threshold))
-        candidates = _sharing_a_bucket(small, small).unionByName(
-            _sharing_a_bucket(*_tiled(divided, bucket_rows))
+        candidates = _sharing_a_bucket(small, small, threshold).unionByName(
+            _sharing_a_bucket(*_tiled(divided.where("rarest"), divided, bucket_rows), threshold)
         )
-    similarity = trigram_similarity("first", "second")
-    scored = evaluate_once(candidates.distinct(), "similarity", similarity)
-    return scored.where(F.col("similarity") >= threshold)
+
+    in_both = F.filter(grams("smaller", 3), lambda gram: F.col("larger").contains(gram))
+    similarity = F.col("shared") / (F.col("total_size") - F.col("shared"))
+    return (
+        evaluate_once(candidates.distinct(), "shared", F.size(in_both))
+        .where(similarity >= threshold)
+        .select(
+            F.least("smaller", "larger").alias("first"),
+            F.greatest("smaller", "larger").alias("second"),
+            similarity.alias("similarity"),
+        )
+    )
 
 
 def _bands_needed(threshold: float, recall: float) -> int:
@@ -93,40 +90,54 @@ def _band_buckets(texts: DataFrame, bands: int) -> DataFrame:
 def _divide_by_rare_grams(entries: DataFrame, threshold: float) -> DataFrame:
     """Divide buckets by the rarest trigrams of their texts, which loses no similar pair.
 
-    A text shares at least ``threshold`` of its trigrams with any partner, so the rarest of those
-    that they share comes early in both, when each lists its trigrams from rare to common.
+    Let each text list its trigrams from rare to common. Similar texts share most of them, so the
+    first that they share comes early in both lists, and earlier still in that of the smaller text.
+    Entries for those earliest places are flagged ``rarest``. See Xiao et al., "Efficient
+    Similarity Joins for Near Duplicate Detection" (2008).
     """
+
+    def places_to_search(shared: float) -> Column:
+        return F.col("size") - F.ceil(F.col("size") * shared - 1e-9) + 1
+
     texts = entries.select("text", "size").distinct()
     held = texts.withColumn("gram", F.explode(grams("text", 3)))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    early = (F.col("size") - F.floor(F.col("size") * threshold) + 1).cast("int")
+    rare_to_common = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     rare = (
         attach(held, held.groupBy("gram").count(), ["gram"])
         .groupBy("text", "size")
-        .agg(F.slice(rarest_first, 1, early).alias("rare"))
+        .agg(F.slice(rare_to_common, 1, places_to_search(threshold).cast("int")).alias("rare"))
     )
+    rarest = F.col("place") < places_to_search(2 * threshold / (1 + threshold))
     return (
         entries.join(rare, ["text", "size"])
-        .withColumn("gram", F.explode("rare"))
-        .select("text", "size", F.xxhash64("bucket", "gram").alias("bucket"))
+        .select("text", "size", "bucket", F.posexplode("rare").alias("place", "gram"))
+        .withColumns({"bucket": F.xxhash64("bucket", "gram"), "rarest": rarest})
+        .drop("place", "gram")
     )
 
 
-def _tiled(entries: DataFrame, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Two sides of a join: on one each text is in one tile of its bucket, on the other in all."""
-    tiles = F.ceil(F.count("*") / bucket_rows).alias("tiles")
-    sized = attach(entries, entries.groupBy("bucket").agg(tiles), ["bucket"])
+def _tiled(left: DataFrame, right: DataFrame, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Split each bucket of the left side into tiles, and repeat the right side for every tile."""
+    tiles = left.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("tiles"))
+
+    def in_tile(entries: DataFrame, tile: Column) -> DataFrame:
+        placed = attach(entries, tiles, ["bucket"], "inner").withColumn("tile", tile)
+        return placed.withColumn("bucket", F.xxhash64("bucket", "tile"))
+
     own, every = F.pmod(F.xxhash64("text"), "tiles") + 1, F.explode(F.sequence(F.lit(1), "tiles"))
-    left, right = (
-        sized.withColumn("tile", tile).withColumn("bucket", F.xxhash64("bucket", "tile"))
-        for tile in (own, every)
-    )
-    return left, right
+    return in_tile(left, own), in_tile(right, every)
 
 
-def _sharing_a_bucket(left: DataFrame, right: DataFrame) -> DataFrame:
-    firsts = left.select("bucket", F.col("text").alias("first"))
-    seconds = right.select("bucket", F.col("text").alias("second"))
+def _sharing_a_bucket(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
+    """The pairs in one bucket whose sizes are in order and close enough to be similar."""
+    entry = F.struct("size", "text")
     # Size estimates ignore what an explode adds, so they must not decide on a broadcast here.
-    joined = firsts.join(seconds.hint("merge"), "bucket")
-    return joined.where(F.col("first") < F.col("second")).select("first", "second")
+    joined = smaller.select("bucket", entry.alias("a")).join(
+        larger.select("bucket", entry.alias("b")).hint("merge"), "bucket"
+    )
+    possible = (F.col("a") < F.col("b")) & (F.col("a.size") / F.col("b.size") >= threshold)
+    return joined.where(possible).select(
+        F.col("a.text").alias("smaller"),
+        F.col("b.text").alias("larger"),
+        (F.col("a.size") + F.col("b.size")).alias("total_size"),
+    )

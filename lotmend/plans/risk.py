@@ -72,8 +72,8 @@ def score(model: LogisticRegressionModel, results: DataFrame) -> DataFrame:
     return results.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
-def quality(scored: DataFrame) -> dict[str, float | None]:
-    """The number of verdicts, the exact area under the ROC curve and the Brier score.
+def quality(scored: DataFrame) -> DataFrame:
+    """One row: the number of verdicts, the exact area under the ROC curve and the Brier score.
 
     The window has one row per distinct risk, and so at most one per combination of faults.
     """
@@ -85,9 +85,8 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     outranked = F.sum(accepted).over(Window.orderBy("risk")) - accepted / 2
     verdicts = F.sum(rejected + accepted)
     squared_error = F.sum(rejected * (1 - risk) ** 2 + accepted * risk**2)
-    measures = levels.withColumn("right_pairs", rejected * outranked).agg(
+    return levels.withColumn("right_pairs", rejected * outranked).agg(
         or_zero(verdicts).cast("long").alias("verdicts"),
         F.try_divide(F.sum("right_pairs"), F.sum(rejected) * F.sum(accepted)).alias("roc_area"),
         F.try_divide(squared_error, verdicts).alias("brier_score"),
     )
-    return measures.first().asDict()

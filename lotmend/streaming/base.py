@@ -24,7 +24,8 @@ def read_stream(
     spark: SparkSession, path: str, table: str = "lot_history", files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at a path as a stream with a table's schema, oldest file first."""
-    reader = spark.readStream.schema(TABLES[table])
+    # By default a file is ignored if it is a week older than the newest, as a restored one may be.
+    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d")
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     else:

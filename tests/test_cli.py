@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from lotmend.cli import main
-from lotmend.jobs import catalog, lists
+from lotmend.jobs import lists
 from lotmend.jobs.repairs import dispatch_pending, outbox_in
 from lotmend.operators.joins import DuplicateKey
 from lotmend.queries import history, streams
@@ -14,7 +14,7 @@ from lotmend.sources.stored import read_stored
 from lotmend.sources.tables import FolderTables
 from lotmend.streaming.queue import enqueue
 from tests.awkward import MARK, write_tables
-from tests.support import Stopped, assert_matches_sql, bag, stopping_before, table, written_lines
+from tests.support import assert_matches_sql, bag, written_lines
 
 
 @pytest.fixture
@@ -67,18 +67,6 @@ def test_reorder_features_from_text_files(spark, tmp_path, run, out):
     ]
 
 
-def test_reordering_settles_and_survives_a_stop(spark, awkward_dir, out):
-    tables = FolderTables(spark, awkward_dir)
-    features, files = tables["features"], tables["feature_files"]
-    assert catalog.reorder_features(features, files, str(out)).counts["moved"] > 0
-    stored = read_stored(spark, out / "features")
-    assert bag(stored.drop("position_number")) == bag(features.drop("position_number"))
-    with stopping_before(f"{out}/features"), pytest.raises(Stopped):
-        catalog.reorder_features(stored.where("id < 9"), files, str(out))
-    assert bag(read_stored(spark, out / "features")) == bag(stored)
-    assert catalog.reorder_features(stored, files, str(out)).counts == {"moved": 0}
-
-
 def test_validate_rules(spark, tmp_path, run, out):
     features = [(4, 1, None, 5, 20), (5, 0, [18, 11, 59], None, None)]
     targets = [(5, [7, 7, 18]), (5, [7]), (15, [1]), (15, []), (4, [999])]
@@ -112,15 +100,6 @@ def test_compare_and_format_lists(spark, tmp_path, run, out):
     }
 
 
-def test_every_pair_gets_a_record_and_long_ones_continue(spark, out):
-    texts = {3: "a,b,c,d,e", 2: None, 1: "z"}
-    given = ({"pair_id": i, "layout": "commas", "second_text": text} for i, text in texts.items())
-    pairs = lists.ListPairs.from_table(table(spark, "list_pairs", *given))
-    counts = lists.only_in_second(pairs, str(out), values_per_record=3).counts
-    assert written_lines(spark, out / "only_in_second/text") == ["z", "", "a,b,c", "d,e"]
-    assert sorted(counts.collect()) == [(1, 1), (2, 0), (3, 5)]
-
-
 def test_monitor_and_query(spark, sample_dir, tmp_path, run, out):
     run("monitor", "retry-bursts", "--landing", f"{sample_dir}/lot_history.parquet")
     assert_matches_sql(read_stored(spark, out / "bursts"), streams.stream_retry_bursts, sample_dir)

@@ -82,6 +82,18 @@ def test_a_running_job_publishes_after_each_batch(spark, awkward_dir, tmp_path):
         running.stop()
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, awkward_dir, tmp_path):
+    landing, log = tmp_path / "landing", pq.read_table(f"{awkward_dir}/lot_history.parquet")
+    landing.mkdir()
+    job = monitors.HourlyTraffic(spark, f"{tmp_path}/job")
+    pq.write_table(log[:700], landing / "new.parquet")
+    job.run(read_stream(spark, str(landing)))
+    pq.write_table(log[700:], landing / "restored.parquet")
+    os.utime(landing / "restored.parquet", (10**9, 10**9))
+    result = job.run(read_stream(spark, str(landing)))
+    assert_matches_sql(result, streams.stream_hourly_traffic, awkward_dir)
+
+
 def test_the_queue_is_drained_oldest_first_in_bounded_batches(spark, awkward_dir, tmp_path):
     tables, landing = FolderTables(spark, awkward_dir), tmp_path / "landing"
     requests = tables["contract_requests"]
