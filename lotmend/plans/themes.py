@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from lotmend import exchange
 from lotmend.functions import log
-from lotmend.functions.columns import any_of, let, or_zero
+from lotmend.functions.columns import any_of
 from lotmend.functions.faults import FAULTS, request_faults
 from lotmend.functions.text import mentions
 from lotmend.operators.aggregates import latest_per_key
 from lotmend.operators.graph import follow_links
 from lotmend.operators.joins import attach
 from lotmend.operators.ordered import Previous
+from lotmend.operators.rows import evaluate_once
 from lotmend.plans.timelines import lot_timelines, results_and_replies
 from lotmend.session import checkpoint
 
@@ -73,47 +74,57 @@ def rejection_wordings(history: DataFrame) -> DataFrame:
     )
 
 
-def _term_weights() -> Column:
-    """A unit vector over terms, in which the words and the faults weigh the same in total."""
-
-    def spread(terms: Column) -> Column:
-        return F.transform(terms, lambda term: F.struct(term, 1 / F.size(terms)))
+def _weighted_terms(wordings: DataFrame) -> DataFrame:
+    """Each wording as a unit vector, in which its words and its faults weigh the same in total."""
+    faults = F.transform("typical_faults", lambda fault: F.concat(F.lit("fault:"), fault))
+    kinds = F.filter(F.array(_stems("reason"), faults), lambda terms: F.size(terms) > 0)
+    weight = F.sqrt(1 / (F.size("kinds") * F.size("terms")))
+    return (
+        evaluate_once(wordings, "kinds", kinds)
+        .withColumn("terms", F.explode("kinds"))
+        .select("node", "message_count", weight.alias("weight"), "terms")
+        .withColumn("term", F.explode("terms"))
+        .drop("terms")
+    )
 
-    def normalized(weights: Column) -> Column:
-        total = F.aggregate(F.map_values(weights), F.lit(0.0), lambda a, b: a + b)
-        return F.transform_values(weights, lambda _, weight: F.sqrt(weight / total))
 
-    faults = F.transform("typical_faults", lambda fault: F.concat(F.lit("fault:"), fault))
-    parts = (F.map_from_entries(let(terms, spread)) for terms in (_stems("reason"), faults))
-    return let(F.map_concat(*parts), normalized)
+def _nearest_exemplars(terms: DataFrame, min_similarity: float) -> DataFrame:
+    """Link each ``node`` to the most similar ``next_node`` that stands for one of its terms."""
+    standing = latest_per_key(terms, ["term"], ["message_count", "node"])
+    candidates = (
+        attach(terms, standing.select("term", F.col("node").alias("next_node")), ["term"], "inner")
+        .where(F.col("node") != F.col("next_node"))
+        .select("node", "next_node")
+        .distinct()
+    )
+    theirs = terms.select("node", "term", "weight").toDF("next_node", "term", "their_weight")
+    similar = (
+        candidates.join(terms, "node")
+        .join(theirs, ["next_node", "term"])
+        .groupBy("node", "next_node")
+        .agg(F.sum((F.col("weight") * F.col("their_weight")).cast("decimal(10,9)")).alias("cosine"))
+        .where(F.col("cosine") >= min_similarity)
+    )
+    return latest_per_key(similar, ["node"], ["cosine", "next_node"])
 
 
 def group_wordings(
     wordings: DataFrame, min_similarity: float = 0.4, search_terms: Sequence[str] = SEARCH_TERMS
 ) -> DataFrame:
     """Give each wording its ``theme``, the theme's size, and whether a search term covers it."""
-    described = checkpoint(wordings.withColumn("terms", _term_weights()))
-    by_term = described.withColumn("term", F.explode(F.map_keys("terms")))
-    standing = latest_per_key(by_term, ["term"], ["message_count", "reason"]).select(
-        "term", F.col("reason").alias("next_node"), F.col("terms").alias("their_terms")
-    )
-    products = F.transform_values(
-        "terms", lambda term, weight: weight * or_zero(F.try_element_at("their_terms", term))
-    )
-    offers = (
-        attach(by_term, standing, ["term"], "inner")
-        .where(F.col("reason") != F.col("next_node"))
-        .withColumn("cosine", F.aggregate(F.map_values(products), F.lit(0.0), lambda a, b: a + b))
-        .where(F.col("cosine") >= min_similarity)
+    # A wording may be a whole stack trace, so a digest stands in for it until the end.
+    wordings = checkpoint(wordings.withColumn("node", F.md5("reason")))
+    ends = follow_links(_nearest_exemplars(_weighted_terms(wordings), min_similarity))
+    themed = wordings.join(ends, "node", "left").withColumn("root", F.coalesce("end_node", "node"))
+    themes = themed.groupBy("root").agg(
+        F.max(F.when(F.col("node") == F.col("root"), F.col("reason"))).alias("theme"),
+        F.sum("message_count").alias("theme_message_count"),
     )
-    links = latest_per_key(offers, ["reason"], ["cosine", "next_node"])
-    ends = follow_links(links.select(F.col("reason").alias("node"), "next_node"))
-    themed = described.join(ends, F.col("reason") == F.col("node"), "left").select(
-        F.coalesce("end_node", "reason").alias("theme"),
+    return attach(themed, themes, ["root"]).select(
+        "theme",
+        "theme_message_count",
         "reason",
         "message_count",
         F.array_join("typical_faults", ",").alias("typical_faults"),
         any_of(mentions("reason", term) for term in search_terms).alias("covered"),
     )
-    sizes = themed.groupBy("theme").agg(F.sum("message_count").alias("theme_message_count"))
-    return attach(themed, sizes, ["theme"])
