@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotmend.exchange import RepairSettings
 from lotmend.functions.text import COMMAS, LINES
-from lotmend.jobs import catalog, documents, lists, repairs, snapshots
+from lotmend.jobs import catalog, documents, lists, repairs, risk, snapshots
 from lotmend.jobs.increments import LatestResults, MonthlyArchive
 from lotmend.jobs.transport import HttpTransport
+from lotmend.operators.joins import DuplicateKey
 from lotmend.plans import dispatch
 from lotmend.queries import all_queries
 from lotmend.schemas import DATABASE_TABLES, TABLES
 from lotmend.session import build_session
 from lotmend.sources.database import DatabaseTables
 from lotmend.sources.stored import read_stored, write_table
-from lotmend.sources.tables import FolderTables, Tables
+from lotmend.sources.tables import FolderTables, SchemaMismatch, Tables
 from lotmend.streaming import alerts, monitors, queue
 from lotmend.streaming.base import read_stream
 
@@ -106,6 +107,18 @@ def load_log(spark: SparkSession, args: Arguments) -> None:
     LatestResults(spark, f"{args.output}/latest_results").catch_up(history, args.increments)
 
 
+def train_risk(spark: SparkSession, args: Arguments) -> None:
+    """Train the model of rejections and measure it on later verdicts."""
+    history = _tables(spark, args)["lot_history"]
+    risk.train_and_score(history, args.output, args.cutoff, _settings(args))
+
+
+def score_risk(spark: SparkSession, args: Arguments) -> None:
+    """Score each lot's newest result with the model that train-risk stored."""
+    history = _tables(spark, args)["lot_history"]
+    risk.score_newest_results(history, args.output, _settings(args))
+
+
 def reorder_features(spark: SparkSession, args: Arguments) -> None:
     """Order features by name lists, and write the report."""
     tables = _tables(spark, args)
@@ -181,21 +194,24 @@ def _parser() -> argparse.ArgumentParser:
             source.add_argument("--snapshot", help="the output folder of the snapshot command")
         return sub
 
+    def command_with_links(run: Callable[..., None]) -> argparse.ArgumentParser:
+        sub = command(run)
+        sub.add_argument("--link-base", required=True, help="where contract files are downloaded")
+        return sub
+
     sub = command(snapshot, reads_tables=False)
     origin = sub.add_mutually_exclusive_group(required=True)
     origin.add_argument("--tables", help="a folder of NAME.parquet tables")
     origin.add_argument("--database", type=_json_file, help="a JSON file of JDBC settings")
     sub.add_argument("--names", nargs="+", choices=TABLES, default=DATABASE_TABLES)
 
-    sub = command(repair)
+    sub = command_with_links(repair)
     sub.add_argument("--requests", help="a text file with one contract number per line")
     sub.add_argument("--jobs", nargs="+", choices=repairs.JOB_NAMES, default=repairs.JOB_NAMES)
-    sub.add_argument("--link-base", required=True, help="where contract files are downloaded")
     sub.add_argument("--status-since", type=datetime.fromisoformat)
     command(apply_statuses).add_argument("--status-since", type=datetime.fromisoformat)
 
-    sub = command(resend_complaints)
-    sub.add_argument("--link-base", required=True, help="where contract files are downloaded")
+    sub = command_with_links(resend_complaints)
     sub.add_argument("--complaints-since", type=datetime.fromisoformat)
     sub.add_argument("--complaint-term")
 
@@ -206,8 +222,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--connections", type=int, default=8, help="how many tasks send at once")
     sub.add_argument("--waves", type=int, default=1, help="how often the ledger is written")
 
-    command(validate_rules)
     command(load_log).add_argument("--increments", type=int, default=3)
+    sub = command_with_links(train_risk)
+    sub.add_argument("--cutoff", type=datetime.fromisoformat, default=risk.DEFAULT_CUTOFF)
+    command_with_links(score_risk)
+
+    command(validate_rules)
     reorder = command(reorder_features)
     reorder.add_argument(
         "--list", nargs=3, action="append", default=[], metavar=("FILE", "GROUP", "TITLE")
@@ -234,7 +254,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     sub = command(query, reads_tables=False)
-    sub.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
+    queries = all_queries()
+    sub.epilog = "\n".join(f"{name:30} {function.__doc__}" for name, function in queries.items())
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.add_argument("name", choices=queries, metavar="NAME")
     sub.add_argument("--tables", required=True, help="a folder of NAME.parquet tables")
     return parser
 
@@ -244,4 +267,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lotmend").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (SchemaMismatch, DuplicateKey, FileNotFoundError) as refusal:
+        raise SystemExit(f"lotmend: {refusal}") from refusal

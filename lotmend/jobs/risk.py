@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotmend.exchange import DEFAULT_SETTINGS, RepairSettings
+from lotmend.functions import log
 from lotmend.functions.faults import request_faults
 from lotmend.functions.times import moment
 from lotmend.jobs.result import JobResult, finished
 from lotmend.plans import risk
+from lotmend.plans.latest import newest_messages
 from lotmend.session import checkpoint, run_together
 from lotmend.sources.folders import Versions
 from lotmend.sources.stored import write_table
@@ -53,3 +55,13 @@ def score_requests(
         raise FileNotFoundError(f"no model has been trained in {output}")
     with_faults = requests.withColumn("faults", request_faults("request", settings))
     return risk.score(LogisticRegressionModel.load(stored[0]), with_faults)
+
+
+def score_newest_results(
+    history: DataFrame, output: str, settings: RepairSettings = DEFAULT_SETTINGS
+) -> JobResult:
+    """Store the faults and the risk of each lot's newest result, by the model in that folder."""
+    scored = score_requests(history.where(log.is_result()), output, settings)
+    newest = newest_messages(scored.select("lot_id", "history_id", "created_at", "faults", "risk"))
+    stored = write_table(newest, f"{output}/newest_scores")
+    return finished("score results", stored, lots=stored.count())

@@ -10,23 +10,18 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotmend.operators.joins import attach
-from lotmend.session import new_work_folder
+from lotmend.session import work_table
 
 # A search is chain-like while its sources have at most this many longest paths on average.
 _NARROW_FRONT = 8
 
 
 def _save(state: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
-    """Store a pass in the shared folder, and take aggregates of its rows on the way.
-
-    A table read back has its true size. A checkpoint would inherit the estimate of the join that
-    made it, which grows with every pass and rules out broadcasting what is left of the graph.
-    """
-    spark = state.sparkSession
-    seen, path = Observation(), new_work_folder(spark, "graph-pass")
-    state.observe(seen, *(m.alias(str(i)) for i, m in enumerate(measures))).write.parquet(path)
+    """Store a pass in the shared folder, and take aggregates of its rows on the way."""
+    seen = Observation()
+    observed = state.observe(seen, *(m.alias(str(i)) for i, m in enumerate(measures)))
+    stored = work_table(observed, "graph-pass")
     measured = seen.get
-    stored = spark.read.schema(state.schema).parquet(path)
     return stored, [measured[str(i)] for i in range(len(measures))]
 
 

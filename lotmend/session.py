@@ -73,6 +73,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table.
+
+    That costs a little more to write. In return readers can skip its wide columns, and it has its
+    true size, where a checkpoint inherits the estimate of the joins that made it.
+    """
+    path = new_work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so one's last tasks don't leave the cluster idle."""
 

@@ -8,7 +8,6 @@ import pytest
 from lotmend.cli import main
 from lotmend.jobs import lists
 from lotmend.jobs.repairs import dispatch_pending, outbox_in
-from lotmend.operators.joins import DuplicateKey
 from lotmend.queries import history, streams
 from lotmend.sources.stored import read_stored
 from lotmend.sources.tables import FolderTables
@@ -76,7 +75,7 @@ def test_validate_rules(spark, tmp_path, run, out):
     invalid = [("INVALID_VALUE", 5, 0, 7), ("INVALID_VALUE", 5, 1, 7)]
     expected = Counter([*invalid, ("UNKNOWN_FEATURE", 15, None, None)])
     assert bag(read_stored(spark, out / "rule_violations")) == expected
-    with pytest.raises(DuplicateKey):
+    with pytest.raises(SystemExit, match="occurs 2 times"):
         run("validate-rules", "--tables", write_tables(tmp_path, {"feature_catalog": features * 2}))
 
 
@@ -135,3 +134,15 @@ def test_alerts_and_complaints(spark, sample_dir, run, out):
     run("resend-complaints", "--tables", sample_dir, *options)
     resent = bag(outbox_in(spark, out).commands.read(), "lot_id")
     assert resent and resent <= bag(alerts.where("about_advance"), "lot_id")
+
+
+def test_scoring_needs_a_trained_model(spark, sample_dir, run, out):
+    options = ("--tables", sample_dir, "--link-base", "https://files.example/contract")
+    with pytest.raises(SystemExit, match="no model has been trained"):
+        run("score-risk", *options)
+    run("train-risk", *options, "--cutoff", "2025-06-01")
+    run("score-risk", *options)
+    scores = read_stored(spark, out / "newest_scores").collect()
+    sound = {row.risk for row in scores if not row.faults}
+    assert len(sound) == 1 and len({row.lot_id for row in scores}) == len(scores)
+    assert min(row.risk for row in scores if "wrong_advance" in row.faults) > max(sound)
