@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "LOTMEND_LOCAL_WORK_DIR"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,18 +46,16 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name its own,
-    because a folder on one machine would be lost with that machine.
+    Without the setting, the context's checkpoint folder serves. A local session may also name one
+    in ``LOTMEND_LOCAL_WORK_DIR``. A cluster may not, since it would be lost with its machine.
     """
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
-    if folder:
-        return folder.rstrip("/")
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lotmend-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not folder:
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
+    return folder.rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, name: str) -> str:
