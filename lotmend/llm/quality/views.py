@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotmend.llm import corpus
-from lotmend.llm.words import ASCII_NON_ALPHANUMERIC, Words, flat_bytes, text_slices
+from lotmend.llm.words import WHITESPACE, Words, flat_bytes, text_slices
 
 # How many of each view's columns are statistics.
 STATISTICS = {"content": 6, "metadata": 11}
@@ -69,7 +69,7 @@ def view_matrix(view: pa.Array) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        words = Words.split(batch["text"], ASCII_NON_ALPHANUMERIC)
+        words = Words.split(batch["text"], WHITESPACE)
         views = (_content(words), _metadata(batch["text"], batch["fields"]))
         packed = (pa.array([row.tobytes() for row in view.astype("<f2")]) for view in views)
         keys = {"doc_id": batch["doc_id"], "text_key": batch["text_key"]}
