@@ -45,7 +45,7 @@ class SpanModel:
         weights = np.zeros((FEATURE_BUCKETS, len(kinds)), np.float32)
         model = cls(kinds, weights, np.zeros((len(kinds), len(kinds))))
         batches = [
-            _Lattice(examples[first : first + _BATCH_LINES], kinds)
+            Lattice(examples[first : first + _BATCH_LINES], kinds)
             for first in range(0, len(examples), _BATCH_LINES)
         ]
         squares, transition_squares = np.full_like(weights, 0.1), np.ones_like(model.transitions)
@@ -110,7 +110,7 @@ class SpanModel:
         return path[::-1]
 
 
-class _Lattice:
+class Lattice:
     """The candidate segments of some annotated lines, and which of them are true."""
 
     def __init__(self, examples: Sequence[Example], kinds: tuple[str, ...]):
