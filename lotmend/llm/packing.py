@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lotmend.llm import corpus
-from lotmend.llm.tokenizer import ID_BYTES, Tokenizer
+from lotmend.llm.tokenizer import Tokenizer
 from lotmend.llm.words import text_slices
 
 CAPACITY = 2048
@@ -159,7 +159,7 @@ def _cut(
         piece = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
         end = (rest + 1)[owner] + piece * capacity
         length = np.minimum(end, capacity)
-        offsets = (np.append(0, np.cumsum(length)) * ID_BYTES).astype(np.int32)
+        offsets = (np.append(0, np.cumsum(length)) * ids.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
         yield pa.record_batch(
             {

@@ -5,11 +5,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from importlib.metadata import version
+from itertools import chain, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,6 @@ from lotmend.llm.words import distinct_parts, flat_bytes
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
-ID_BYTES = 4
-
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -71,7 +69,7 @@ def _encoder(tokenizer: Tokenizer) -> Encoder:
     """Built once in each Python worker, and kept from task to task."""
     if tokenizer.library == "sentencepiece":
         pieces = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.content)
-        return _WholeTexts(lambda texts: pieces.encode(texts, num_threads=1))
+        return partial(_encode_whole, lambda texts: pieces.encode(texts, num_threads=1))
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = tokenizers.Tokenizer.from_buffer(tokenizer.content)
@@ -81,76 +79,99 @@ def _encoder(tokenizer: Tokenizer) -> Encoder:
     def encode_each(texts: list[str]) -> list[list[int]]:
         return [found.ids for found in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    by_word = _splits_at_spaces(json.loads(tokenizer.content))
-    return _WordByWord(encode_each) if by_word else _WholeTexts(encode_each)
+    settings = json.loads(tokenizer.content)
+    if _is_plain_byte_level(settings):
+        return _WordByWord(encode_each, _token_bytes(settings))
+    return partial(_encode_whole, encode_each)
 
 
-def _splits_at_spaces(settings: dict) -> bool:
-    """Whether no token can span the place where white space follows another character."""
-    splitter = settings.get("pre_tokenizer") or {}
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether tokens spell out a text, and none spans the start of a stretch of white space."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not settings["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
             for token in settings.get("added_tokens", [])
         )
     )
 
 
-def _joined(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = flat_bytes(encoded)
-    return np.frombuffer(data, np.uint32), bounds // ID_BYTES
+def _token_bytes(settings: dict) -> np.ndarray:
+    """By id, the bytes of text that a token stands for."""
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    for token in settings.get("added_tokens", []):
+        sizes[token["id"]] = len(token["content"].encode())
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-@dataclass
-class _WholeTexts:
-    encode_each: _EncodeEach
+def _flat_ids(encoded: Sequence[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(encoded), np.uint32)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        packed = [array("I", ids).tobytes() for ids in self.encode_each(texts.to_pylist())]
-        return _joined(pa.array(packed, pa.large_binary()))
+
+def _encode_whole(encode_each: _EncodeEach, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    encoded = encode_each(texts.to_pylist())
+    return _flat_ids(encoded), np.cumsum([0, *map(len, encoded)])
 
 
 class _WordByWord:
-    """Cuts texts where the tokenizer would, and encodes each distinct part once.
+    """Cuts texts where the tokenizer would, and encodes each distinct word once.
 
-    Words repeat so often that this is about ten times as fast, and it gives the same ids.
+    Words repeat so often that this is several times as fast, and it gives the same ids.
     """
 
-    _MAX_REMEMBERED = 500_000
-    _MAX_REMEMBERED_BYTES = 40
+    _MAX_REMEMBERED_BYTES = 4 << 20
+    _WORDS_PER_CALL = 128
 
     # The bytes in which the UTF-8 form of some white space ends.
     _SPACE_ENDS = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
     _ENDS_WORD = np.isin(np.arange(256), list(_SPACE_ENDS), invert=True).tobytes()
 
-    def __init__(self, encode_each: _EncodeEach):
-        self.encode_each = encode_each
-        self.known: dict[bytes, bytes] = {}
+    def __init__(self, encode_each: _EncodeEach, token_bytes: np.ndarray):
+        self.encode_each, self.token_bytes = encode_each, token_bytes
+        # The first words that a worker meets include the frequent ones, so none is ever evicted.
+        self.known: dict[bytes, int] = {}
+        self.known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self.known_bytes = 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        raw = np.frombuffer(data, np.uint8)
-        cuts = np.append(False, np.frombuffer(data.translate(self._ENDS_WORD), bool))
-        cuts[:-1] &= (raw == ord(" ")) | (raw == ord("\n"))
+        cuts = self._safe_cuts(data)
         cuts[bounds] = True
         starts = np.flatnonzero(cuts[:-1])
-        codes, parts = distinct_parts(raw, starts)
-        encoded = self._encode_parts(parts.to_numpy(zero_copy_only=False).tolist())
-        ids, part_bounds = _joined(pa.array(encoded, pa.large_binary()).take(codes))
-        return ids, part_bounds[np.searchsorted(starts, bounds)]
-
-    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
-        if len(self.known) > self._MAX_REMEMBERED:
-            self.known.clear()
-        encoded = list(map(self.known.get, parts))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(missing, self.encode_each([parts[i].decode() for i in missing])):
-            encoded[index] = array("I", ids).tobytes()
-            if len(parts[index]) <= self._MAX_REMEMBERED_BYTES:
-                self.known[parts[index]] = encoded[index]
-        return encoded
+        codes, words = distinct_parts(np.frombuffer(data, np.uint8), starts)
+        spelt = words.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self.known.get, spelt, repeat(-1)), np.int64, len(spelt))
+        is_new = rows < 0
+        new_words = words.filter(is_new)
+        rows[is_new] = len(self.known) + np.arange(len(new_words))
+        table = pa.concat_arrays([self.known_ids, self._encode_words(new_words)])
+        if self.known_bytes < self._MAX_REMEMBERED_BYTES:
+            self.known.update(zip(spelt[is_new], rows[is_new].tolist()))
+            self.known_ids = table
+            self.known_bytes += new_words.total_values_length
+        encoded = table.take(rows[codes])
+        text_bounds = encoded.offsets.to_numpy()[np.searchsorted(starts, bounds)]
+        return encoded.flatten().to_numpy(), text_bounds
+
+    def _safe_cuts(self, data: bytes) -> np.ndarray:
+        """For each place, the end too, whether a space or line break follows a word there."""
+        raw = np.frombuffer(data + b"\0", np.uint8)
+        after_word = np.frombuffer(b"\0" + data.translate(self._ENDS_WORD), bool)
+        return after_word & ((raw == ord(" ")) | (raw == ord("\n")))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. A call costs more than a word, so words go in together."""
+        data, bounds = flat_bytes(words)
+        apart = ~self._safe_cuts(data)[bounds]
+        apart[:: self._WORDS_PER_CALL] = True
+        calls = [data[start:end].decode() for start, end in pairwise(bounds[apart].tolist())]
+        ids = _flat_ids(self.encode_each(calls))
+        offsets = np.searchsorted(np.cumsum(self.token_bytes[ids]), bounds, "right")
+        return pa.LargeListArray.from_arrays(offsets, ids)
