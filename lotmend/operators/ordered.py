@@ -3,7 +3,8 @@
 A window sorts each group inside one task, which stalls on a lot that holds a third of the log.
 :class:`OrderedGroups` cuts such groups into slices of consecutive rows, runs the window on every
 slice in parallel, and passes what a slice needs from its neighbours through a small side table.
-Ordinary groups stay whole, and if there is no large group the plan is a plain window.
+Ordinary groups stay whole, and if there is no large group the plan is a plain window. If there is
+one, the rows are stored first, so that the window and the side table share one reading of them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotmend.functions.columns import ColumnOrName, as_column, or_zero, sort_key
+from lotmend.session import work_table
 
 ROWS_PER_SLICE_SETTING = "spark.lotmend.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 50_000
@@ -115,7 +117,7 @@ class Following(_Neighbour):
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order_by``, with large groups cut into slices.
 
-    Creating one runs a job that samples only those columns of ``rows``. The cuts decide how work
+    Creating one counts ``rows`` and samples only those columns of them. The cuts decide how work
     is shared and never what the result is, so ``rows`` may be a cheaper relative of the table
     that is scanned later, such as the same log before its JSON is parsed. Rows that tie in
     ``order_by`` should be interchangeable.
@@ -135,9 +137,15 @@ class OrderedGroups:
         rows_per_slice = int(settings.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         most_cuts = min(partitions * _CUTS_PER_SHUFFLE_PARTITION, MAX_CUTS)
+        self.cut_count = 0
+        row_count = rows.count()
+        if row_count <= rows_per_slice:
+            return
+        # The share falls as the input grows, so one task never sorts more than a fixed sample.
+        share = _SAMPLES_PER_CUT * min(1 / rows_per_slice, 2 * most_cuts / row_count)
         sample = (
             rows.select(self._group.alias("group"), self._place.alias("place"))
-            .sample(fraction=min(_SAMPLES_PER_CUT / rows_per_slice, 1.0), seed=1)
+            .sample(fraction=min(share, 1.0), seed=1)
             .orderBy(F.xxhash64("group", "place"))
             .limit(most_cuts * _SAMPLES_PER_CUT)
         )
@@ -153,14 +161,14 @@ class OrderedGroups:
             )
             .first()
         )
-        self.cut_count: int = chosen["cut_count"]
+        self.cut_count = chosen["cut_count"]
         self._is_cut = F.xxhash64(self._group).isin(chosen["groups"])
         # Passed as one JSON literal, which Spark folds into a constant array.
         cuts = F.from_json(F.lit(chosen["cuts"]), ArrayType(sample.schema), _FULL_PRECISION)
         self._cuts = F.sort_array(cuts)
 
     def sliced(self, df: DataFrame) -> DataFrame:
-        """Add the slice number. Consecutive scans of the result share one shuffle."""
+        """Add the slice number, which is 0 in the groups that stay whole."""
         if not self.cut_count or _SLICE in df.columns:
             return df
 
@@ -170,11 +178,14 @@ class OrderedGroups:
 
         halving_steps = [2**bit for bit in reversed(range(self.cut_count.bit_length()))]
         cuts_passed = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-        return df.withColumn(_SLICE, F.when(self._is_cut, cuts_passed).otherwise(0))
+        return df.withColumn(_SLICE, F.when(self._is_cut, cuts_passed + 1).otherwise(0))
 
     def scan(self, df: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan, as if each group were one window partition."""
-        rows = self.sliced(df)
+        """Add one column per scan, as if each group were one window partition.
+
+        ``df`` may be stored as it is, so it should have no more columns than are needed.
+        """
+        rows = work_table(self.sliced(df), "slices") if self.cut_count else df
         partition = [*self.keys, _SLICE] if self.cut_count else self.keys
         window = Window.partitionBy(*partition).orderBy(*self.order_by)
         within = {f"_within_{name}": scan.within(window) for name, scan in scans.items()}
@@ -192,7 +203,7 @@ class OrderedGroups:
 
     def _carries(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         summaries = (
-            rows.where(self._is_cut)
+            rows.where(F.col(_SLICE) > 0)
             .groupBy(self._group.alias("_of_group"), F.col(_SLICE).alias("_of_slice"))
             .agg(*(scan.summary(self._place).alias(name) for name, scan in scans.items()))
         )

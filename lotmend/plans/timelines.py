@@ -122,7 +122,7 @@ def attempt_verdicts(history: DataFrame) -> DataFrame:
 
 def method_transitions(history: DataFrame) -> DataFrame:
     """For each pair of methods, how often one directly follows the other, and how soon."""
-    messages = history.where(log.has_lot_and_time())
+    messages = history.where(log.has_lot_and_time()).drop("request", "response")
     before = Previous(F.struct("method", "created_at"))
     steps = lot_timelines(messages).scan(messages, before=before)
     seconds = micros_between("before.created_at", "created_at") / 1e6
@@ -142,8 +142,9 @@ def result_revisions(history: DataFrame) -> DataFrame:
     results = history.where(log.has_lot_and_time() & log.is_result())
     as_text = record(PAYLOAD=record(**dict.fromkeys(REVISED_MEMBERS, TEXT)))
     sendings = evaluate_once(results, "values", parse_object("request", as_text)["PAYLOAD"])
+    readable = sendings.where(F.col("values").isNotNull())
     pairs = lot_timelines(results).scan(
-        sendings.where(F.col("values").isNotNull()),
+        readable.select("lot_id", "history_id", "created_at", "values"),
         before=Previous(F.struct("history_id", "values")),
     )
     members = [

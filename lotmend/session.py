@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -26,8 +26,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job compiles more classes than the default cache holds, and streams reuse them per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # JSON permits a member to repeat; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site for every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -72,19 +70,22 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def work_table(df: DataFrame, name: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as a Parquet table.
+def work_table(df: DataFrame, name: str, divide_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, with a folder per value of ``divide_by``.
 
     That costs a little more to write. In return readers can skip its wide columns, and it has its
     true size, where a checkpoint inherits the estimate of the joins that made it.
     """
     path = new_work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*divide_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent actions at once, so one's last tasks don't leave the cluster idle."""
+    """Submit independent actions at once, so one's last tasks don't leave the cluster idle.
+
+    If one fails, the others still run to their end before its error is raised.
+    """
 
     def in_session(action: Callable[[], Any]) -> Any:
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
