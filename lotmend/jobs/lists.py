@@ -8,15 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotmend.functions.text import COMMAS, LINES
+from lotmend.functions.text import COMMAS, LINES, quoted
 from lotmend.operators.aggregates import count_values
 from lotmend.operators.rows import clean_lines
 from lotmend.plans import lists
-from lotmend.session import checkpoint, run_together
+from lotmend.plans.lists import FORMATS
+from lotmend.session import checkpoint, run_together, work_table
 from lotmend.sources.stored import write_table
-from lotmend.sources.text import Paths, read_delimited, read_lines, write_delimited, write_lines
-
-FORMATS = ("in_list", "quoted_text", "plain_text")
+from lotmend.sources.text import (
+    Paths,
+    list_files,
+    read_delimited,
+    read_lines,
+    record_lines,
+    write_delimited,
+    write_lines,
+)
 
 
 def read_key_files(spark: SparkSession, paths: Paths, layout: str) -> DataFrame:
@@ -60,28 +67,21 @@ class Difference:
     counts: DataFrame
 
 
-def only_in_second(pairs: ListPairs, output: str, values_per_record: int = 1_000_000) -> Difference:
+def only_in_second(pairs: ListPairs, output: str) -> Difference:
     """Write what each second list has and its first lacks as one comma-joined record per pair.
 
-    Records come in the order of the pairs. That of a second list with more than
-    ``values_per_record`` values continues on further lines, so no record outgrows a task.
+    Records come in the order of the pairs, and the table ``lines`` says where each one stands.
     """
-    found = lists.only_in_second(pairs.first, pairs.second)
-    rows = write_table(found, f"{output}/only_in_second/values")
+    folder = f"{output}/only_in_second"
+    rows = write_table(lists.only_in_second(pairs.first, pairs.second), f"{folder}/values")
     # A pair without a difference still gets its empty record and its count of 0.
-    every_pair = rows.unionByName(pairs.ids.withColumn("pos", F.lit(1)), allowMissingColumns=True)
-    stretches = every_pair.withColumn("stretch", F.ceil(F.col("pos") / values_per_record))
+    every_pair = rows.unionByName(pairs.ids, allowMissingColumns=True)
     counts = count_values(every_pair, ["pair_id"]).select("pair_id", "value_count")
-    stored_counts, _ = run_together(
+    stored_counts, *_ = run_together(
         rows.sparkSession,
-        partial(write_table, counts, f"{output}/only_in_second/counts"),
-        partial(
-            write_delimited,
-            stretches,
-            f"{output}/only_in_second/text",
-            ["pair_id", "stretch"],
-            ["pos"],
-        ),
+        partial(write_table, counts, f"{folder}/counts"),
+        partial(write_delimited, every_pair, f"{folder}/text", ["pair_id"]),
+        lambda: write_table(record_lines(every_pair, ["pair_id"]), f"{folder}/lines"),
     )
     return Difference(rows, stored_counts)
 
@@ -100,28 +100,32 @@ def only_in_first(pairs: ListPairs, output: str) -> Difference:
 
 
 def format_pairs(pairs: DataFrame, output: str) -> DataFrame:
-    """Write one record per list of a ``list_pairs`` table in each format, and return them."""
-    return _write_formats(lists.each_list(pairs), ["pair_id", "side"], output)
-
-
-def format_files(
-    spark: SparkSession, paths: Paths, layout: str, output: str, values_per_record: int = 1_000_000
-) -> DataFrame:
-    """Write one record per key file in each format, or several for a very long file."""
-    values = F.sort_array(F.collect_list(F.struct("pos", "value")))["value"]
-    stretches = (
-        read_key_files(spark, paths, layout)
-        .groupBy("file", F.ceil(F.col("pos") / values_per_record).alias("stretch"))
-        .agg(values.alias("values"))
-    )
-    return _write_formats(stretches, ["file", "stretch"], output)
+    """Write one record per list of a ``list_pairs`` table in each format, and return them.
 
-
-def _write_formats(arrays: DataFrame, order_by: list[str], output: str) -> DataFrame:
-    records = write_table(lists.format_lists(arrays), f"{output}/formatted/records")
-    writes = (
-        partial(write_lines, records, f"{output}/formatted/{form}", form, order_by)
-        for form in FORMATS
+    The table ``lines`` says where each list's record stands in the texts.
+    """
+    folder, order = f"{output}/formatted", ["pair_id", "side"]
+    records = write_table(lists.format_lists(lists.each_list(pairs)), f"{folder}/records")
+    run_together(
+        records.sparkSession,
+        *(partial(write_lines, records, f"{folder}/{form}", form, order) for form in FORMATS),
+        lambda: write_table(record_lines(records, order, "in_list"), f"{folder}/lines"),
     )
-    run_together(records.sparkSession, *writes)
     return records
+
+
+def format_files(spark: SparkSession, paths: Paths, layout: str, output: str) -> DataFrame:
+    """Write one record per key file, of any size and even if empty, in each format.
+
+    Returns the stored table ``lines``, which says where each file's record stands in the texts.
+    """
+    folder = f"{output}/formatted"
+    found = read_key_files(spark, paths, layout)
+    values = work_table(found.unionByName(list_files(spark, paths), True), "list-values")
+
+    def write(form: str) -> str:
+        formatted = quoted("value", *FORMATS[form])
+        return write_delimited(values, f"{folder}/{form}", ["file"], column=formatted)
+
+    run_together(spark, *(partial(write, form) for form in FORMATS))
+    return write_table(record_lines(values, ["file"]), f"{folder}/lines")

@@ -9,16 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotmend.functions.text import quoted, split_list, strip
 from lotmend.operators.aggregates import common_prefix
 from lotmend.operators.joins import attach, missing_from
-from lotmend.operators.sets import except_distinct, first_positions
+from lotmend.operators.sets import first_positions
 
 FIRST = "first"
 SECOND = "second"
+ONLY_FIRST = "ONLY_FIRST"
+ONLY_SECOND = "ONLY_SECOND"
+
+# The quote around each value and the text after it, for each way to write a list out. The last is
+# ready for an SQL IN. In the older two, each value brings its own comma and another separates them.
+FORMATS = {"quoted_text": ("'", ","), "plain_text": ("", ","), "in_list": ("'", "")}
 
 _VALUE = ["pair_id", "value"]
 
@@ -35,8 +41,11 @@ def _side_by_side(pairs: DataFrame) -> DataFrame:
 
 
 def _numbered(df: DataFrame, values: Column, keep: Sequence[str]) -> DataFrame:
-    return df.select(*keep, F.posexplode(values).alias("index", "value")).select(
-        *keep, (F.col("index").cast("long") + 1).alias("pos"), "value"
+    # The outer form keeps the optimizer from splitting each text again to test it for values.
+    return (
+        df.select(*keep, F.posexplode_outer(values).alias("index", "value"))
+        .where(F.col("index").isNotNull())
+        .select(*keep, (F.col("index").cast("long") + 1).alias("pos"), "value")
     )
 
 
@@ -82,46 +91,58 @@ def distinct_counts(compared: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Both differences of two lists in one table, told apart by ``side``."""
+def _places(pairs: DataFrame) -> DataFrame:
+    """A pair's distinct values with their first place ``in_first`` and all places ``in_second``.
+
+    Each text is read and split once. The places of a value take less room than the text had.
+    """
+    values = _numbered(each_list(pairs), F.col("values"), ["pair_id", "side"])
+    first, second = (F.when(F.col("side") == side, F.col("pos")) for side in (FIRST, SECOND))
+    return values.groupBy(*_VALUE).agg(
+        F.min(first).alias("in_first"), F.collect_list(second).alias("in_second")
+    )
 
-    def labelled(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("pair_id", F.lit(side).alias("side"), "pos", "value")
 
-    return labelled(except_distinct(first, second, _VALUE), "ONLY_FIRST").unionByName(
-        labelled(only_in_second(first, second), "ONLY_SECOND")
+def _differences(places: DataFrame, *keep: str) -> DataFrame:
+    lacking = F.col("in_first").isNull()
+    return places.where(lacking | (F.size("in_second") == 0)).select(
+        "pair_id",
+        F.when(lacking, ONLY_SECOND).otherwise(ONLY_FIRST).alias("side"),
+        F.explode(F.when(lacking, F.col("in_second")).otherwise(F.array("in_first"))).alias("pos"),
+        "value",
+        *keep,
     )
 
 
-def near_misses(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The second list's values that the first has only in another case or with other leading zeros.
+def reconcile(pairs: DataFrame) -> DataFrame:
+    """The rows of :func:`only_in_first` and :func:`only_in_second`, told apart by ``side``."""
+    return _differences(_places(pairs))
 
-    These are the differences that a spreadsheet causes. ``first_value`` is the smallest such match.
+
+def near_misses(pairs: DataFrame) -> DataFrame:
+    """The differences that the other list does have, in another case or with other leading zeros.
+
+    These are the ones that a spreadsheet causes. ``other_value`` is the smallest such spelling.
     """
-    loose = F.regexp_replace(F.lower("value"), r"\A0+(?=[0-9])", "").alias("loose")
-    spellings = first.groupBy("pair_id", loose).agg(F.min("value").alias("first_value"))
-    absent = only_in_second(first, second).select("*", loose)
-    return attach(absent, spellings, ["pair_id", "loose"], "inner").drop("loose")
+    loose = F.regexp_replace(F.lower("value"), r"\A0+(?=[0-9])", "")
+    alike, in_first = Window.partitionBy("pair_id", loose), F.col("in_first").isNotNull()
+    first_spelling, second_spelling = (
+        F.min(F.when(listed, F.col("value"))).over(alike)
+        for listed in (in_first, F.size("in_second") > 0)
+    )
+    other_value = F.when(in_first, second_spelling).otherwise(first_spelling)
+    spelt = _places(pairs).withColumn("other_value", other_value).dropna(subset="other_value")
+    return _differences(spelt, "other_value")
 
 
 def format_lists(lists: DataFrame) -> DataFrame:
-    """Replace each row's array of ``values`` by their count and three ways to write them out.
-
-    ``in_list`` is ready for an SQL ``IN``. ``quoted_text`` and ``plain_text`` are the older form,
-    in which each value brings its own comma and another one separates them.
-    """
+    """Replace each row's array of ``values`` by their count and their text in all ``FORMATS``."""
 
     def joined(quote: str, suffix: str) -> Column:
         return F.array_join(F.transform("values", lambda value: quoted(value, quote, suffix)), ",")
 
-    return lists.withColumns(
-        {
-            "value_count": F.size("values").cast("long"),
-            "quoted_text": joined("'", ","),
-            "plain_text": joined("", ","),
-            "in_list": joined("'", ""),
-        }
-    ).drop("values")
+    texts = {form: joined(*style) for form, style in FORMATS.items()}
+    return lists.withColumns({"value_count": F.size("values").cast("long"), **texts}).drop("values")
 
 
 def profile(pairs: DataFrame) -> DataFrame:

@@ -29,14 +29,12 @@ def list_only_in_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both differences of each pair in one table."""
-    pairs = ListPairs.from_table(_pairs(spark, data_dir))
-    return lists.reconcile(pairs.first, pairs.second)
+    return lists.reconcile(_pairs(spark, data_dir))
 
 
 def list_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differences between two lists that come from case or lost leading zeros alone."""
-    pairs = ListPairs.from_table(_pairs(spark, data_dir))
-    return lists.near_misses(pairs.first, pairs.second)
+    return lists.near_misses(_pairs(spark, data_dir))
 
 
 def format_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:

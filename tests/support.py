@@ -49,7 +49,7 @@ def read_rows(data_dir, name):
 def written_lines(spark, path):
     """The lines of a text output's current version, file by file."""
     (folder,) = Versions(spark, path).current()
-    text = "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
+    text = "".join(part.read_bytes().decode() for part in sorted(Path(folder).rglob("part-*")))
     return text.split("\n")[:-1]
 
 

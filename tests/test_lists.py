@@ -1,18 +1,43 @@
 """The jobs on key lists: the text that they write and the counts that they report."""
 
+from collections import Counter
+
+import pytest
+
 from lotmend.jobs import lists
 from lotmend.plans.lists import profile
+from lotmend.sources import text
+from lotmend.sources.stored import read_stored
 from lotmend.sources.tables import FolderTables
 from tests.support import bag, table, written_lines
 
 
-def test_every_pair_gets_a_record_and_long_ones_continue(spark, tmp_path):
-    texts = {3: "a,b,c,d,e", 2: None, 1: "z"}
-    given = ({"pair_id": i, "layout": "commas", "second_text": text} for i, text in texts.items())
+@pytest.fixture(params=[2, text.VALUES_PER_PIECE], ids=["in pieces", "whole"])
+def piece_size(request, monkeypatch):
+    monkeypatch.setattr(text, "VALUES_PER_PIECE", request.param)
+
+
+def test_every_pair_gets_one_record(spark, tmp_path, piece_size):
+    texts = {3: "a,b,c,d,e", 2: None, 1: "z", 4: "-,-,x,-,-,-,y", 5: "p\nq,,", 6: "-"}
+    given = (
+        {"pair_id": i, "layout": "commas", "first_text": "-", "second_text": second}
+        for i, second in texts.items()
+    )
     pairs = lists.ListPairs.from_table(table(spark, "list_pairs", *given))
-    counts = lists.only_in_second(pairs, str(tmp_path), values_per_record=3).counts
-    assert written_lines(spark, tmp_path / "only_in_second/text") == ["z", "", "a,b,c", "d,e"]
-    assert sorted(counts.collect()) == [(1, 1), (2, 0), (3, 5)]
+    counts = lists.only_in_second(pairs, str(tmp_path)).counts
+    records = ["z", "", "a,b,c,d,e", "x,y", "p", "q,,", ""]
+    assert written_lines(spark, tmp_path / "only_in_second/text") == records
+    assert sorted(counts.collect()) == [(1, 1), (2, 0), (3, 5), (4, 2), (5, 3), (6, 0)]
+    places = [(1, 1, 1), (2, 2, 2), (3, 3, 3), (4, 4, 4), (5, 5, 6), (6, 7, 7)]
+    assert bag(read_stored(spark, tmp_path / "only_in_second/lines")) == Counter(places)
+
+
+def test_a_list_of_over_a_million_values_is_one_record(spark, tmp_path):
+    values = spark.range(1_000_050).selectExpr("1L AS pair_id", "id + 1 AS pos", "string(id) value")
+    pairs = lists.ListPairs(spark.range(1, 3).toDF("pair_id"), values.where("pos = 1"), values)
+    lists.only_in_second(pairs, str(tmp_path))
+    expected = ",".join(map(str, range(1, 1_000_050)))
+    assert written_lines(spark, tmp_path / "only_in_second/text") == [expected, ""]
 
 
 def test_the_counts_of_a_difference_agree_with_the_profile(spark, awkward_dir, tmp_path):
@@ -26,7 +51,12 @@ def test_the_counts_of_a_difference_agree_with_the_profile(spark, awkward_dir, t
     assert written_lines(spark, tmp_path / "only_in_first/text") == lines
 
 
-def test_a_long_file_is_formatted_as_several_records(spark, tmp_path):
-    (tmp_path / "codes.txt").write_text("1\n2\n3\n4\n5")
-    lists.format_files(spark, f"{tmp_path}/codes.txt", "lines", str(tmp_path), values_per_record=2)
-    assert written_lines(spark, tmp_path / "formatted/in_list") == ["'1','2'", "'3','4'", "'5'"]
+def test_every_file_is_formatted_as_one_record(spark, tmp_path, piece_size):
+    folder = tmp_path / "lists, all"
+    folder.mkdir()
+    for name, content in {"a": "1\n2\n3\n4\n5", "b": "", "c": "6"}.items():
+        (folder / name).write_text(content)
+    places = lists.format_files(spark, str(folder), "lines", str(tmp_path))
+    assert written_lines(spark, tmp_path / "formatted/in_list") == ["'1','2','3','4','5'", "", "'6'"]
+    assert written_lines(spark, tmp_path / "formatted/plain_text") == ["1,,2,,3,,4,,5,", "", "6,"]
+    assert {row.file[-1]: row.first_line for row in places.collect()} == {"a": 1, "b": 2, "c": 3}
