@@ -1,20 +1,32 @@
 """Graph algorithms as repeated joins.
 
 Each pass doubles the distance covered where the graph allows it, so long chains take few passes.
-Every pass is stored, and no algorithm stops before it has converged.
+A pass stores what it adds or changes and never what is settled, and no algorithm stops before it
+has converged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lotmend.functions.columns import is_true, or_zero
 from lotmend.operators.joins import attach
 from lotmend.session import work_table
 
 # A search is chain-like while its sources have at most this many longest paths on average.
 _NARROW_FRONT = 8
 
+# To halve its distance from the top, a node may come to depend on up to this many others.
+_FEW_PARENTS = 10
+
+
+def _together(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
 
 def _save(state: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
     """Store a pass in the shared folder, and take aggregates of its rows on the way."""
@@ -56,9 +68,10 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
     ended = F.col("ended")
     state, moving = _save_pass(state, ended, ~ended)
-    reach = 1
+    reach, done = 1, []
     while moving:
-        targets = state.select(node.alias("at"), F.struct("at", "hops", "ended").alias("onward"))
+        onward = F.struct("at", "hops", "ended").alias("onward")
+        targets = _together([*done, state]).select(node.alias("at"), onward)
         jumped = (
             state.where(~ended)
             .join(targets, "at")
@@ -72,8 +85,9 @@ def follow_links(links: DataFrame) -> DataFrame:
         )
         reach *= 2
         barely_ended = ended & (F.col("hops") == reach - 1)
-        state, moving = _save_pass(state.where(ended).unionByName(jumped), barely_ended, ~ended)
-    return state.select(
+        done.append(state.where(ended))
+        state, moving = _save_pass(jumped, barely_ended, ~ended)
+    return _together([*done, state]).select(
         "node",
         "next_node",
         (~ended).alias("endless"),
@@ -96,18 +110,83 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         open_sources = F.approx_count_distinct(F.when(hops == reach, F.col("source")))
         return _save(paths, F.count_if(hops == reach), open_sources)
 
-    reach = 1
-    direct = edges.select("source", "target").distinct().withColumn("hops", F.lit(reach))
-    paths, (open_paths, open_sources) = save(direct, reach)
+    reach, pair = 1, ["source", "target"]
+    direct = edges.select(*pair).distinct().withColumn("hops", F.lit(reach))
+    direct, (open_paths, open_sources) = save(direct, reach)
+    known = newest = direct
     while open_paths:
         step = reach if open_paths <= _NARROW_FRONT * open_sources else 1
-        longest = paths.where(hops == reach).select("source", F.col("target").alias("via"))
-        onward = paths.where(hops <= step).withColumnRenamed("source", "via")
-        extended = longest.join(onward, "via").select("source", "target", hops + reach)
-        merged = paths.union(extended).groupBy("source", "target").agg(F.min(hops).alias("hops"))
+        longest = newest.where(hops == reach).select("source", F.col("target").alias("via"))
+        onward = (direct if step == 1 else known).withColumnRenamed("source", "via")
+        found = longest.join(onward, "via").groupBy(*pair).agg(F.min(hops + reach).alias("hops"))
         reach += step
-        paths, (open_paths, open_sources) = save(merged, reach)
-    return paths
+        newest, (open_paths, open_sources) = save(found.join(known, pair, "left_anti"), reach)
+        known = known.union(newest)
+    return known
+
+
+def reach_summary(edges: DataFrame) -> DataFrame:
+    """What each ``node`` with an outgoing edge reaches, itself aside.
+
+    Returns ``direct_count``, ``reachable_count``, the ``farthest_hops`` of the shortest paths,
+    and ``on_cycle``. Twins, which have the same predecessors and the same successors, are searched
+    as one node with a weight. So the many sources and leaves around a hub cost one row each and
+    not one per pair.
+    """
+    edges = work_table(edges.select("source", "target").distinct(), "edges")
+    nodes = work_table(_twins(edges), "twins")
+    kept = nodes.where(F.col("node") == F.col("first_twin"))
+    between_kept = (
+        edges.where(F.col("source") != F.col("target"))
+        .join(kept.select(F.col("node").alias("source")), "source")
+        .join(kept.select(F.col("node").alias("target")), "target")
+    )
+    weights = kept.select(F.col("node").alias("target"), "twins")
+    # A path that leads back to a node also leads to each of its twins.
+    returns = F.col("source") == F.col("target")
+    others = F.col("twins") - returns.cast("int")
+    totals = (
+        shortest_paths(between_kept)
+        .join(weights, "target")
+        .groupBy(F.col("source").alias("first_twin"))
+        .agg(
+            F.sum(others).alias("reached"),
+            F.max(F.when(others > 0, F.col("hops"))).alias("farthest"),
+            F.bool_or(returns).alias("returns"),
+        )
+    )
+    return attach(nodes.where("loops OR direct_count > 0"), totals, ["first_twin"]).select(
+        "node",
+        "direct_count",
+        or_zero("reached").alias("reachable_count"),
+        or_zero("farthest").alias("farthest_hops"),
+        is_true(F.col("loops") | F.col("returns")).alias("on_cycle"),
+    )
+
+
+def _twins(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``first_twin`` and its number of ``twins``, itself included.
+
+    Sets of neighbours are compared by 128-bit digests, which add up without being gathered.
+    """
+    source, target = F.col("source"), F.col("target")
+    ends = F.stack(F.lit(2), source, target, F.lit(True), target, source, F.lit(False))
+    other = F.col("node") != F.col("neighbour")
+    halves = (F.when(other, F.xxhash64(F.lit(half), "outgoing", "neighbour")) for half in (0, 1))
+    nodes = work_table(
+        edges.select(ends.alias("node", "neighbour", "outgoing"))
+        .groupBy("node")
+        .agg(
+            F.array(*(or_zero(F.bit_xor(half)) for half in halves)).alias("digest"),
+            F.count_if(other & F.col("outgoing")).alias("direct_count"),
+            F.bool_or(~other).alias("loops"),
+        ),
+        "neighbourhoods",
+    )
+    alike = nodes.groupBy("digest").agg(
+        F.min("node").alias("first_twin"), F.count("*").alias("twins")
+    )
+    return attach(nodes, alike, ["digest"], "inner").drop("digest")
 
 
 def longest_path_depths(edges: DataFrame) -> DataFrame:
@@ -116,49 +195,59 @@ def longest_path_depths(edges: DataFrame) -> DataFrame:
     The depth is null for a node on a cycle or downstream of one.
 
     The state is a set of bounds "``node`` lies at least ``hops`` below ``above``", where a null
-    ``above`` is the top. Each pass substitutes the nodes that depend on at most one other, which
-    halves every chain and never adds an edge. When no node that is settled has dependants left,
-    all that remain wait for a cycle.
+    ``above`` is the top. A node without other ``parents`` is settled, and later passes only read
+    it. When a pass settles no node, all that remain wait for a cycle.
     """
-    source, target, top = F.col("source"), F.col("target"), F.lit(None)
-    above, hops = F.col("above"), F.col("hops")
-    names = ("node", "above", "hops")
-    first = F.stack(F.lit(2), target, source, F.lit(1), source, top, F.lit(0)).alias(*names)
-    bounds, settling = _save_pass(edges.select(first).distinct(), above.isNotNull())
+    source, target = F.col("source"), F.col("target")
+    first = F.stack(F.lit(2), target, source, F.lit(1), source, F.lit(None), F.lit(0))
+    bounds = edges.select(first.alias("node", "above", "hops")).distinct()
+    parents = bounds.groupBy("node").agg(F.count("above").alias("parents"))
+    settled, done = F.col("parents") == 0, []
+    bounds, settling = _save_pass(attach(bounds, parents, ["node"], "inner"), settled, ~settled)
     while settling:
-        simple = _depth_summary(bounds).where(F.col("waits_for") <= 1)
-        joined = attach(bounds, simple.withColumnRenamed("node", "above"), ["above"])
-        substituted = F.stack(
-            F.lit(3),
-            *(above, F.when(F.col("waits_for").isNull(), hops)),
-            *(top, _path_length(hops, F.col("depth"))),
-            *(F.col("parent"), _path_length(hops, F.col("parent_hops"))),
-        ).alias("above", "hops")
-        tightest = (
-            joined.select("node", substituted, (F.col("waits_for") == 0).alias("freed"))
-            .where(hops.isNotNull())
-            .groupBy("node", "above")
-            .agg(F.max("hops").alias("hops"), F.bool_or("freed").alias("freed"))
-        )
-        bounds, settling = _save_pass(tightest, F.col("freed"), above.isNotNull())
-    return _depth_summary(bounds).select(
-        "node", F.when(F.col("waits_for") == 0, F.col("depth")).alias("depth")
-    )
+        tightened = _skip_parents(bounds.where(~settled), _together([*done, bounds]))
+        done.append(bounds.where(settled))
+        bounds, settling = _save_pass(tightened, settled, ~settled)
+    depths = _together([*done, bounds.where(settled)]).select("node", F.col("hops").alias("depth"))
+    blocked = bounds.where(~settled).select("node").distinct()
+    return depths.unionByName(blocked, allowMissingColumns=True)
 
 
-def _path_length(first: Column, second: Column) -> Column:
-    """The sum, kept from overflowing on cycles, where it doubles without ever being reported."""
-    return F.when(second.isNotNull(), F.coalesce(F.try_add(first, second), first))
+def _skip_parents(unsettled: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The unsettled nodes' bounds, with parents replaced by their own bounds.
 
+    Replacing those that have at most one parent never adds an edge, and halves every chain. The
+    bold choice also replaces those that have a few, which halves ladders. A node takes it unless
+    it would end up with more than a few parents and more than it had.
+    """
+    above, hops, up = F.col("above"), F.col("hops"), F.col("up")
+    ups = bounds.where(F.col("parents") <= _FEW_PARENTS).select(
+        F.col("node").alias("above"), F.struct("above", "hops", "parents").alias("up")
+    )
 
-def _depth_summary(bounds: DataFrame) -> DataFrame:
-    from_top = F.col("above").isNull()
-    return bounds.groupBy("node").agg(
-        F.max(F.when(from_top, F.col("hops"))).alias("depth"),
-        F.count("above").alias("waits_for"),
-        F.max("above").alias("parent"),
-        F.max(F.when(~from_top, F.col("hops"))).alias("parent_hops"),
+    def choice(bold: bool) -> tuple[Column, Column, Column]:
+        skipped = up["parents"] <= (_FEW_PARENTS if bold else 1)
+        length = F.when(skipped, _path_length(hops, up["hops"])).otherwise(hops)
+        return F.lit(bold), F.when(skipped, up["above"]).otherwise(above), length
+
+    both = F.stack(F.lit(2), *choice(False), *choice(True)).alias("bold", "above", "hops")
+    choices = (
+        unsettled.join(ups, "above", "left")
+        .select("node", F.col("parents").alias("had"), both)
+        .groupBy("node", "had", "bold", "above")
+        .agg(F.max("hops").alias("hops"))
+    )
+    bold, careful = (F.count(F.when(F.col("bold") == which, above)) for which in (True, False))
+    is_bold = bold <= F.greatest(F.max("had"), F.lit(_FEW_PARENTS))
+    chosen = choices.groupBy("node").agg(
+        is_bold.alias("bold"), F.when(is_bold, bold).otherwise(careful).alias("parents")
     )
+    return attach(choices, chosen, ["node", "bold"], "inner").drop("had", "bold")
+
+
+def _path_length(first: Column, second: Column) -> Column:
+    """The sum, kept from overflowing on cycles, where it doubles without ever being reported."""
+    return F.coalesce(F.try_add(first, second), first)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotmend.functions.arrays import distinct_values, lacks_value, values_outside
-from lotmend.functions.columns import or_zero
 from lotmend.operators import graph
 from lotmend.operators.joins import lookup_unique
 
@@ -47,17 +46,23 @@ def violations(rules: DataFrame, catalog: DataFrame) -> DataFrame:
     Raises:
         DuplicateKey: If the catalogue describes a feature twice.
     """
-    certified = certificate_rules(rules)
-    targets = certified.select(F.lit(UNKNOWN_FEATURE).alias("violation"), "feature_id").distinct()
-    unknown = targets.join(catalog, "feature_id", "left_anti")
-    checked = lookup_unique(certified, catalog, ["feature_id"])
-    invalid = checked.where(F.col("feature_type") == SELECT).select(
-        F.lit(INVALID_VALUE).alias("violation"),
-        "feature_id",
-        "rule_id",
-        F.explode(values_outside("target_values", "allowed_values")).alias("value_id"),
+    listed = catalog.withColumn("known", F.lit(True))
+    known, value = F.col("known"), F.col("value_id")
+    invalid = F.when(
+        F.col("feature_type") == SELECT, values_outside("target_values", "allowed_values")
+    )
+    return (
+        lookup_unique(certificate_rules(rules), listed, ["feature_id"])
+        .withColumn("value_id", F.explode_outer(invalid))
+        .where(known.isNull() | value.isNotNull())
+        .select(
+            F.when(known, INVALID_VALUE).otherwise(UNKNOWN_FEATURE).alias("violation"),
+            "feature_id",
+            F.when(known, F.col("rule_id")).alias("rule_id"),
+            value,
+        )
+        .distinct()
     )
-    return invalid.unionByName(unknown, allowMissingColumns=True)
 
 
 def unknown_triggers(rules: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -144,17 +149,7 @@ def first_link_chains(rules: DataFrame) -> DataFrame:
 
 def impact(rules: DataFrame) -> DataFrame:
     """How many other features a change to each source feature reaches, and how far away."""
-    other = F.col("source") != F.col("target")
-    return (
-        graph.shortest_paths(dependency_edges(rules))
-        .groupBy(F.col("source").alias("feature_id"))
-        .agg(
-            F.count_if(other & (F.col("hops") == 1)).alias("direct_count"),
-            F.count_if(other).alias("reachable_count"),
-            or_zero(F.max(F.when(other, F.col("hops")))).alias("farthest_hops"),
-            F.bool_or(~other).alias("on_cycle"),
-        )
-    )
+    return graph.reach_summary(dependency_edges(rules)).withColumnRenamed("node", "feature_id")
 
 
 def levels(rules: DataFrame) -> DataFrame:

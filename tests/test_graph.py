@@ -28,6 +28,8 @@ GRAPHS = {
     "ladder beside a cycle": [(i, i + step) for i in range(9) for step in (1, 2)]
     + chain([50, 51, 52, 50, 53]),
     "hub": [(i, 0) for i in range(1, 40)] + [(0, i) for i in range(40, 80)] + [(0, 40)],
+    "twins on a cycle": [(0, 1), (0, 2), (1, 3), (2, 3), (3, 0), (2, 2), (4, 4), (5, 5)],
+    "wide layers": [(i, j) for i in range(36) for j in range(48) if j // 12 == i // 12 + 1],
     "scattered": scattered(150, 1),
     "bushy": [(i, (i * 5 + j) % 200) for i in range(200) for j in range(5)],
 }
@@ -97,3 +99,31 @@ def test_connected_components(spark, edges):
     reach = distances(edges + [(target, source) for source, target in edges])
     expected = Counter((node, min(reach[node])) for node in reach if min(reach[node]) < node)
     assert bag(graph.connected_components(as_table(spark, edges))) == expected
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The tables that the operators store."""
+    tables, store = [], graph.work_table
+
+    def store_and_note(df, name):
+        tables.append(store(df, name))
+        return tables[-1]
+
+    monkeypatch.setattr(graph, "work_table", store_and_note)
+    return tables
+
+
+def test_a_hub_is_stored_in_proportion_to_its_edges(spark, stored):
+    hub = [(i, 0) for i in range(1, 1001)] + [(0, -i) for i in range(1, 1001)]
+    found = graph.reach_summary(as_table(spark, hub))
+    assert bag(found.drop("node")) == {(1, 1001, 2, False): 1000, (1000, 1000, 1, False): 1}
+    assert sum(rows.count() for rows in stored) < 4 * len(hub)
+
+
+def test_a_ladder_takes_few_passes_and_stores_each_settled_node_once(spark, stored):
+    ladder = [(i, i + step) for i in range(40) for step in (1, 2)]
+    depths = graph.longest_path_depths(as_table(spark, ladder))
+    assert bag(depths) == Counter((i, min(i, 40)) for i in range(42))
+    assert len(stored) <= 10
+    assert sum(rows.where("parents = 0").count() for rows in stored) == 42
