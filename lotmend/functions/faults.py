@@ -25,6 +25,8 @@ FAULTS = (
     "goods_total",
     "schedule_total",
     "funding_total",
+    "schedule_advance",
+    "funding_advance",
 )
 
 _MEMBERS = record(
@@ -34,8 +36,8 @@ _MEMBERS = record(
     PROC_ID=INT,
     REESTR_ID=ANY,
     SPECIFICATIONS=records(TOVARSUMMA=LONG, TOVAREDIZM=INT),
-    GRAFICS=records(TOVARSUMMA=LONG),
-    FINSRC=records(SUMMA=LONG),
+    GRAFICS=records(TOVARSUMMA=LONG, AVANS=LONG),
+    FINSRC=records(SUMMA=LONG, AVANS=LONG),
     LINKS=records(LINK=TEXT),
 )
 
@@ -44,11 +46,11 @@ def request_faults(request: ColumnOrName, settings: RepairSettings = DEFAULT_SET
     """The names, from :data:`FAULTS`, of what is wrong with a request. Never null."""
 
     def faults_of(payload: Column) -> Column:
-        total = or_zero(payload["SUMMA"])
+        total, advance = or_zero(payload["SUMMA"]), or_zero(payload["AVANS"])
         amount = total.cast("decimal(19,0)") / 100
         goods = payload["SPECIFICATIONS"]
         checks = {
-            "wrong_advance": or_zero(payload["AVANS"]) != money.advance(amount, settings.tariff),
+            "wrong_advance": advance != money.advance(amount, settings.tariff),
             "wrong_vat": or_zero(payload["SUMNDS"]) != money.included_vat(amount, settings.tariff),
             "wrong_procedure": or_zero(payload["PROC_ID"]) != exchange.REPAIRED_PROCEDURE_ID,
             "no_register_id": payload["REESTR_ID"].isNull(),
@@ -57,6 +59,8 @@ def request_faults(request: ColumnOrName, settings: RepairSettings = DEFAULT_SET
             "goods_total": array_total(goods["TOVARSUMMA"], "bigint") != total,
             "schedule_total": array_total(payload["GRAFICS"]["TOVARSUMMA"], "bigint") != total,
             "funding_total": array_total(payload["FINSRC"]["SUMMA"], "bigint") != total,
+            "schedule_advance": array_total(payload["GRAFICS"]["AVANS"], "bigint") != advance,
+            "funding_advance": array_total(payload["FINSRC"]["AVANS"], "bigint") != advance,
         }
         found = F.array(*(F.when(is_true(check), name) for name, check in checks.items()))
         return F.when(payload.isNull(), F.lit(["unreadable"])).otherwise(F.array_compact(found))

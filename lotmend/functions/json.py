@@ -7,12 +7,12 @@ these documents, so here a text is either one complete JSON object or nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotmend.functions.columns import ColumnOrName, let
-from lotmend.schemas import FLAG, TEXT, record
+from lotmend.schemas import LONG, TEXT, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -20,6 +20,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_GUARD = "end of frame"
+
 # The SQL types that Spark infers for parsed JSON values, and the JSON type behind each.
 _JSON_TYPES = {
     "STRING": "string",
@@ -32,20 +34,37 @@ _JSON_TYPES = {
 }
 
 
+def allow_repeated_members(df: DataFrame) -> DataFrame:
+    """Let the session of ``df`` build variants from objects that repeat a member, as JSON permits.
+
+    Spark has this only as a session setting, so each plan that reads variants asks for it.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse_object(text: ColumnOrName, schema: T.StructType) -> Column:
     """The members of ``schema``, or null unless the text is one JSON object that fits it.
 
-    Other members are checked for syntax and skipped. The text is parsed inside a frame, and the
-    parser reaches the end of the frame only if nothing follows the object.
+    Other members are checked for syntax and skipped. The text is parsed as the middle element of
+    an array, between two guards. A text that closes the array parts the guards, and it cannot
+    supply its own, because they hold its hash.
     """
-    frame = record(body=T.ArrayType(schema), closed=FLAG, corrupt=TEXT)
-    framed = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    guarded = T.StructType([*schema, T.StructField(_GUARD, LONG)])
+    frame = record(body=T.ArrayType(guarded), corrupt=TEXT)
+
+    def parsed_between(seal: Column) -> Column:
+        def only_object(parsed: Column) -> Column:
+            first, middle, last = (F.get(parsed["body"], place) for place in range(3))
+            sealed = (first[_GUARD] == seal) & (last[_GUARD] == seal)
+            members = F.struct(*(middle[name].alias(name) for name in schema.names))
+            return F.when(parsed["corrupt"].isNull() & sealed & middle.isNotNull(), members)
 
-    def only_object(parsed: Column) -> Column:
-        whole = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["body"]) == 1)
-        return F.when(whole, parsed["body"][0])
+        opening, closing = F.lit(f'{{"body":[{{"{_GUARD}":'), F.lit(f',{{"{_GUARD}":')
+        framed = F.concat(opening, seal, F.lit("},"), text, closing, seal, F.lit("}]}"))
+        return let(F.from_json(framed, frame, _STRICT), only_object)
 
-    return let(F.from_json(framed, frame, _STRICT), only_object)
+    return let(F.xxhash64(text), parsed_between)
 
 
 def is_present(value: Column) -> Column:

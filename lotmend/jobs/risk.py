@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lotmend.exchange import DEFAULT_SETTINGS, RepairSettings
 from lotmend.functions import log
 from lotmend.functions.faults import request_faults
+from lotmend.functions.json import allow_repeated_members
 from lotmend.functions.times import moment
 from lotmend.jobs.result import JobResult, finished
 from lotmend.plans import risk
@@ -53,7 +54,8 @@ def score_requests(
     stored = Versions(requests.sparkSession, f"{output}/model").current()
     if not stored:
         raise FileNotFoundError(f"no model has been trained in {output}")
-    with_faults = requests.withColumn("faults", request_faults("request", settings))
+    faults = request_faults("request", settings)
+    with_faults = allow_repeated_members(requests).withColumn("faults", faults)
     return risk.score(LogisticRegressionModel.load(stored[0]), with_faults)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from lotmend.functions import log
 from lotmend.functions.columns import ColumnOrName, sort_key
+from lotmend.functions.json import allow_repeated_members
 from lotmend.functions.messages import read_payload
 from lotmend.operators.aggregates import latest_per_key
 from lotmend.operators.joins import attach
@@ -19,6 +20,11 @@ def with_lot(history: DataFrame) -> DataFrame:
     return history.where(F.col("lot_id").isNotNull())
 
 
+def results_to_parse(history: DataFrame) -> DataFrame:
+    """The result messages, for a plan that reads their requests."""
+    return allow_repeated_members(history).where(log.is_result())
+
+
 def distinct_lots(rows: DataFrame) -> DataFrame:
     """Each ``lot_id`` that the rows name, once."""
     return with_lot(rows).select("lot_id").distinct()
@@ -39,7 +45,7 @@ def newest_payloads(history: DataFrame, members: StructType) -> DataFrame:
 
     The members are read before the shuffle, so the requests never leave the tasks that scan them.
     """
-    results = history.where(log.is_result()).select(
+    results = results_to_parse(history).select(
         "lot_id", "history_id", "created_at", read_payload("request", members).alias("payload")
     )
     readable = newest_messages(results).where(F.col("payload").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotmend.exchange import DEFAULT_SETTINGS, DEFAULT_TARIFF, Tariff
-from lotmend.functions import log, messages, money
+from lotmend.functions import messages, money
 from lotmend.functions.arrays import array_total
 from lotmend.functions.columns import all_of, or_zero
 from lotmend.functions.documents import download_link, link_language, linked_document_id
@@ -14,7 +14,7 @@ from lotmend.functions.json import json_type
 from lotmend.operators.joins import attach, missing_from
 from lotmend.operators.rows import evaluate_once
 from lotmend.plans.documents import document_per_contract, valid_documents
-from lotmend.plans.latest import newest_payloads
+from lotmend.plans.latest import newest_payloads, results_to_parse
 from lotmend.plans.links import lot_id_pairs, with_new_lot_id
 from lotmend.schemas import LONG, PAYLOAD, TEXT, record, records
 
@@ -26,9 +26,7 @@ NO_PAYLOAD = "NO_PAYLOAD"
 
 def parse_results(history: DataFrame) -> DataFrame:
     """Each result with a ``status``, and either its typed ``message`` or its raw ``request``."""
-    parsed = evaluate_once(
-        history.where(log.is_result()), "parsed", messages.parse_message("request")
-    )
+    parsed = evaluate_once(results_to_parse(history), "parsed", messages.parse_message("request"))
     status = (
         F.when(F.col("request").isNull(), MISSING)
         .when(F.col("parsed").isNull(), BROKEN)
@@ -69,7 +67,7 @@ def result_headers(parsed: DataFrame) -> DataFrame:
 def normalize_results(history: DataFrame) -> DataFrame:
     """Each readable result in complete form, with the number of unknown PAYLOAD members dropped."""
     parsed = evaluate_once(
-        history.where(log.is_result()), "parsed", messages.parse_message("request", verbatim=True)
+        results_to_parse(history), "parsed", messages.parse_message("request", verbatim=True)
     )
     names = F.map_keys(messages.payload_members("request", TEXT))
     return parsed.where(F.col("parsed.PAYLOAD").isNotNull()).select(
@@ -89,7 +87,7 @@ def member_census(history: DataFrame) -> DataFrame:
         ),
     )
     return (
-        history.where(log.is_result())
+        results_to_parse(history)
         .select("history_id", F.inline(F.array_distinct(described)))
         .groupBy("member_name", "json_type")
         .agg(F.count("*").alias("message_count"), F.min("history_id").alias("first_history_id"))

@@ -23,13 +23,14 @@ from lotmend.functions.times import moment
 from lotmend.operators.aggregates import earliest_per_key
 from lotmend.operators.joins import attach
 from lotmend.operators.rows import evaluate_once
+from lotmend.plans.latest import results_to_parse
 
 
 def first_results(history: DataFrame, settings: RepairSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each lot's first result with its ``faults``, and its first later verdict if there is one."""
     placed = history.where(log.has_lot_and_time())
     order = ["created_at", "history_id"]
-    results = placed.where(log.is_result()).select(
+    results = results_to_parse(placed).select(
         "lot_id", *order, request_faults("request", settings).alias("faults")
     )
     firsts = earliest_per_key(results, ["lot_id"], order)

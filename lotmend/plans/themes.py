@@ -20,6 +20,7 @@ from lotmend import exchange
 from lotmend.functions import log
 from lotmend.functions.columns import any_of
 from lotmend.functions.faults import FAULTS, request_faults
+from lotmend.functions.json import allow_repeated_members
 from lotmend.functions.text import mentions
 from lotmend.operators.aggregates import latest_per_key
 from lotmend.operators.graph import follow_links
@@ -49,7 +50,7 @@ def _stems(wording: str) -> Column:
 
 def rejection_wordings(history: DataFrame) -> DataFrame:
     """Each ``reason`` with its ``message_count`` and the ``typical_faults`` of what it rejected."""
-    messages = results_and_replies(history)
+    messages = results_and_replies(allow_repeated_members(history))
     rows = messages.select(
         "lot_id",
         "history_id",

@@ -91,6 +91,8 @@ def test_faults_that_remain_after_the_patch(spark, data_dir):
             "goods_total": sum(line.get("TOVARSUMMA", 0) for line in goods) != total,
             "schedule_total": sum(item.get("TOVARSUMMA", 0) for item in schedule) != total,
             "funding_total": sum(item.get("SUMMA", 0) for item in funding) != total,
+            "schedule_advance": sum(item.get("AVANS", 0) for item in schedule) != payload["AVANS"],
+            "funding_advance": sum(item.get("AVANS", 0) for item in funding) != payload["AVANS"],
         }
         expected.update((*pair, fault) for fault, present in faults.items() if present)
     assert expected and bag(repairs.resend_remaining_faults(spark, data_dir)) == expected
@@ -170,22 +172,26 @@ def test_typed_table_and_quarantine(spark, awkward_dir, tmp_path):
 
 
 def test_each_fault_is_seen_on_its_own(spark):
-    def message(**changes):
+    def message(advance=3300, **changes):
         sound = result_message(lot=1, amount=5600)
-        sound["PAYLOAD"].update({"PROC_ID": 19, "AVANS": 3300, "SUMNDS": 1200, **changes})
+        for item in sound["PAYLOAD"]["GRAFICS"] + sound["PAYLOAD"]["FINSRC"]:
+            item["AVANS"] = advance // 2
+        sound["PAYLOAD"].update({"PROC_ID": 19, "AVANS": advance, "SUMNDS": 1200, **changes})
         return json.dumps(sound)
 
     faulty = {
         "unreadable": message()[:-1],
-        "wrong_advance": message(AVANS=3360),
+        "wrong_advance": message(advance=3360),
         "wrong_vat": message(SUMNDS=None),
         "wrong_procedure": message(PROC_ID=6),
         "no_register_id": message(REESTR_ID=None),
         "no_unit": message(SPECIFICATIONS=[{"TOVARSUMMA": 11200}]),
         "bad_link": message(LINKS=[]),
         "goods_total": message(SPECIFICATIONS=None),
-        "schedule_total": message(GRAFICS=[None]),
-        "funding_total": message(FINSRC=[{"SUMMA": 1}]),
+        "schedule_total": message(GRAFICS=[None, {"AVANS": 3300}]),
+        "funding_total": message(FINSRC=[{"SUMMA": 1, "AVANS": 3300}]),
+        "schedule_advance": message(GRAFICS=[{"TOVARSUMMA": 11200, "AVANS": 3301}]),
+        "funding_advance": message(FINSRC=[{"SUMMA": 11200}]),
     }
     found = evaluate(spark, request_faults("x"), [message(), *faulty.values()])
     assert found == [[], *([fault] for fault in FAULTS)]
