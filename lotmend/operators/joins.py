@@ -17,6 +17,10 @@ from lotmend.operators.aggregates import earliest_per_key
 # The most keys that are broadcast to filter a scan: some tens of megabytes as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
 
+_FILTER_PROBES = 3
+# With this many keys in each 64 bits, a Bloom filter passes about half of the other keys.
+_MAX_KEYS_PER_FILTER_ROW = 32
+
 
 class DuplicateKey(ValueError):
     """A table that must have one row per key has several."""
@@ -52,17 +56,42 @@ def keep_existing(
 
 
 def prefilter(
-    df: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
+    df: DataFrame, wanted: DataFrame, key: str, max_keys: int | None = None
 ) -> DataFrame:
     """Drop early, if that is cheap, rows that a later join to ``wanted`` would drop anyway.
 
     If ``wanted`` has few enough rows, its keys are broadcast and applied where ``df`` is scanned.
-    Otherwise ``df`` is returned as it is, since filtering it would take a shuffle of its own.
-    ``wanted`` is counted here; checkpoint it if it is costly.
+    Beyond that, a Bloom filter of the same bounded size is. With so many keys that such a filter
+    would pass most rows, ``df`` is returned as it is. ``wanted`` is counted here; store it if it
+    is costly.
+    """
+    max_keys = MAX_BROADCAST_KEYS if max_keys is None else max_keys
+    count = wanted.count()
+    if count <= max_keys:
+        return df.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    if count <= max_keys * _MAX_KEYS_PER_FILTER_ROW:
+        return bloom_filter(df, wanted, key, max_keys)
+    return df
+
+
+def bloom_filter(df: DataFrame, wanted: DataFrame, key: str, filter_rows: int) -> DataFrame:
+    """The rows whose key is in ``wanted``, and by chance a few others, without a shuffle of ``df``.
+
+    The filter is broadcast as at most ``filter_rows`` rows of 64 bits, however many keys there
+    are. The key must have the same type on both sides.
     """
-    if wanted.count() > max_keys:
-        return df
-    return df.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    hashed, bits = F.xxhash64(key), F.lit(0)
+    for probe in range(_FILTER_PROBES):
+        bit = F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    row = (F.shiftrightunsigned(hashed, 6 * _FILTER_PROBES) % filter_rows).alias("_filter_row")
+    set_bits = wanted.groupBy(row).agg(F.bit_or(bits).alias("_filter_bits"))
+    return (
+        df.select("*", row)
+        .join(F.broadcast(set_bits), "_filter_row")
+        .where(F.col("_filter_bits").bitwiseAND(bits) == bits)
+        .drop("_filter_row", "_filter_bits")
+    )
 
 
 def missing_from(

@@ -218,4 +218,7 @@ def test_the_cutoff_itself_passes(spark):
 def test_a_prefilter_broadcasts_only_few_keys(spark):
     df, wanted = spark.range(10), spark.range(3)
     assert joins.prefilter(df, wanted, "id", max_keys=3).count() == 3
-    assert joins.prefilter(df, wanted, "id", max_keys=2) is df
+    many, every_tenth = spark.range(10_000), spark.range(0, 10_000, 10)
+    passed = bag(joins.prefilter(many, every_tenth, "id", max_keys=200))
+    assert bag(every_tenth) <= passed and passed.total() < 1_500
+    assert joins.prefilter(many, every_tenth, "id", max_keys=2) is many
