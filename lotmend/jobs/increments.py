@@ -1,7 +1,8 @@
-"""Tables that follow the message log in increments of rising ``history_id``.
+"""Tables that follow the message log in increments.
 
-Each table records the greatest id that it has taken in, together with the data. Rows up to that id
-are skipped, so loading an increment twice changes nothing and a stopped run resumes by itself.
+Each load records, together with its data, which ids it took in. So loading an increment twice
+changes nothing, and a stopped run resumes by itself. Ids rise only roughly with arrival: rows
+above the greatest loaded id are new for certain, and those below it are checked by id.
 """
 
 from __future__ import annotations
@@ -14,52 +15,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotmend.functions import log
+from lotmend.operators.joins import prefilter
 from lotmend.plans.latest import newest, with_lot
 from lotmend.schemas import LONG, TABLES, TEXT, TIME, record
+from lotmend.session import work_table
 from lotmend.sources.folders import Folder
 from lotmend.sources.stored import MergingTable, small_table
 
 
 class IncrementalTable(ABC):
-    """A stored table that takes in the log up to ever greater ids."""
-
-    @abstractmethod
-    def loaded_through(self) -> int | None:
-        """The greatest id of the last complete load; None before the first."""
+    """A stored table that takes in each row of the log once."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last complete load."""
 
     @abstractmethod
-    def _store(self, rows: DataFrame, through: int) -> None:
-        """Store new rows, and record the id only once they are stored."""
+    def _loads(self) -> list[str]:
+        """The names of the complete loads. Each begins with an id up to which all was loaded."""
+
+    @abstractmethod
+    def _unloaded_ids(self, history: DataFrame) -> DataFrame:
+        """The ``history_id`` of each row that concerns the table and is in no complete load."""
+
+    @abstractmethod
+    def _store(self, rows: DataFrame, load: str) -> None:
+        """Store new rows, and make the load count only once they are stored."""
+
+    def loaded_through(self) -> int | None:
+        """The greatest id of the complete loads; None before the first."""
+        return max((int(load.partition("_")[0]) for load in self._loads()), default=None)
 
     def load(self, history: DataFrame, through: int | None = None) -> None:
         """Take in the rows of ``history`` that are new, up to an id or else all of them."""
-        if through is None:
-            through = history.agg(F.max("history_id")).first()[0]
-        after = self.loaded_through()
-        if through is not None and (after is None or through > after):
-            self._store(self._new_rows(history).where(F.col("history_id") <= through), through)
+        wanted = history if through is None else history.where(F.col("history_id") <= through)
+        self.catch_up(wanted, increments=1)
 
     def catch_up(self, history: DataFrame, increments: int = 3) -> None:
         """Take in all new rows, in increments of about equal size so that a stop loses little."""
+        self._load_late_rows(history)
         shares = [step / increments for step in range(1, increments)] or [1.0]
         inner, last = (
-            self._new_rows(history)
+            self._rows_above(history)
             .agg(F.percentile_approx("history_id", shares, 1_000), F.max("history_id"))
             .first()
         )
         if last is not None:
             for through in sorted({min(cut, last) for cut in inner} | {last}):
-                self.load(history, through)
-
-    def _new_rows(self, history: DataFrame) -> DataFrame:
+                rows = self._rows_above(history).where(F.col("history_id") <= through)
+                self._store(rows, _load_name(through))
+
+    def _load_late_rows(self, history: DataFrame) -> None:
+        """Only ids are compared, so requests and responses are read for late rows alone."""
+        through = self.loaded_through()
+        if through is not None:
+            below = history.where(F.col("history_id") <= through)
+            late = work_table(self._unloaded_ids(below), "late-ids")
+            if not late.isEmpty():
+                rows = prefilter(below, late, "history_id").join(late, "history_id", "left_semi")
+                self._store(rows, _load_name(through))
+
+    def _rows_above(self, history: DataFrame) -> DataFrame:
         after = self.loaded_through()
         return history if after is None else history.where(F.col("history_id") > after)
 
 
+def _load_name(through: int) -> str:
+    return f"{through}_{uuid.uuid4().hex[:12]}"
+
+
 class MonthlyArchive(IncrementalTable):
     """The whole log, with one folder per month of ``created_at`` and one for unknown times.
 
@@ -72,19 +96,20 @@ class MonthlyArchive(IncrementalTable):
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def loaded_through(self) -> int | None:
-        loads = self.folder.names(self._MARKERS)
-        return max((int(load.partition("_")[0]) for load in loads), default=None)
+    def _loads(self) -> list[str]:
+        return self.folder.names(self._MARKERS)
+
+    def _unloaded_ids(self, history: DataFrame) -> DataFrame:
+        return history.select("history_id").join(self.read(), "history_id", "left_anti")
 
     def read(self) -> DataFrame:
-        spark, loads = self.folder.spark, self.folder.names(self._MARKERS)
+        spark, loads = self.folder.spark, self._loads()
         if not loads:
             return small_table(spark, [], self._SCHEMA).drop("load")
         rows = spark.read.schema(self._SCHEMA).parquet(self.folder.path)
         return rows.where(F.col("load").isin(loads)).drop("load")
 
-    def _store(self, rows: DataFrame, through: int) -> None:
-        load = f"{through}_{uuid.uuid4().hex[:12]}"
+    def _store(self, rows: DataFrame, load: str) -> None:
         month = F.regexp_extract(F.to_date("created_at").cast("string"), r"(.*)-\d\d", 1)
         # Ids follow time closely, so each task meets few months and no shuffle is needed.
         divided = rows.withColumns(
@@ -114,21 +139,27 @@ class LatestResults(IncrementalTable):
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = MergingTable(spark, path, self._SCHEMA, self._combine)
-
-    def loaded_through(self) -> int | None:
-        labels = self.table.parts.labels()
-        return max((int(label.removeprefix("through-")) for label in labels), default=None)
+        self._ids = Folder(spark, f"{path}/loaded_ids")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def catch_up(self, history: DataFrame, increments: int = 3) -> None:
-        super().catch_up(history, increments)
-        self.table.compact()
+    def _loads(self) -> list[str]:
+        return self.table.parts.labels()
+
+    def _unloaded_ids(self, history: DataFrame) -> DataFrame:
+        reader = self._ids.spark.read.schema(record(history_id=LONG))
+        loaded = reader.parquet(*(self._ids / load for load in self._loads()))
+        return self._results(history).select("history_id").join(loaded, "history_id", "left_anti")
 
-    def _store(self, rows: DataFrame, through: int) -> None:
-        results = with_lot(rows).where(log.is_result()).withColumn("result_count", F.lit(1))
-        self.table.merge(self._combine(results), f"through-{through}")
+    def _store(self, rows: DataFrame, load: str) -> None:
+        results = self._results(rows)
+        results.select("history_id").write.parquet(self._ids / load)
+        self.table.merge(self._combine(results.withColumn("result_count", F.lit(1))), load)
+
+    @staticmethod
+    def _results(rows: DataFrame) -> DataFrame:
+        return with_lot(rows).where(log.is_result())
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

@@ -26,4 +26,5 @@ def upsert_latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's newest result, once the log has been merged into that table in increments."""
     latest = LatestResults(spark, new_work_folder(spark, "latest-results"))
     latest.catch_up(FolderTables(spark, data_dir)["lot_history"])
+    latest.table.compact()
     return latest.read()

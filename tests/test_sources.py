@@ -21,6 +21,7 @@ from tests.support import (
     bag,
     configured,
     stopping_before,
+    table,
     written_lines,
 )
 
@@ -54,13 +55,27 @@ def test_files_are_read_with_every_value_in_its_place(spark, tmp_path, whole_fil
         assert bag(text.read_delimited(spark, str(tmp_path), ",", whole_file_bytes)) == pieces
 
 
+@pytest.mark.parametrize("separator", [" | ", "||", "<->", "、", "; "])
+def test_large_and_small_files_agree_for_any_separator(spark, tmp_path, separator):
+    expected = Counter()
+    for name, content in {**FILES, "marked and open.txt": f"{MARK}a,b"}.items():
+        content = content.replace(",", separator)
+        (tmp_path / name).write_bytes(content.encode())
+        values = content.removeprefix(MARK).split(separator)
+        file = text.full_name(spark, tmp_path / name)
+        expected.update((file, *row) for row in enumerate(values, start=1))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "211"}):
+        for limit in (10**6, 3):
+            assert bag(text.read_delimited(spark, str(tmp_path), separator, limit)) == expected
+
+
 def test_written_text_is_ordered_and_replaces_earlier_output(spark, tmp_path):
     values = spark.range(500).repartition(5).withColumn("value", F.format_string("%03d", "id"))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         text.write_lines(values, str(tmp_path), order_by=["id"])
     assert written_lines(spark, tmp_path) == [f"{i:03d}" for i in range(500)]
     few = values.where("id < 5").withColumn("late", F.col("id") > 2)
-    text.write_delimited(few, str(tmp_path), ["late"], ["id"])
+    text.write_delimited(few, str(tmp_path), ["late"], "id")
     assert written_lines(spark, tmp_path) == ["000,001,002", "003,004"]
 
 
@@ -141,3 +156,15 @@ def test_latest_results_do_not_depend_on_the_cuts(spark, awkward_dir, tmp_path):
     for through in (-5, 3000, 3000, None, None):
         latest.load(history, through)
     assert_matches_sql(latest.read(), upkeep.upsert_latest_results, awkward_dir)
+
+
+def test_a_row_that_arrives_after_greater_ids_is_loaded_once(spark, tmp_path):
+    archive = MonthlyArchive(spark, f"{tmp_path}/archive")
+    latest = LatestResults(spark, f"{tmp_path}/latest")
+    for ids in ([1, 3], [1, 2, 3, 4], [1, 2, 3, 4]):
+        rows = ({"history_id": i, "lot_id": i % 2, "method": "RESULTAT"} for i in ids)
+        history = table(spark, "lot_history", *rows)
+        archive.load(history)
+        latest.load(history)
+    assert bag(archive.read(), "history_id") == Counter(zip([1, 2, 3, 4]))
+    assert bag(latest.read(), "history_id", "result_count") == Counter([(3, 2), (4, 2)])
