@@ -80,7 +80,7 @@ def build_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commands that the three repair jobs store for delivery."""
     tables, output = FolderTables(spark, data_dir), new_work_folder(spark, "outbox")
     repairs.run_repairs(tables["contract_requests"], tables, output)
-    return repairs.outbox_in(spark, output).commands.read()
+    return repairs.outbox_in(spark, output).current()
 
 
 def run_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ class Versions:
 
     A version counts once it has a marker in ``_published``, which is made after its data. A
     stopped run therefore leaves what was published before readable, a job may read the table
-    that it replaces, and nothing is ever deleted. One job at a time may write to a folder.
+    that it replaces, and nothing is ever deleted. One job at a time may write to a folder, but it
+    may add versions with different labels at once.
     """
 
     _MARKERS = "_published"
