@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotmend.sources.folders import Versions
+from lotmend.sources.folders import Folder, Version, Versions
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -99,6 +99,64 @@ class MergingTable:
         return len(self.parts.versions.current())
 
 
+class DividedTable:
+    """A table in named divisions, such as weeks, of which a write touches only some.
+
+    A replacing version supersedes the earlier ones only in the divisions that it has a folder for.
+    """
+
+    MARKER = "_divided"
+    _PREFIX = "division="
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        self.spark = spark
+        self.versions = Versions(spark, path)
+        self.schema = schema
+        self._listed: dict[Version, list[str]] = {}
+
+    def divisions_of(self, version: Version) -> list[str]:
+        """The divisions that a write touched."""
+        if version not in self._listed:
+            names = self.versions.folder.names(version.name)
+            self._listed[version] = [name.partition("=")[2] for name in names if "=" in name]
+        return self._listed[version]
+
+    def parts(self) -> dict[str, list[str]]:
+        """The folders that make up each division now."""
+        parts: dict[str, list[str]] = {}
+        for version in self.versions.published():
+            for division in self.divisions_of(version):
+                path = self.versions.folder / f"{version.name}/{self._PREFIX}{division}"
+                parts[division] = [path] if version.replaces else [*parts.get(division, []), path]
+        return parts
+
+    def read(self, divisions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows of some divisions, or of all."""
+        parts = self.parts()
+        wanted = parts if divisions is None else {str(division) for division in divisions}
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        paths = [path for division in sorted(wanted) for path in parts.get(division, [])]
+        return reader.parquet(*paths) if self.schema else reader.parquet(self._marker(), *paths)
+
+    def write(
+        self, rows: DataFrame, division: Column, label: str = "", replacing: Iterable[object] = ()
+    ) -> None:
+        """Add rows, or with ``replacing`` make them the whole content of those divisions."""
+        replaced = list(replacing)
+        if not self.versions.published():
+            rows.limit(0).write.mode("append").parquet(self._marker())
+        with self.versions.publish(bool(replaced), label) as path:
+            divided = rows.withColumn("division", division).hint("rebalance", "division")
+            divided.write.partitionBy("division").parquet(path)
+            written = Folder(self.spark, path)
+            for name in {f"{self._PREFIX}{name}" for name in replaced} - set(written.names()):
+                written.mark(f"{name}/_empty")
+
+    def _marker(self) -> str:
+        """A table without rows, which tells readers the schema even if no division has any."""
+        return self.versions.folder / f"{self.MARKER}/schema"
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows in place of the table's earlier content, and return them as stored."""
     return StoredTable(rows.sparkSession, path).replace(rows)
@@ -106,4 +164,5 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a table that a job has written."""
-    return StoredTable(spark, path).read()
+    divided = DividedTable.MARKER in Folder(spark, path).names()
+    return (DividedTable if divided else StoredTable)(spark, path).read()

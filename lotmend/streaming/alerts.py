@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotmend import exchange
@@ -15,8 +15,9 @@ from lotmend.functions.times import period_number
 from lotmend.operators.joins import attach, attach_all
 from lotmend.plans.links import reached_lots
 from lotmend.schemas import FLAG, LONG, TEXT, TIME, record
-from lotmend.sources.stored import StoredTable, write_table
-from lotmend.streaming.base import KeyedStreamJob, StreamJob, batch_label
+from lotmend.session import checkpoint
+from lotmend.sources.stored import DividedTable, StoredTable, write_table
+from lotmend.streaming.base import ReportingStreamJob, StreamJob, batch_label
 
 
 class RejectionAlerts(StreamJob):
@@ -60,7 +61,7 @@ class RejectionAlerts(StreamJob):
         return self.alerts.read()
 
 
-class UnansweredResults(KeyedStreamJob):
+class UnansweredResults(ReportingStreamJob):
     """The results whose time for a reply has run out, by the clock of the log itself.
 
     Time is divided into periods as long as the wait. A result is answered exactly if the last
@@ -73,9 +74,11 @@ class UnansweredResults(KeyedStreamJob):
     """
 
     schema = record(lot_id=LONG, period=LONG, history_id=LONG, first_at=TIME, last_at=TIME)
+    report_name = "overdue"
+    report_schema = record(history_id=LONG, lot_id=LONG, sent_at=TIME, deadline=TIME)
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = timedelta(hours=24)):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, wait)
         self.wait = wait
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -92,8 +95,24 @@ class UnansweredResults(KeyedStreamJob):
             F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
         )
 
+    def division(self) -> Column:
+        return self.division_of("first_at")
+
     def read(self) -> DataFrame:
-        rows = self.table.read()
+        return self._overdue(self.state(), self.table.read())
+
+    def revise(self, touched: set[int], before: set[int], label: str) -> None:
+        # A reply also answers results of the division before it, and so does the clock's advance
+        # make results overdue around the place where it stood.
+        if before and max(touched) >= max(before):
+            touched = touched | {max(before)}
+        affected = touched | {division - 1 for division in touched}
+        rows = self.state(affected | {division + 1 for division in affected})
+        overdue = self._overdue(rows, self.table.read([max(touched | before)]))
+        division = self.division_of("sent_at")
+        self.report.write(overdue.where(division.isin(affected)), division, label, affected)
+
+    def _overdue(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
         period = F.col("period")
         results = rows.where(F.col("history_id").isNotNull()).select(
             "history_id",
@@ -111,7 +130,7 @@ class UnansweredResults(KeyedStreamJob):
             .groupBy("lot_id", "period")
             .agg(F.max("last_in_own").alias("last"), F.min("first_in_next").alias("next"))
         )
-        now = rows.agg(F.max("last_at")).scalar()
+        now = latest.agg(F.max("last_at")).scalar()
         answered = (F.col("last") >= F.col("sent_at")) | (F.col("next") <= F.col("deadline"))
         return (
             attach(results.where(F.col("deadline") < now), replies, ["lot_id", "period"])
@@ -119,21 +138,24 @@ class UnansweredResults(KeyedStreamJob):
             .select("history_id", "lot_id", "sent_at", "deadline")
         )
 
-    def publish(self) -> DataFrame:
-        return write_table(self.read(), f"{self.folder}/overdue")
-
 
-class RetryBursts(KeyedStreamJob):
+class RetryBursts(ReportingStreamJob):
     """Bursts of a lot's messages with no pause longer than ``gap``, from ``min_messages`` on.
 
     Messages within one period as long as the gap always share a burst, so the table keeps one row
     per lot and period. That bounds the rows of a looping lot by the length of the log in time,
     and lets a late message unite two bursts without any being reopened.
+
+    Bursts are found within each touched division. The few that come within ``gap`` of its edges
+    may go on beyond them, so those are kept as ``fragments`` and joined up across all divisions.
     """
 
-    schema = record(
-        lot_id=LONG, period=LONG, first_at=TIME, last_at=TIME, message_count=LONG, result_count=LONG
-    )
+    _SPAN = {"first_at": TIME, "last_at": TIME, "message_count": LONG, "result_count": LONG}
+    _AT_EDGES = "edges"
+
+    schema = record(lot_id=LONG, period=LONG, **_SPAN)
+    report_name = "bursts"
+    report_schema = record(lot_id=LONG, **_SPAN)
 
     def __init__(
         self,
@@ -142,7 +164,8 @@ class RetryBursts(KeyedStreamJob):
         gap: timedelta = timedelta(minutes=30),
         min_messages: int = 5,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, gap)
+        self.fragments = DividedTable(spark, f"{folder}/fragments", self.report_schema)
         self.gap = gap
         self.min_messages = min_messages
 
@@ -159,23 +182,36 @@ class RetryBursts(KeyedStreamJob):
     def combine(self, rows: DataFrame) -> DataFrame:
         return self._added_up(rows, "period")
 
+    def division(self) -> Column:
+        return self.division_of("first_at")
+
     def read(self) -> DataFrame:
-        in_time = Window.partitionBy("lot_id").orderBy("period")
+        return self._long_enough(self._joined(self.state()))
+
+    def revise(self, touched: set[int], before: set[int], label: str) -> None:
+        rows = self.state(touched).withColumn("part", self.division().cast("string"))
+        found = checkpoint(self._joined(rows, "part"))
+        earliest, latest = F.col("first_at") - F.lit(self.gap), F.col("last_at") + F.lit(self.gap)
+        inner = self.division_of(earliest) == self.division_of(latest)
+        self.fragments.write(found.where(~inner).drop("part"), self.division(), replacing=touched)
+        bursts = found.where(inner).drop("part").unionByName(self._joined(self.fragments.read()))
+        division = F.when(inner, self.division().cast("string")).otherwise(self._AT_EDGES)
+        self.report.write(self._long_enough(bursts), division, label, [*touched, self._AT_EDGES])
+
+    def _joined(self, spans: DataFrame, *within: str) -> DataFrame:
+        """Unite a lot's spans of time, which do not overlap, where no long pause parts them."""
+        in_time = Window.partitionBy("lot_id", *within).orderBy("first_at")
         pause = F.col("first_at") - F.lag("last_at").over(in_time)
-        numbered = (
-            self.table.read()
-            .withColumn("starts", is_true(pause > F.lit(self.gap)))
-            .withColumn("burst", F.count_if("starts").over(in_time))
-        )
-        bursts = self._added_up(numbered, "burst").drop("burst")
-        return bursts.where(F.col("message_count") >= self.min_messages)
+        marked = spans.withColumn("starts", is_true(pause > F.lit(self.gap)))
+        numbered = marked.withColumn("burst", F.count_if("starts").over(in_time))
+        return self._added_up(numbered, *within, "burst").drop("burst")
 
-    def publish(self) -> DataFrame:
-        return write_table(self.read(), f"{self.folder}/bursts")
+    def _long_enough(self, bursts: DataFrame) -> DataFrame:
+        return bursts.where(F.col("message_count") >= self.min_messages)
 
     @staticmethod
-    def _added_up(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy("lot_id", key).agg(
+    def _added_up(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy("lot_id", *keys).agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("message_count").alias("message_count"),

@@ -6,19 +6,26 @@ Log rows arrive weeks late and must still count, so no job uses a watermark to d
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lotmend.functions.columns import ColumnOrName
+from lotmend.functions.times import period_number
 from lotmend.schemas import TABLES
 from lotmend.sources.folders import Folder
-from lotmend.sources.stored import MergingTable
+from lotmend.sources.stored import DividedTable, MergingTable
 
 # A long backlog is taken in batches of this size, which is the most work that a stop can lose.
 BYTES_PER_BATCH = 512 * 1024**3
 
+# The stretch of the log's time that a division of a stored table covers.
+DIVISION_LENGTH = timedelta(weeks=1)
+
 
 def read_stream(
     spark: SparkSession, path: str, table: str = "lot_history", files_per_batch: int | None = None
@@ -63,13 +70,12 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch. May be called while the job runs."""
 
-    def publish(self) -> DataFrame:
-        """Return the result, after storing it if it is derived from what the batches store."""
-        return self.read()
+    def publish(self) -> None:
+        """Bring up to date any table that is derived from what the batches store."""
 
     def finish(self) -> DataFrame:
-        """Leave the stored tables ready for readers once the query has ended."""
-        return self.publish()
+        """Leave the stored tables ready for readers once the query has ended; give the result."""
+        return self.read()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume, and stop when caught up.
@@ -98,8 +104,8 @@ class StreamJob(ABC):
         return self.finish()
 
 
-class KeyedStreamJob(StreamJob):
-    """A job that reduces each batch to one row per key and merges that into a stored table."""
+class StatefulStreamJob(StreamJob):
+    """A job whose batches are the changed totals out of Spark's state store, merged by key."""
 
     schema: ClassVar[StructType]
 
@@ -112,22 +118,92 @@ class KeyedStreamJob(StreamJob):
         """Fold the rows of each key into one."""
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.merge(self.combine(batch), batch_label(batch_no))
+        if batch_label(batch_no) in self.table.parts.labels():
+            # The state of a batch is saved as its rows are read, so even a replay must be read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.merge(batch, batch_label(batch_no))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def finish(self) -> DataFrame:
         self.table.compact()
-        return self.publish()
+        return self.read()
 
 
-class StatefulStreamJob(KeyedStreamJob):
-    """A keyed job whose batches are the changed totals out of Spark's state store."""
+class DividedStreamJob(StreamJob):
+    """A job that reduces each batch by key, and adds it to a table divided by the log's time.
+
+    A division is rewritten only when it has many parts. So a batch costs what the divisions that
+    it touches hold, however long the job has run and however late its rows are.
+    """
+
+    schema: ClassVar[StructType]
+    max_parts = 32
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = DividedTable(spark, f"{folder}/table", self.schema)
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Fold the rows of each key into one."""
+
+    @abstractmethod
+    def division(self) -> Column:
+        """The division of a row, which must be the same for all rows of a key."""
+
+    def state(self, divisions: Iterable[object] | None = None) -> DataFrame:
+        """The current row of each key, in some divisions or in all."""
+        return self.combine(self.table.read(divisions))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_label(batch_no) in self.table.parts.labels():
-            # The state of a batch is saved as its rows are read, so even a replay must be read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.merge(batch, batch_label(batch_no))
+        label = batch_label(batch_no)
+        if all(version.label != label for version in self.table.versions.published()):
+            self.table.write(self.combine(batch), self.division(), label)
+        self.compact(self.max_parts)
+
+    def compact(self, max_parts: int = 1) -> None:
+        """Rewrite, with one row per key, the divisions that have more parts than that."""
+        due = [name for name, parts in self.table.parts().items() if len(parts) > max_parts]
+        if due:
+            self.table.write(self.state(due), self.division(), replacing=due)
+
+
+class ReportingStreamJob(DividedStreamJob):
+    """A divided job whose result is a report on its table, kept in divisions of the same time."""
+
+    report_name: ClassVar[str]
+    report_schema: ClassVar[StructType]
+
+    def __init__(self, spark: SparkSession, folder: str, period: timedelta):
+        super().__init__(spark, folder)
+        self.report = DividedTable(spark, f"{folder}/{self.report_name}", self.report_schema)
+        self.division_length = max(DIVISION_LENGTH // period, 1) * period
+
+    @abstractmethod
+    def revise(self, touched: set[int], before: set[int], label: str) -> None:
+        """Write, under the label, the divisions of the report that the touched ones affect.
+
+        ``before`` are the divisions that the table had at the previous revision.
+        """
+
+    def division_of(self, time: ColumnOrName) -> Column:
+        """The division that holds a time. It is a whole number of the job's periods long."""
+        return period_number(time, self.division_length)
+
+    def publish(self) -> None:
+        revisions = self.report.versions.published()
+        covered = int(revisions[-1].label) if revisions else 0
+        batches = [version for version in self.table.versions.published() if not version.replaces]
+        touched, before = set(), set()
+        for batch in batches:
+            divisions = map(int, self.table.divisions_of(batch))
+            (touched if batch.number > covered else before).update(divisions)
+        if touched:
+            self.revise(touched, before, str(batches[-1].number))
+
+    def finish(self) -> DataFrame:
+        self.publish()
+        return self.report.read()

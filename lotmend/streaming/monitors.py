@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from lotmend.functions import log
-from lotmend.functions.times import hour_start
+from lotmend.functions.times import hour_start, period_number
 from lotmend.operators.aggregates import latest_per_key
 from lotmend.plans.latest import newest, with_lot
 from lotmend.schemas import FLAG, LONG, TEXT, TIME, record
-from lotmend.streaming.base import KeyedStreamJob, StatefulStreamJob
+from lotmend.streaming.base import DIVISION_LENGTH, DividedStreamJob, StatefulStreamJob
 
 
 class LastMessages(StatefulStreamJob):
@@ -65,7 +65,7 @@ class HourlyTraffic(StatefulStreamJob):
         return latest_per_key(rows, ["hour_start", "method"], ["message_count"])
 
 
-class DistinctMessages(KeyedStreamJob):
+class DistinctMessages(DividedStreamJob):
     """One row per message, however often and however far apart it was logged.
 
     Request and response are compared by their SHA-256 digest, so the texts are never shuffled;
@@ -90,3 +90,14 @@ class DistinctMessages(KeyedStreamJob):
             .agg(F.min("history_id").alias("history_id"), F.sum("copies").alias("copies"))
             .select(*self.schema.names)
         )
+
+    def division(self) -> Column:
+        week = period_number("created_at", DIVISION_LENGTH).cast("string")
+        return F.coalesce(week, F.lit("unknown"))
+
+    def read(self) -> DataFrame:
+        return self.state()
+
+    def finish(self) -> DataFrame:
+        self.compact()
+        return self.table.read()

@@ -3,7 +3,9 @@
 import os
 import random
 from collections import Counter
+from datetime import datetime
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,6 +72,27 @@ def test_each_row_counts_once_across_restarts(spark, awkward_dir, tmp_path, kind
     assert_matches_sql(result.drop("digest"), query, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "kind",
+    [monitors.DistinctMessages, alerts.UnansweredResults, alerts.RetryBursts],
+    ids=lambda kind: kind.__name__,
+)
+def test_a_late_batch_rewrites_only_the_weeks_that_it_affects(spark, sample_dir, tmp_path, kind):
+    log, (query, stored) = pq.read_table(f"{sample_dir}/lot_history.parquet"), JOBS[kind]
+    time = pc.coalesce(pc.field("created_at"), datetime(2025, 1, 1))
+    late = (time >= datetime(2025, 2, 6)) & (time < datetime(2025, 2, 10))
+    early = time < datetime(2025, 4, 3, 2)
+    (tmp_path / "landing").mkdir()
+    for number, batch in enumerate([early & ~late, ~early, late]):
+        before = set(tmp_path.glob("job/*/*/division=*"))
+        pq.write_table(log.filter(batch), tmp_path / f"landing/{number}.parquet")
+        kind(spark, f"{tmp_path}/job").run(read_stream(spark, f"{tmp_path}/landing"))
+    rewritten = {folder.name for folder in set(tmp_path.glob("job/*/*/division=*")) - before}
+    assert 1 <= len(rewritten) <= 2 and len({folder.name for folder in before}) > 20
+    result = read_stored(spark, tmp_path / "job" / stored)
+    assert_matches_sql(result.drop("digest"), query, sample_dir)
+
+
 def test_a_running_job_publishes_after_each_batch(spark, awkward_dir, tmp_path):
     land_shuffled(awkward_dir, tmp_path / "landing", files=2)
     stream = read_stream(spark, str(tmp_path / "landing"), files_per_batch=1)
