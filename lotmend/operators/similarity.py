@@ -3,6 +3,7 @@
 MinHash bands put texts that are probably similar into the same small buckets. A bucket that is
 crowded all the same, as when many texts share a long stem, is divided further by an exact filter,
 and what is still large after that is spread over many tasks. No candidate is dropped for size.
+Buckets hold only numbers, and a pair is taken from the first band that it shares.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotmend.functions.columns import any_of, is_true
 from lotmend.functions.text import grams
 from lotmend.operators.joins import attach
 from lotmend.operators.rows import evaluate_once
@@ -37,23 +39,32 @@ def similar_pairs(
     The similarity is exact. A pair at the threshold is found with probability ``recall``, and
     closer pairs more surely. Equal texts are merged first, so copies never crowd a bucket.
     """
-    texts = df.select(F.col(column).alias("text")).where(F.length("text") >= 3).distinct()
-    entries = _band_buckets(texts, _bands_needed(threshold, recall))
+    distinct = df.select(F.col(column).alias("text")).where(F.length("text") >= 3).distinct()
+    bands = math.ceil(_bands_needed(threshold, recall) / _BANDS_PER_ROW) * _BANDS_PER_ROW
+    texts = checkpoint(_signed(distinct, bands).withColumn("id", F.monotonically_increasing_id()))
+    entries = texts.select("*", F.posexplode("buckets").alias("band", "bucket")).select(
+        "id", "size", F.slice("buckets", 1, F.col("band")).alias("earlier"), "bucket"
+    )
     crowded = entries.groupBy("bucket").count().where(F.col("count") > bucket_rows)
     if crowded.isEmpty():
-        candidates = _sharing_a_bucket(entries, entries, threshold)
+        whole = entries.withColumn("place", F.lit(0))
+        candidates = _sharing_a_bucket(whole, whole, threshold, bands)
     else:
-        small = attach(entries, crowded, ["bucket"], "left_anti")
+        small = attach(entries, crowded, ["bucket"], "left_anti").withColumn("place", F.lit(0))
         large = attach(entries, crowded, ["bucket"], "left_semi")
-        divided = checkpoint(_divide_by_rare_grams(large, threshold))
-        candidates = _sharing_a_bucket(small, small, threshold).unionByName(
-            _sharing_a_bucket(*_tiled(divided.where("rarest"), divided, bucket_rows), threshold)
+        divided = checkpoint(_divide_by_rare_grams(large, texts, threshold))
+        tiles = _tiled(divided.where("rarest"), divided, bucket_rows)
+        candidates = _sharing_a_bucket(small, small, threshold, bands).unionByName(
+            _sharing_a_bucket(*tiles, threshold, bands).distinct()
         )
 
+    for side in ("smaller", "larger"):
+        named = texts.select("id", "text", "size").toDF(f"{side}_id", side, f"{side}_size")
+        candidates = candidates.join(named.hint("merge"), f"{side}_id")
     in_both = F.filter(grams("smaller", 3), lambda gram: F.col("larger").contains(gram))
-    similarity = F.col("shared") / (F.col("total_size") - F.col("shared"))
+    similarity = F.col("shared") / (F.col("smaller_size") + F.col("larger_size") - F.col("shared"))
     return (
-        evaluate_once(candidates.distinct(), "shared", F.size(in_both))
+        evaluate_once(candidates, "shared", F.size(in_both))
         .where(similarity >= threshold)
         .select(
             F.least("smaller", "larger").alias("first"),
@@ -68,9 +79,9 @@ def _bands_needed(threshold: float, recall: float) -> int:
     return 1 if hit >= recall else math.ceil(math.log(1 - recall) / math.log(1 - hit))
 
 
-def _band_buckets(texts: DataFrame, bands: int) -> DataFrame:
-    """Each ``text`` with its number of trigrams as ``size``, in one ``bucket`` per band."""
-    rows = list(range(math.ceil(bands / _BANDS_PER_ROW)))
+def _signed(texts: DataFrame, bands: int) -> DataFrame:
+    """Each ``text`` with its number of trigrams as ``size``, and its ``buckets``, one per band."""
+    rows = list(range(bands // _BANDS_PER_ROW))
     hashed = (
         texts.withColumn("gram", F.explode(grams("text", 3)))
         .withColumn("row", F.explode(F.lit(rows)))
@@ -84,10 +95,11 @@ def _band_buckets(texts: DataFrame, bands: int) -> DataFrame:
     signatures = hashed.groupBy("text", "row").agg(
         F.count("*").alias("size"), F.array(*map(bucket, range(_BANDS_PER_ROW))).alias("buckets")
     )
-    return checkpoint(signatures).select("text", "size", F.explode("buckets").alias("bucket"))
+    in_order = F.sort_array(F.collect_list(F.struct("row", "buckets")))["buckets"]
+    return signatures.groupBy("text", "size").agg(F.flatten(in_order).alias("buckets"))
 
 
-def _divide_by_rare_grams(entries: DataFrame, threshold: float) -> DataFrame:
+def _divide_by_rare_grams(entries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Divide buckets by the rarest trigrams of their texts, which loses no similar pair.
 
     Let each text list its trigrams from rare to common. Similar texts share most of them, so the
@@ -99,20 +111,20 @@ def _divide_by_rare_grams(entries: DataFrame, threshold: float) -> DataFrame:
     def places_to_search(shared: float) -> Column:
         return F.col("size") - F.ceil(F.col("size") * shared - 1e-9) + 1
 
-    texts = entries.select("text", "size").distinct()
-    held = texts.withColumn("gram", F.explode(grams("text", 3)))
+    crowding = texts.join(entries, "id", "left_semi")
+    held = crowding.select("id", "size", F.explode(grams("text", 3)).alias("gram"))
     rare_to_common = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     rare = (
         attach(held, held.groupBy("gram").count(), ["gram"])
-        .groupBy("text", "size")
+        .groupBy("id", "size")
         .agg(F.slice(rare_to_common, 1, places_to_search(threshold).cast("int")).alias("rare"))
     )
     rarest = F.col("place") < places_to_search(2 * threshold / (1 + threshold))
     return (
-        entries.join(rare, ["text", "size"])
-        .select("text", "size", "bucket", F.posexplode("rare").alias("place", "gram"))
+        entries.join(rare, ["id", "size"])
+        .select(*entries.columns, F.posexplode("rare").alias("place", "gram"))
         .withColumns({"bucket": F.xxhash64("bucket", "gram"), "rarest": rarest})
-        .drop("place", "gram")
+        .drop("gram")
     )
 
 
@@ -124,20 +136,25 @@ def _tiled(left: DataFrame, right: DataFrame, bucket_rows: int) -> tuple[DataFra
         placed = attach(entries, tiles, ["bucket"], "inner").withColumn("tile", tile)
         return placed.withColumn("bucket", F.xxhash64("bucket", "tile"))
 
-    own, every = F.pmod(F.xxhash64("text"), "tiles") + 1, F.explode(F.sequence(F.lit(1), "tiles"))
+    own, every = F.pmod(F.xxhash64("id"), "tiles") + 1, F.explode(F.sequence(F.lit(1), "tiles"))
     return in_tile(left, own), in_tile(right, every)
 
 
-def _sharing_a_bucket(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
-    """The pairs in one bucket whose sizes are in order and close enough to be similar."""
-    entry = F.struct("size", "text")
+def _sharing_a_bucket(
+    smaller: DataFrame, larger: DataFrame, threshold: float, bands: int
+) -> DataFrame:
+    """The ids of the pairs in one bucket that can be similar and met in no earlier band.
+
+    If a bucket's trigram is the first that two texts share, they share none of the rarer ones
+    before its ``place``, which limits their similarity.
+    """
     # Size estimates ignore what an explode adds, so they must not decide on a broadcast here.
-    joined = smaller.select("bucket", entry.alias("a")).join(
-        larger.select("bucket", entry.alias("b")).hint("merge"), "bucket"
-    )
-    possible = (F.col("a") < F.col("b")) & (F.col("a.size") / F.col("b.size") >= threshold)
-    return joined.where(possible).select(
-        F.col("a.text").alias("smaller"),
-        F.col("b.text").alias("larger"),
-        (F.col("a.size") + F.col("b.size")).alias("total_size"),
+    joined = smaller.alias("a").join(larger.hint("merge").alias("b"), "bucket")
+    size, other_size = F.col("a.size"), F.col("b.size")
+    in_order = (size < other_size) | ((size == other_size) & (F.col("a.id") < F.col("b.id")))
+    at_most = F.least(size - F.col("a.place"), other_size - F.col("b.place"))
+    possible = at_most / (size + other_size - at_most) >= threshold
+    met = any_of(F.get("a.earlier", band) == F.get("b.earlier", band) for band in range(bands - 1))
+    return joined.where(in_order & possible & ~is_true(met)).select(
+        F.col("a.id").alias("smaller_id"), F.col("b.id").alias("larger_id")
     )
