@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotmend.exchange import RepairSettings
 from lotmend.functions.text import COMMAS, LINES
-from lotmend.jobs import catalog, documents, lists, repairs, risk, snapshots
+from lotmend.jobs import catalog, documents, lists, repairs, risk, snapshots, source_repair
 from lotmend.jobs.increments import LatestResults, MonthlyArchive
 from lotmend.jobs.transport import HttpTransport
 from lotmend.operators.joins import DuplicateKey
@@ -42,7 +42,7 @@ _MONITORS = {
 def _tables(spark: SparkSession, args: Arguments) -> Tables:
     if args.snapshot:
         return snapshots.latest_snapshot(spark, args.snapshot)
-    return FolderTables(spark, args.tables, verify=True)
+    return FolderTables(spark, args.tables, verify=True, columns=args.columns)
 
 
 def _database(spark: SparkSession, args: Arguments) -> DatabaseTables | None:
@@ -88,8 +88,8 @@ def resend_complaints(spark: SparkSession, args: Arguments) -> None:
 
 def deliver(spark: SparkSession, args: Arguments) -> None:
     """Send the stored commands that have not been delivered."""
-    outbox = repairs.outbox_in(spark, args.output)
-    outbox.deliver(HttpTransport(**args.transport), args.connections, args.waves)
+    transport = HttpTransport(**args.transport)
+    repairs.deliver_pending(spark, transport, args.output, args.connections, args.waves)
 
 
 def create_documents(spark: SparkSession, args: Arguments) -> None:
@@ -100,11 +100,18 @@ def create_documents(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def repair_source(spark: SparkSession, args: Arguments) -> None:
+    """Write lots and documents, repaired, in the source's own column names and types."""
+    source_repair.repair_source(_tables(spark, args), args.output, _settings(args))
+
+
 def load_log(spark: SparkSession, args: Arguments) -> None:
     """Bring the monthly archive and the table of newest results up to date."""
     history = _tables(spark, args)["lot_history"]
     MonthlyArchive(spark, f"{args.output}/archive").catch_up(history, args.increments)
-    LatestResults(spark, f"{args.output}/latest_results").catch_up(history, args.increments)
+    latest = LatestResults(spark, f"{args.output}/latest_results")
+    latest.catch_up(history, args.increments)
+    latest.table.compact()
 
 
 def train_risk(spark: SparkSession, args: Arguments) -> None:
@@ -192,6 +199,9 @@ def _parser() -> argparse.ArgumentParser:
             source = sub.add_mutually_exclusive_group(required=True)
             source.add_argument("--tables", help="a folder of NAME.parquet tables")
             source.add_argument("--snapshot", help="the output folder of the snapshot command")
+            sub.add_argument(
+                "--columns", type=_json_file, help="a JSON file of the tables' own column names"
+            )
         return sub
 
     def command_with_links(run: Callable[..., None]) -> argparse.ArgumentParser:
@@ -209,7 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--requests", help="a text file with one contract number per line")
     sub.add_argument("--jobs", nargs="+", choices=repairs.JOB_NAMES, default=repairs.JOB_NAMES)
     sub.add_argument("--status-since", type=datetime.fromisoformat)
-    command(apply_statuses).add_argument("--status-since", type=datetime.fromisoformat)
+    for run in (apply_statuses, repair_source):
+        command(run).add_argument("--status-since", type=datetime.fromisoformat)
 
     sub = command_with_links(resend_complaints)
     sub.add_argument("--complaints-since", type=datetime.fromisoformat)
@@ -267,7 +278,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lotmend").setLevel(logging.INFO)
+    spark = build_session()
+    if spark.sparkContext.getCheckpointDir() is None:
+        # Executors write to the output folder, so all of them can reach it.
+        spark.sparkContext.setCheckpointDir(f"{args.output}/work")
     try:
-        args.run(build_session(), args)
+        args.run(spark, args)
     except (SchemaMismatch, DuplicateKey, FileNotFoundError) as refusal:
         raise SystemExit(f"lotmend: {refusal}") from refusal

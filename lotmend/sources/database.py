@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from lotmend.schemas import TABLES
-from lotmend.sources.tables import Tables, conform
+from lotmend.sources.tables import ColumnMap, Tables
 
 # A table is read in ranges of its first column, unless that is not an evenly spread id.
 _SPLIT_COLUMNS = {"contracts": "lot_id", "contract_documents": "lot_id"}
@@ -21,8 +22,8 @@ class DatabaseTables(Tables):
     Args:
         url: The JDBC address.
         options: Further options of Spark's JDBC source, such as the user and password.
-        relations: The qualified name of each table that the database knows by another name. A
-            table with other column names needs a view that renames them.
+        relations: The qualified name of each table that the database knows by another name.
+        columns: By table, the database's name for each column that it calls something else.
         partitions: How many connections read or write one table at once.
     """
 
@@ -32,36 +33,40 @@ class DatabaseTables(Tables):
         url: str,
         options: Mapping[str, str] | None = None,
         relations: Mapping[str, str] | None = None,
+        columns: ColumnMap | None = None,
         partitions: int = 16,
     ):
-        super().__init__(spark)
+        super().__init__(spark, columns)
         self._url = url
         self._options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **(options or {})}
         self._relations = {**dict(zip(TABLES, TABLES)), **(relations or {})}
         self._partitions = partitions
 
-    def checked(self, name: str) -> DataFrame:
-        schema, relation = TABLES[name], self._relations[name]
-        split_by = _SPLIT_COLUMNS.get(name, schema.names[0])
-        whole = conform(self._load(dbtable=relation), schema, name)
+    def stored(self, name: str) -> DataFrame:
+        relation = self._relations[name]
+        split_by = self.stored_name(name, _SPLIT_COLUMNS.get(name, TABLES[name].names[0]))
+        whole = self._load(dbtable=relation)
+        types = {field.name.lower(): field.dataType for field in whole.schema}
+        if not isinstance(types.get(split_by.lower()), NumericType):
+            return whole
         low, high = self._load(
             query=f"SELECT MIN({split_by}) AS low_id, MAX({split_by}) AS high_id FROM {relation}"
         ).first()
-        if low == high:
+        if low == high or max(-low, high) >= 2**63:
             return whole
-        ranges = self._load(
+        return self._load(
             dbtable=relation,
             partitionColumn=split_by,
-            lowerBound=low,
-            upperBound=high,
+            lowerBound=int(low),
+            upperBound=int(high),
             numPartitions=self._partitions,
         )
-        return conform(ranges, schema, name)
 
     def update(self, name: str, rows: DataFrame, key: str, columns: Sequence[str]) -> int:
         """Set columns from ``rows``, which has one row per key. Returns how many rows matched."""
-        relation = self._relations[name]
-        with self._staged(relation, rows.select(key, *columns)) as (staging, execute):
+        relation, rows = self._relations[name], self.as_stored(name, rows.select(key, *columns))
+        key, *columns = rows.columns
+        with self._staged(relation, rows) as (staging, execute):
             own_row = f"FROM {staging} s WHERE s.{key} = t.{key}"
             values = ", ".join(f"{c} = (SELECT DISTINCT s.{c} {own_row})" for c in columns)
             execute(f"CREATE INDEX {staging}_key ON {staging} ({key})")
@@ -69,6 +74,7 @@ class DatabaseTables(Tables):
 
     def insert_missing(self, name: str, rows: DataFrame, key: str) -> int:
         """Insert the rows whose key the table lacks, and return how many those were."""
+        rows, key = self.as_stored(name, rows), self.stored_name(name, key)
         relation, columns = self._relations[name], ", ".join(rows.columns)
         with self._staged(relation, rows) as (staging, execute):
             return execute(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,25 +13,51 @@ from lotmend.schemas import TABLES
 
 _INTEGER_WIDTHS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 
+# By table, the source's own name for each declared column that it calls something else.
+ColumnMap = Mapping[str, Mapping[str, str]]
+
 
 class SchemaMismatch(ValueError):
     """A source lacks a declared column, or holds it in a type that would lose values."""
 
 
-def conform(df: DataFrame, schema: T.StructType, name: str) -> DataFrame:
-    """The declared columns in their declared types. Only lossless widening is accepted."""
+def conform(
+    df: DataFrame, schema: T.StructType, name: str, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The declared columns in their declared types, taken from ``columns`` where it names them.
+
+    Only lossless conversions are accepted. Ids may also be stored as decimals; those are read
+    here once, to refuse the table if one has a fraction or does not fit 64 bits.
+    """
     found = {field.name.lower(): field.dataType for field in df.schema}
-    problems = []
+    problems, converted, decimal_ids = [], [], []
     for field in schema:
-        actual = found.get(field.name)
+        source = (columns or {}).get(field.name, field.name)
+        actual, value = found.get(source.lower()), F.col(source).cast(field.dataType)
         if actual is None:
-            problems.append(f"{field.name} is missing")
+            problems.append(f"{source} is missing")
+        elif isinstance(actual, T.DecimalType) and field.dataType == T.LongType():
+            decimal_ids.append(source)
+            refusal = F.raise_error(f"{name}: {source} is no 64-bit integer")
+            value = F.when(_is_no_long(source), refusal).otherwise(value)
         elif not _widens(actual, field.dataType):
             wanted = field.dataType.simpleString()
-            problems.append(f"{field.name} is {actual.simpleString()}, not {wanted}")
+            problems.append(f"{source} is {actual.simpleString()}, not {wanted}")
+        converted.append(value.alias(field.name))
+    if decimal_ids and not problems:
+        misfits = df.agg(*(F.min(F.when(_is_no_long(c), F.col(c))) for c in decimal_ids)).first()
+        problems = [
+            f"{source} holds {misfit}, which is no 64-bit integer"
+            for source, misfit in zip(decimal_ids, misfits)
+            if misfit is not None
+        ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
-    return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    return df.select(*converted)
+
+
+def _is_no_long(decimal: str) -> Column:
+    return ~F.col(decimal).eqNullSafe(F.col(decimal).try_cast("long"))
 
 
 def _widens(actual: T.DataType, declared: T.DataType) -> bool:
@@ -45,30 +72,68 @@ def _widens(actual: T.DataType, declared: T.DataType) -> bool:
 
 
 class Tables(ABC):
-    """A place where the input tables live. ``tables["lots"]`` reads one."""
+    """A place where the input tables live. ``tables["lots"]`` reads one.
+
+    Args:
+        columns: By table, the source's own name for each column that it calls something else.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, columns: ColumnMap | None = None):
         self.spark = spark
+        self.columns = columns or {}
 
     @abstractmethod
+    def stored(self, name: str) -> DataFrame:
+        """A table as the source has it: all its columns, in their own names and types."""
+
     def checked(self, name: str) -> DataFrame:
         """Read a table, raising :class:`SchemaMismatch` unless it fits its declared schema."""
+        return conform(self.stored(name), TABLES[name], name, self.columns.get(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.checked(name)
 
+    def stored_name(self, name: str, column: str) -> str:
+        """What the source calls a declared column."""
+        return self.columns.get(name, {}).get(column, column)
+
+    def as_stored(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows with some of a table's declared columns, in the source's own names and types."""
+        own = self.stored(name).select(*(self.stored_name(name, c) for c in rows.columns)).schema
+        pairs = zip(rows.columns, own)
+        return rows.select(*(F.col(c).cast(field.dataType).alias(field.name) for c, field in pairs))
+
+
+class GivenTables(Tables):
+    """Tables that the caller has opened, from any source that Spark can read."""
+
+    def __init__(
+        self, spark: SparkSession, tables: Mapping[str, DataFrame], columns: ColumnMap | None = None
+    ):
+        super().__init__(spark, columns)
+        self._tables = dict(tables)
+
+    def stored(self, name: str) -> DataFrame:
+        return self._tables[name]
+
 
 class FolderTables(Tables):
     """Tables stored as ``NAME.parquet``, each one file or a folder of files.
 
     A table's files are listed once, so jobs that share this object see the same rows even while
-    new files arrive. With ``verify``, the stored schema is first compared with the declared one;
-    without, a column that the files lack reads as null.
+    new files arrive. With ``verify`` or a column map, the stored schema is first compared with the
+    declared one; without, a column that the files lack reads as null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, verify: bool = False):
-        super().__init__(spark)
-        self.verify = verify
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        verify: bool = False,
+        columns: ColumnMap | None = None,
+    ):
+        super().__init__(spark, columns)
+        self.verify = verify or columns is not None
         self.folder = str(folder).rstrip("/")
         self._listed: dict[str, DataFrame] = {}
 
@@ -76,8 +141,8 @@ class FolderTables(Tables):
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
-    def checked(self, name: str) -> DataFrame:
-        return conform(self.spark.read.parquet(self.path(name)), TABLES[name], name)
+    def stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._listed:

@@ -29,8 +29,8 @@ CONTENT = [
         f"INSERT INTO sales.signed VALUES ('Н1', 5, 6, 13.08, {lot or 'NULL'}, NULL, '{SIGNED_AT}')"
         for lot in LOTS
     ),
-    "CREATE TABLE contract_documents (contract_number VARCHAR(20), customer_id INT,"
-    " provider_id INT, lot_id INT, is_qrcode_generated BOOLEAN, doc_id VARCHAR(36))",
+    "CREATE TABLE contract_documents (contract_number VARCHAR(20), buyer INT,"
+    " provider_id INT, lot_id DECIMAL(20), is_qrcode_generated BOOLEAN, doc_id VARCHAR(36))",
     "CREATE TABLE features (id INT, name VARCHAR(99), standard_feature_id INT,"
     " position_number INT)",
     """INSERT INTO features VALUES (1, '{"uz": "a"}', 7, 1), (2, '{"uz": "b"}', 7, NULL),"""
@@ -45,7 +45,8 @@ def database(spark, tmp_path):
     statement = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
     for sql in CONTENT:
         statement.execute(sql)
-    yield DatabaseTables(spark, url, relations={"contracts": "sales.signed"}, partitions=4)
+    names = {"contracts": "sales.signed"}, {"contract_documents": {"customer_id": "buyer"}}
+    yield DatabaseTables(spark, url, {}, *names, partitions=4)
     left_over = statement.executeQuery("SELECT 1 FROM sys.systables WHERE tablename LIKE 'LOTM%'")
     assert not left_over.next()
 

@@ -2,21 +2,36 @@
 
 import json
 from collections import Counter
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotmend.exchange import DEFAULT_SETTINGS
 from lotmend.jobs import repairs
 from lotmend.jobs.documents import create_missing_documents
+from lotmend.jobs.snapshots import latest_snapshot
+from lotmend.jobs.source_repair import NEEDED_TABLES, repair_source
+from lotmend.jobs.transport import Answer
+from lotmend.operators import joins
 from lotmend.plans import resend, status
-from lotmend.queries import contracts
+from lotmend.queries import all_queries, contracts
 from lotmend.sources.stored import read_stored
-from lotmend.sources.tables import FolderTables
+from lotmend.sources.tables import FolderTables, GivenTables, SchemaMismatch
 from tests.awkward import document_of, result_message, write_tables
-from tests.support import Stopped, bag, read_rows, run_sql, stopping_before, written_lines
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    bag,
+    read_rows,
+    run_sql,
+    stopping_before,
+    table,
+    written_lines,
+)
 
 REJECTED = ("CONTRACT_INFO", '{"PAYLOAD": {"STATE": 3, "MSG": "Неверный АВАНС"}}')
 ACCEPTED = ("CONTRACT_INFO", '{"PAYLOAD": {"STATE": 2}}')
@@ -214,3 +229,74 @@ def test_documents_are_created_once(spark, tables, tmp_path):
     again = create_missing_documents(tables["contracts"], stored, str(tmp_path))
     assert again.counts == {"inserted": 0}
     assert bag(read_stored(spark, tmp_path / "contract_documents")) == bag(stored)
+
+
+def test_the_id_of_a_refiled_document_is_not_issued_again(spark, cases, tmp_path):
+    signed = cases["contracts"].where("contract_number = 'N-ready'")
+    documents = table(spark, "contract_documents")
+    for _ in range(3):
+        inserted = create_missing_documents(signed, documents, str(tmp_path)).rows
+        documents = documents.union(inserted.withColumn("contract_number", F.lit("refiled")))
+    assert list(bag(documents, "doc_id").values()) == [1, 1, 1]
+
+
+@pytest.mark.parametrize("name", ["resend_results", "advance_complaints"])
+@pytest.mark.parametrize("limit", [3, 0], ids=["Bloom filter", "no filter"])
+def test_more_lots_than_can_be_broadcast(spark, sample_dir, monkeypatch, name, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    query = all_queries()[name]
+    assert_matches_sql(query(spark, sample_dir), query, sample_dir)
+
+
+def test_requests_are_fetched_only_for_the_lots_that_remain(cases, monkeypatch):
+    fetched = []
+
+    def noting(rows, wanted, key):
+        fetched.append(joins.prefilter(rows, wanted, key, max_keys=7))
+        return fetched[-1]
+
+    monkeypatch.setattr(resend, "prefilter", noting)
+    repairs.resend_decisions(cases["contract_requests"], cases)
+    assert bag(*fetched, "lot_id") == Counter(zip([101, *range(106, 112)]))
+
+
+def test_repairs_are_delivered_once_and_refusals_explained(cases, tmp_path):
+    def run(answer):
+        def transport():
+            return nullcontext(lambda command: answer if command.body else 200)
+
+        result = repairs.deliver_repairs(cases["contract_requests"], cases, transport, str(tmp_path))
+        counts = {name: count for name, count in result.counts.items() if count}
+        return counts, bag(result.rows.where("action = 'RESEND'"), "state", "reason", "advance")
+
+    refused = {"RESEND REFUSED": 2, "STATUS DELIVERED": 2}, {("REFUSED", "why", 3300): 2}
+    assert run(Answer(422, "why")) == refused
+    assert run(Answer(200, "ok")) == ({"RESEND DELIVERED": 2}, {("DELIVERED", None, 3300): 2})
+
+
+def test_a_source_is_repaired_in_its_own_names_and_types(spark, cases, tmp_path):
+    columns = {"lots": {"rmq_status": "State"}, "contract_documents": {"customer_id": "buyer"}}
+    own = {
+        name: cases[name]
+        .withColumnsRenamed(columns.get(name, {}))
+        .withColumns({"lot_id": F.col("lot_id").cast("decimal(25,2)"), "note": F.lit("kept")})
+        for name in NEEDED_TABLES
+    }
+    changes = repair_source(GivenTables(spark, own, columns), str(tmp_path))
+    assert changes.counts == {"lots": 2, "contract_documents": 8}
+    assert ("lots", "901", "State", "RESULTAT", "ERROR_INFO") in bag(changes.rows)
+    assert ("contract_documents", "K-no-doc", "lot_id", None, "5") in bag(changes.rows)
+    snapshot = latest_snapshot(spark, f"{tmp_path}/repaired")
+    written = {name: snapshot.stored(name) for name in columns}
+    assert all(written[name].dtypes == own[name].dtypes for name in columns)
+    assert bag(own["contract_documents"]) < bag(written["contract_documents"])
+    assert repair_source(GivenTables(spark, own | written, columns), str(tmp_path)).rows.isEmpty()
+
+    with pytest.raises(SchemaMismatch, match="rmq_status is missing"):
+        repair_source(GivenTables(spark, own), f"{tmp_path}/refused")
+    for misfit in ("0.5", "9223372036854775808"):
+        errors = own["error_info"].withColumn("lot_id", F.lit(Decimal(misfit)))
+        with pytest.raises(SchemaMismatch, match=f"lot_id holds {misfit}"):
+            source = GivenTables(spark, own | {"error_info": errors}, columns)
+            repair_source(source, f"{tmp_path}/refused")
+    assert not (tmp_path / "refused").exists()
