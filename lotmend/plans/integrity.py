@@ -23,9 +23,9 @@ FOREIGN_KEYS = {
     "contract_requests.contract_number": "contracts.contract_number",
 }
 
-# Cyrillic capitals and the Latin ones that stand for the same sound in a contract number.
-_CYRILLIC_PREFIXES = "ДИКН"
-_LATIN_PREFIXES = "DIKN"
+# Russian and Uzbek Cyrillic capitals, and the Latin ones that look like them or sound nearest.
+_BY_LOOK = ("АВЕЁКМНОРСТУХЎҚҲ", "ABEEKMHOPCTYXYKX")
+_BY_SOUND = ("АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЫЭЮЯЎҚҒҲ", "ABVGDEEJZIYKLMNOPRSTUFXCCSSIEUAOQGH")
 
 
 def orphan_keys(tables: Tables) -> DataFrame:
@@ -82,15 +82,25 @@ def ambiguous_keys(lots: DataFrame, contracts: DataFrame, documents: DataFrame)
 def request_suggestions(requests: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each request for an unknown number, with the contract that it probably meant.
 
-    Candidates differ from it only in padding, case or script. The ``suggestion`` is the smallest,
-    or null if ``candidate_count`` is 0.
+    Candidates differ from it only in padding, case or script, where letters of the two scripts
+    correspond by look or by sound. The ``suggestion`` is the smallest, or null if
+    ``candidate_count`` is 0.
     """
-    loose = F.translate(F.upper(strip("contract_number")), _CYRILLIC_PREFIXES, _LATIN_PREFIXES)
-    known = contracts.select("contract_number").distinct()
-    candidates = known.groupBy(loose.alias("loose")).agg(
-        F.min("contract_number").alias("suggestion"), F.count("*").alias("candidates")
+    plain = F.upper(strip("contract_number"))
+    look, sound = (F.translate(plain, *letters) for letters in (_BY_LOOK, _BY_SOUND))
+    # A candidate that matches both ways is counted twice, so the third key takes it off once.
+    either = F.array(F.array(look, F.lit(None)), F.array(F.lit(None), sound), F.array(look, sound))
+    keys = F.posexplode(either).alias("way", "loose")
+    known = contracts.select("contract_number").dropna().distinct()
+    candidates = (
+        known.select("*", keys)
+        .groupBy("loose")
+        .agg(F.min("contract_number").alias("suggestion"), F.count("*").alias("candidates"))
     )
     unknown = missing_from(requests.dropna(subset="contract_number"), known, ["contract_number"])
-    return attach(unknown.withColumn("loose", loose), candidates, ["loose"]).select(
-        *requests.columns, "suggestion", or_zero("candidates").alias("candidate_count")
+    counted = F.when(F.col("way") == 2, -1).otherwise(1) * or_zero("candidates")
+    return (
+        attach(unknown.select("*", keys), candidates, ["loose"])
+        .groupBy(*requests.columns)
+        .agg(F.min("suggestion").alias("suggestion"), F.sum(counted).alias("candidate_count"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotmend.jobs import documents as document_jobs
-from lotmend.plans import contracts, documents, integrity, links
+from lotmend.plans import contracts, documents, integrity, links, reported
 from lotmend.session import new_work_folder
 from lotmend.sources.tables import FolderTables
 
@@ -41,6 +41,12 @@ def contract_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.contract_messages(tables["lot_history"], tables["lots"], tables["contracts"])
 
 
+def reconcile_reported_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts that were never reported, reports without a contract, and differing totals."""
+    tables = FolderTables(spark, data_dir)
+    return reported.reconcile(tables["contracts"], tables["lots"], tables["lot_history"])
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that point nowhere, and so drop out of the repair jobs unnoticed."""
     return integrity.orphan_keys(FolderTables(spark, data_dir))

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             # A zone with a change of clocks in March, which must not affect zone-less times.
             "spark.sql.session.timeZone": "Europe/Berlin",
         },
@@ -28,16 +29,23 @@ def spark(tmp_path_factory):
     return session
 
 
+def supplied(name):
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(folder) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the supplied folders of tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A supplied folder that is large enough to measure estimates on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")

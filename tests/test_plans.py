@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotmend import session
-from lotmend.operators import joins
+from lotmend.operators import joins, ordered
 from lotmend.queries import all_queries
 from tests.support import bag, configured, executed_plan
 
@@ -67,6 +67,39 @@ def test_the_log_is_scanned_once_and_its_json_stays_put(spark, sample_dir, name,
     assert not {"request", "response"} & {column for moved in shuffles(df) for column in moved}
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "lot_state_changes",
+        "result_revisions",
+        "reply_latency",
+        "resend_effectiveness",
+        "method_transitions",
+        "reconcile_reported_contracts",
+    ],
+)
+def test_the_log_is_scanned_once_also_when_a_lot_is_cut(spark, awkward_dir, monkeypatch, name):
+    stored = []
+
+    def store_and_note(df, label):
+        stored.append(df)
+        return session.work_table(df, label)
+
+    monkeypatch.setattr(ordered, "work_table", store_and_note)
+    with configured(spark, {ordered.ROWS_PER_SLICE_SETTING: "10"}):
+        result = QUERIES[name](spark, awkward_dir)
+    readers = [df for df in [*stored, result] if "lot_history" in str(df.inputFiles())]
+    assert readers == stored[:1]
+    assert sum(name.startswith("Scan parquet") for name, _ in operators(stored[0])) == 1
+    assert not {"request", "response"} & set(stored[0].columns)
+
+
+@pytest.mark.parametrize("name", ["reconcile_lists", "list_near_misses"])
+def test_both_differences_come_from_one_scan(spark, sample_dir, name):
+    df = QUERIES[name](spark, sample_dir)
+    assert sum(name.startswith("Scan parquet") for name, _ in operators(df)) == 1
+
+
 def test_the_newest_result_is_chosen_before_the_shuffle_too(spark, sample_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(QUERIES["payload_totals_check"](spark, sample_dir))
@@ -104,8 +137,11 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
+    monkeypatch.setenv(session.LOCAL_FOLDER_VARIABLE, "/on/one/machine")
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="shared by all executors"):
         session.shared_folder(cluster)
+    cluster.sparkContext.master = "local[2]"
+    assert session.shared_folder(cluster) == "/on/one/machine"
