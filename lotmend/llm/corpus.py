@@ -39,8 +39,12 @@ def boxed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(*columns, F.struct("*").alias("row"))
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``ROW_KEY`` is not in ``unwanted``."""
+def without_rows(docs: DataFrame, unwanted: DataFrame, distinct: bool = False) -> DataFrame:
+    """The documents, with all their columns, whose ``ROW_KEY`` is not in ``unwanted``.
+
+    With ``distinct``, one row of each key stays. Both steps share one shuffle.
+    """
     keys = unwanted.select(F.struct(*ROW_KEY).alias("key"))
     rows = boxed(docs, F.struct(doc_id(), text_key()).alias("key"))
+    rows = rows.dropDuplicates(["key"]) if distinct else rows
     return rows.join(keys, "key", "left_anti").select("row.*")

@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from lotmend.functions.columns import or_zero
 from lotmend.llm import corpus
 from lotmend.llm.corpus import ROW_KEY
-from lotmend.operators.joins import attach
+from lotmend.operators.joins import attach, bloom_filter
 from lotmend.session import work_table
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
-# The seed filter has at most 2 ** 20 rows of 64 bits, however large the benchmark is.
-_FILTER_ROW_BITS = 20
-_FILTER_PROBES = 3
+# The seed filter has at most this many rows of 64 bits, however large the benchmark is.
+_FILTER_ROWS = 1 << 20
 
 
 def _steps(mask: str) -> list[int]:
@@ -151,30 +150,20 @@ def _likely_hits(texts: DataFrame, seeds: DataFrame, settings: SeedSettings) ->
     This keeps nearly all of the corpus out of the shuffle. Only those few rows get a context, so
     no text is shuffled for the check either.
     """
-    seed, position = F.col("seed"), F.col("position")
-    row = F.shiftrightunsigned(seed, 64 - _FILTER_ROW_BITS).alias("filter_row")
-    bits = F.lit(0)
-    for probe in range(_FILTER_PROBES):
-        bit = F.shiftright(seed, 6 * probe).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    seed_filter = seeds.groupBy(row).agg(F.bit_or(bits).alias("filter_bits"))
-
+    position = F.col("position")
     each_mask = (_seed("words", position, *mask) for mask in enumerate(settings.masks))
-    reach = settings.window - min(map(len, settings.masks))
-    context_start = F.greatest(position - reach, F.lit(0))
-    return (
+    laid = (
         texts.select(*ROW_KEY, _word_hashes())
         # The outer form keeps the optimizer from splitting each text again to test for words.
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .withColumn("seed", F.explode(F.array(*each_mask)))
-        .select("*", row)
-        .join(F.broadcast(seed_filter), "filter_row")
-        .where(F.col("filter_bits").bitwiseAND(bits) == bits)
-        .select(
-            *ROW_KEY,
-            "seed",
-            "position",
-            context_start.alias("context_start"),
-            F.slice("words", context_start + 1, reach + settings.window).alias("context"),
-        )
+    )
+    reach = settings.window - min(map(len, settings.masks))
+    context_start = F.greatest(position - reach, F.lit(0))
+    return bloom_filter(laid, seeds, "seed", _FILTER_ROWS).select(
+        *ROW_KEY,
+        "seed",
+        "position",
+        context_start.alias("context_start"),
+        F.slice("words", context_start + 1, reach + settings.window).alias("context"),
     )

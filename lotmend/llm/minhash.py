@@ -91,9 +91,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps. Of those that repeat id and text, one stays."""
     unwanted = _components(docs, settings).where(~F.col("kept")).select(*ROW_KEY)
-    kept = corpus.without_rows(docs, work_table(unwanted, "near-copies"))
-    rows = corpus.boxed(kept, F.struct(corpus.doc_id(), corpus.text_key()).alias("key"))
-    return rows.dropDuplicates(["key"]).select("row.*")
+    return corpus.without_rows(docs, work_table(unwanted, "near-copies"), distinct=True)
 
 
 def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
