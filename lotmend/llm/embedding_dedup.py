@@ -26,9 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotmend.functions.columns import is_true, or_zero
-from lotmend.llm.links import into_tiles, merge_sets, tile_sides, with_components
+from lotmend.llm.links import into_tiles, merge_sets, numbered_nodes, tile_sides, with_components
 from lotmend.llm.words import flat_bytes
-from lotmend.operators.joins import attach
 from lotmend.session import work_table
 
 # Centred unit vectors have coordinates between -2 and 2, which this fits into 16 bits.
@@ -73,8 +72,8 @@ def near_duplicate_vectors(
     Returns per row ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id``
     (the smallest id that links lead to) and ``kept``. A row links with nothing if its id or label
     is null, or if its vector is null, empty, zero or has a null or non-finite component. Vectors
-    of different lengths are not compared. Repeated rows link with each other, and rows that
-    share an id share a component. Further columns are ignored.
+    of different lengths are not compared. Repeated rows link with each other like any copies.
+    Further columns are ignored.
     """
     vector = F.col("embedding")
     identity = F.struct(
@@ -82,26 +81,25 @@ def near_duplicate_vectors(
     )
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
     rows = rows.withColumn("point", F.when(_linkable(), identity))
-    points = (
+    distinct = (
         rows.where(F.col("point").isNotNull())
         .groupBy("point")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first(vector))
-        .toDF("point", "node", "copies", "embedding")
-        .withColumn("point_id", F.monotonically_increasing_id())
+        .agg(F.min("vec_id"), F.count("*"), F.any_value(vector))
+        .toDF("point", "first_id", "copies", "embedding")
     )
-    points = work_table(points, "distinct-vectors")
+    points = numbered_nodes(distinct, "distinct-vectors")
     found = work_table(_range_join(points, settings), "vector-links")
 
-    neighbours = found.groupBy("point_id").agg(F.sum("neighbours").alias("neighbours"))
+    neighbours = found.groupBy(F.col("source").alias("node")).sum("neighbours")
+    counted = points.join(neighbours.toDF("node", "neighbours"), "node", "left")
     n_links = (or_zero("neighbours") + F.col("copies") - 1).alias("n_links")
-    counted = points.join(neighbours, "point_id", "left").select("point", "node", n_links)
-    rows = work_table(rows.select("vec_id", "point").join(counted, "point", "left"), "vector-rows")
-    links = found.select("source", "target").union(rows.select("vec_id", "node"))
-    return with_components(rows.withColumn("node", F.col("vec_id")), links).select(
+    linked = with_components(counted.select("point", "node", "first_id", n_links), found)
+    component = F.coalesce("component_id", "vec_id")
+    return rows.join(linked, "point", "left").select(
         "vec_id",
         or_zero("n_links").alias("n_links"),
-        "component_id",
-        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
+        component.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
 
 
@@ -112,8 +110,9 @@ def _linkable() -> Column:
 
 
 def _range_join(points: DataFrame, settings: PigeonholeSettings) -> DataFrame:
-    """Per tile and linked point: its ``neighbours`` there, and a link towards their smallest."""
-    points = points.select("point.label", F.size("embedding").alias("dimensions"), "*").drop("point")
+    """Per tile and linked ``source`` node: its ``neighbours`` there, and its root as ``target``."""
+    dimensions = F.size("embedding").alias("dimensions")
+    points = points.select("point.label", dimensions, "node", "copies", "embedding")
     placed = points.join(_grids(points, settings), _SPACE)
     schema = placed.drop("centre").schema.toDDL() + ", rotated binary, cells array<long>"
     located = work_table(placed.mapInArrow(partial(_locate, settings), schema), "located-vectors")
@@ -125,7 +124,7 @@ def _range_join(points: DataFrame, settings: PigeonholeSettings) -> DataFrame:
         .select(*_SPACE, "cell", F.ceil(F.col("count") / settings.chunk_rows).alias("chunks"))
     )
     chunked = members.join(work_table(cells, "cells"), [*_SPACE, "cell"]).withColumn(
-        "chunk", F.pmod(F.xxhash64("point_id"), F.col("chunks"))
+        "chunk", F.pmod(F.xxhash64("node"), F.col("chunks"))
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -134,7 +133,7 @@ def _range_join(points: DataFrame, settings: PigeonholeSettings) -> DataFrame:
     return (
         into_tiles(chunked, F.lit(0), F.col("chunks") - 1)
         .groupBy(*_SPACE, "cell", "tile")
-        .applyInArrow(link_tile, "point_id long, neighbours long, source long, target long")
+        .applyInArrow(link_tile, "source long, target long, neighbours long")
     )
 
 
@@ -238,22 +237,25 @@ def _locate(
     for batch in batches:
         grids = set(zip(batch["dimensions"].to_pylist(), batch["splits"].to_pylist()))
         for dimensions, splits in sorted(grids):
-            same = pc.and_(pc.equal(batch["dimensions"], dimensions), pc.equal(batch["splits"], splits))
-            part = batch.filter(same)
-            values, norms = _scaled(part["embedding"])
-            centred = values / norms[:, None] - _matrix(part["centre"])
-            rotated = np.rint(centred @ _rotation(dimensions) * _SCALE)
-            near = [block.cells_near(rotated) for block in _blocks(settings, dimensions, splits)]
-            rows = np.concatenate([rows for rows, _ in near])
-            cells = np.concatenate([(i << _MAX_SPLITS) + cells for i, (_, cells) in enumerate(near)])
-            order = np.argsort(rows, kind="stable")
-            offsets = np.searchsorted(rows[order], np.arange(part.num_rows + 1))
-            packed = pa.array([row.tobytes() for row in rotated.astype("<i2")], pa.binary())
-            yield (
-                part.drop_columns("centre")
-                .append_column("rotated", packed)
-                .append_column("cells", pa.ListArray.from_arrays(offsets, cells[order]))
-            )
+            same = (pc.field("dimensions") == dimensions) & (pc.field("splits") == splits)
+            yield _located(batch.filter(same), _blocks(settings, dimensions, splits))
+
+
+def _located(batch: pa.RecordBatch, blocks: list[_Block]) -> pa.RecordBatch:
+    values, norms = _scaled(batch["embedding"])
+    centred = values / norms[:, None] - _matrix(batch["centre"])
+    rotated = np.rint(centred @ _rotation(values.shape[1]) * _SCALE)
+    rows, cells = zip(*(block.cells_near(rotated) for block in blocks))
+    rows = np.concatenate(rows)
+    cells = np.concatenate([(number << _MAX_SPLITS) + own for number, own in enumerate(cells)])
+    order = np.argsort(rows, kind="stable")
+    offsets = np.searchsorted(rows[order], np.arange(batch.num_rows + 1))
+    packed = pa.array([row.tobytes() for row in rotated.astype("<i2")], pa.binary())
+    return (
+        batch.drop_columns("centre")
+        .append_column("rotated", packed)
+        .append_column("cells", pa.ListArray.from_arrays(offsets, cells[order]))
+    )
 
 
 def _link_tile(settings: PigeonholeSettings, tile: pa.Table) -> pa.Table:
@@ -276,10 +278,8 @@ def _link_tile(settings: PigeonholeSettings, tile: pa.Table) -> pa.Table:
             neighbours[right] += copies[left] @ pairs
             rows, columns = np.nonzero(pairs & (roots[left, None] != roots[right]))
             merge_sets(roots, left[rows], right[columns])
-    smallest = nodes.copy()
-    np.minimum.at(smallest, roots, nodes)
-    found = {"neighbours": neighbours, "source": nodes, "target": smallest[roots]}
-    return pa.table({"point_id": tile["point_id"], **found}).filter(neighbours > 0)
+    found = pa.table({"source": nodes, "target": nodes[roots], "neighbours": neighbours})
+    return found.filter(neighbours > 0)
 
 
 def _close_pairs(

@@ -12,10 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotmend.operators.graph import connected_components
+from lotmend.operators.joins import attach
+from lotmend.session import work_table
+
+
+def numbered_nodes(distinct: DataFrame, name: str) -> DataFrame:
+    """Store the rows with a ``node`` number each. Once stored, no retried task can change it."""
+    return work_table(distinct.withColumn("node", F.monotonically_increasing_id()), name)
 
 
 def into_tiles(members: DataFrame, first_partner: Column, last_partner: Column) -> DataFrame:
-    """A copy of each member for every chunk that its own ``chunk`` is to meet, with its ``tile``."""
+    """A copy of each member, with its ``tile``, for every chunk that its ``chunk`` is to meet."""
     chunk, partner = F.col("chunk"), F.col("partner")
     tile = F.struct(F.least(chunk, partner).alias("low"), F.greatest(chunk, partner).alias("high"))
     copies = members.withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
@@ -42,7 +49,9 @@ def merge_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
-def with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id``: the smallest node that links lead to from a row's ``node``."""
-    labelled = rows.join(connected_components(links), "node", "left")
-    return labelled.withColumn("component_id", F.coalesce("component", "node")).drop("component")
+def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each ``node`` a ``component_id``: the smallest ``first_id`` that links lead to."""
+    rooted = nodes.join(connected_components(links), "node", "left")
+    rooted = rooted.withColumn("component", F.coalesce("component", "node"))
+    smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return attach(rooted, smallest, ["component"], "inner").drop("component")

@@ -23,12 +23,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotmend.llm import corpus
 from lotmend.llm.corpus import ROW_KEY
-from lotmend.llm.links import into_tiles, merge_sets, tile_sides, with_components
+from lotmend.llm.links import into_tiles, merge_sets, numbered_nodes, tile_sides, with_components
 from lotmend.llm.words import WHITESPACE, Words, combine, mix, text_slices
 from lotmend.operators.joins import attach
 from lotmend.session import work_table
@@ -80,8 +81,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     has none and links with nothing. The component is the smallest id that links lead to, and the
     document with that id is kept.
 
-    Rows that share an id are one document, linked wherever one of its texts is. A row without an
-    id links with nothing, has a null component and is kept.
+    Rows that share an id are judged each by its own text. A row without an id links with nothing,
+    has a null component and is kept.
     """
     return _components(docs, settings).select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -97,114 +98,111 @@ def drop_near_duplicates(
 def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     texts = corpus.keyed_texts(docs)
     sketches = work_table(texts.mapInArrow(partial(_sketch, settings), _SKETCH), "sketches")
-    linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    first = F.min(F.struct(F.col("doc_id").alias("node"), "text_key", "n_shingles", "halves"))
-    nodes = linkable.groupBy("set_digest").agg(first.alias("first"))
-    nodes = work_table(nodes.select("set_digest", "first.*"), "distinct-sets")
-    copies = linkable.select("doc_id", "set_digest").join(nodes, "set_digest")
+    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    first = F.min(F.struct(F.col("doc_id").alias("first_id"), "text_key", "n_shingles", "halves"))
+    sets = sketches.where(linkable).groupBy("set_digest").agg(first.alias("first"))
+    nodes = numbered_nodes(sets.select("set_digest", "first.*"), "distinct-sets")
 
     members = _bucket_members(nodes)
     candidates = _with_texts(members, nodes, texts)
     followers = _follow_leaders(candidates, settings)
-    remaining = _remaining_links(members, candidates, followers, settings)
-    links = remaining.union(followers.select("node", "group")).union(copies.select("doc_id", "node"))
-
-    rows = sketches.select(*ROW_KEY, "n_shingles", F.col("doc_id").alias("node"))
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return with_components(rows, links).withColumn("kept", kept)
+    pools = _pools(members, followers)
+    links = _links_in_pools(pools, candidates, settings).union(followers.select("node", "group"))
+
+    components = with_components(nodes.select("node", "set_digest", "first_id"), links)
+    own_id = F.col("doc_id")
+    component = F.when(linkable, F.col("component_id")).otherwise(own_id)
+    return sketches.join(components, "set_digest", "left").withColumns(
+        {"component_id": component, "kept": own_id.eqNullSafe(component)}
+    )
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several, with the bucket's ``leader``.
+    """Each ``node`` of each ``bucket`` that has several, with the bucket's most typical node.
 
     A half key that no other node has cannot be part of a shared table key, so it is dropped
     before the pairs are formed. A node is the more typical, the more nodes share its half keys.
     """
-    halves = nodes.select("node", "text_key", F.explode("halves").alias("half"))
+    halves = nodes.select("node", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1)
     usable = (
         attach(halves, shared, ["half"], "inner")
-        .groupBy("node", "text_key")
+        .groupBy("node")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("typical"))
     )
     later_halves = F.slice("halves", F.col("index") + 2, F.size("halves"))
     keyed = (
-        usable.select("*", F.posexplode("halves").alias("index", "first"))
+        work_table(usable.where(F.size("halves") > 1), "shared-halves")
+        .select("*", F.posexplode("halves").alias("index", "first"))
         .select("node", "typical", "first", F.explode(later_halves).alias("second"))
         .select("node", "typical", F.xxhash64("first", "second").alias("bucket"))
     )
-    leaders = (
+    best = (
         keyed.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.max_by("node", _rank()).alias("leader"), F.max(_rank()))
+        .agg(F.count("*").alias("size"), F.max(F.struct("typical", "node")).alias("best"))
         .where(F.col("size") > 1)
-        .toDF("bucket", "size", "leader", "rank")
     )
-    members = attach(keyed.select("bucket", "node"), leaders.drop("size"), ["bucket"], "inner")
+    members = attach(keyed, best, ["bucket"], "inner").select("bucket", "node", "best")
     return work_table(members, "bucket-members")
 
 
-def _rank() -> Column:
-    """Orders nodes by how typical they are, and equally typical ones by a hash."""
-    return F.shiftleft("typical", 20) + F.pmod(F.xxhash64("node"), F.lit(1 << 20))
-
-
 def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with their text and the best leader of their buckets."""
-    leaders = members.groupBy("node").agg(F.max_by("leader", "rank").alias("leader"))
+    """The nodes that share a bucket, each with its ``text`` and its ``leader``."""
+    leaders = members.groupBy("node").agg(F.max("best")["node"].alias("leader"))
     wanted = work_table(nodes.drop("set_digest").join(leaders, "node"), "candidates")
-    found = texts.withColumnRenamed("doc_id", "node").join(wanted, ["node", "text_key"])
+    found = texts.withColumnRenamed("doc_id", "first_id").join(wanted, ["first_id", "text_key"])
     return work_table(found, "candidate-texts")
 
 
 def _follow_leaders(candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Each ``node`` with its ``group``: its leader if the two are linked, and otherwise itself."""
-    leaders = candidates.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
-    pairs = candidates.select("node", "leader", "text").join(leaders, "leader")
+    leads = F.col("node") == F.col("leader")
+    leaders = candidates.select("node", "text").toDF("leader", "leader_text")
+    pairs = candidates.where(~leads).select("node", "leader", "text").join(leaders, "leader")
     checked = pairs.mapInArrow(partial(_check_leaders, settings), "node long, group long")
-    return work_table(checked, "followers")
+    return work_table(checked.union(candidates.where(leads).select("node", "leader")), "followers")
 
 
-def _remaining_links(
-    members: DataFrame, candidates: DataFrame, followers: DataFrame, settings: MinHashSettings
-) -> DataFrame:
-    """Links that connect groups.
+def _pools(members: DataFrame, followers: DataFrame) -> DataFrame:
+    """The nodes of the buckets that have several groups.
 
-    Every bucket with several groups joins the ``pool`` of its largest group, so a text travels
-    once per pool and not once per table. That group's nodes get negative chunks, which meet only
-    the chunks of the other nodes.
+    Each such bucket joins the ``pool`` of its largest group, so that a text travels once per pool
+    and not once per table.
     """
     sized = attach(followers, followers.groupBy("group").count(), ["group"], "inner")
     grouped = members.select("bucket", "node").join(sized, "node")
-    weight = F.shiftleft("count", 20) + F.pmod(F.xxhash64("group"), F.lit(1 << 20))
-    mixed = (
-        grouped.groupBy("bucket")
-        .agg(F.max_by("group", weight).alias("pool"), (F.min("group") < F.max("group")).alias("mixed"))
-        .where("mixed")
-    )
-    pooled = attach(grouped, mixed, ["bucket"], "inner").select("pool", "node", "group").distinct()
-    pooled = work_table(pooled, "pools")
+    largest = F.max(F.struct("count", "group"))["group"].alias("pool")
+    is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
+    mixed = grouped.groupBy("bucket").agg(largest, is_mixed).where("is_mixed")
+    pooled = attach(grouped, mixed, ["bucket"], "inner").select("pool", "node", "group")
+    return work_table(pooled.distinct(), "pools")
 
+
+def _links_in_pools(
+    pools: DataFrame, candidates: DataFrame, settings: MinHashSettings
+) -> DataFrame:
+    """Links between groups. A pool's own group gets negative chunks, which meet only the others."""
     inside = F.col("group") == F.col("pool")
 
     def chunks_for(wanted: Column) -> Column:
         total = F.sum(F.when(wanted, F.col("n_shingles") + _NODE_WEIGHT))
         return F.least(F.ceil(total / settings.chunk_shingles), F.count_if(wanted))
 
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return _link_tile(settings, tile)
+
     chunk_counts = (
-        pooled.join(candidates.select("node", "n_shingles"), "node")
+        pools.join(candidates.select("node", "n_shingles"), "node")
         .groupBy("pool")
         .agg(chunks_for(inside).alias("inner"), chunks_for(~inside).alias("outer"))
     )
-    spread, inner, outer = F.xxhash64("node", "text_key"), F.col("inner"), F.col("outer")
+    spread, inner, outer = F.xxhash64("node"), F.col("inner"), F.col("outer")
+    chunk = F.when(inside, -1 - F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
     chunked = (
-        attach(pooled, chunk_counts, ["pool"], "inner")
-        .join(candidates.select("node", "text_key", "halves", "text"), "node")
-        .withColumn("chunk", F.when(inside, -1 - F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)))
+        attach(pools, chunk_counts, ["pool"], "inner")
+        .join(candidates.select("node", "halves", "text"), "node")
+        .withColumn("chunk", chunk)
     )
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _link_tile(settings, tile)
-
     tiles = into_tiles(chunked, F.when(inside, 0).otherwise(-inner), outer - 1)
     return tiles.groupBy("pool", "tile").applyInArrow(link_tile, _LINK)
 
@@ -249,7 +247,9 @@ def _sketch(
         )
 
 
-def _similar(settings: MinHashSettings, shared, size, other_size):
+def _similar(
+    settings: MinHashSettings, shared: ArrayLike, size: ArrayLike, other_size: ArrayLike
+) -> ArrayLike:
     return 100 * shared >= settings.min_percent * (size + other_size - shared)
 
 

@@ -13,10 +13,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from lotmend.llm import corpus
 from lotmend.llm.tokenizer import Tokenizer
@@ -26,7 +24,6 @@ CAPACITY = 2048
 DOCS_PER_SHARD = 50_000
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
-_PLACE = ("sequence_id", "offset")
 _SEQUENCES_PER_SHARD = 1 << 36
 
 
@@ -72,13 +69,13 @@ def place_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     Pieces are dealt out in turn, so no id or source can overload a shard. Spark sorts each shard,
     and its task holds nothing but the numbers of the open sequences.
     """
-    pieces = pieces.drop(*_PLACE)
-    schema = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACE)])
-    return (
+    first_sequence = F.spark_partition_id().cast("long") * _SEQUENCES_PER_SHARD
+    unplaced = (
         pieces.repartition(shards)
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-        .mapInArrow(partial(_place, capacity), schema)
+        .withColumns({"sequence_id": first_sequence, "offset": F.lit(0).cast("long")})
     )
+    return unplaced.mapInArrow(partial(_place, capacity), unplaced.schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -174,9 +171,8 @@ def _cut(
 
 def _place(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bins = OpenBins(capacity)
-    first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_SHARD
     for batch in batches:
         places = [bins.place(length) for length in batch["length"].to_pylist()]
         numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
-        placed = batch.append_column("sequence_id", pa.array(first_id + numbers))
-        yield placed.append_column("offset", pa.array(offsets))
+        placed = {"sequence_id": batch["sequence_id"].to_numpy() + numbers, "offset": offsets}
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | placed)

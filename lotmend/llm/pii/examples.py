@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Callable
 
 from lotmend.llm.pii import lexicon
 from lotmend.llm.pii.patterns import Span, luhn_sum
@@ -25,8 +26,8 @@ _NOTATIONS = {
         "|{local} (at) {word} (dot) {domain}",
         "|{local}(at){word}.{domain}",
         "|{local} [at] {word}.{domain}",
-        "|{word} at {word} dot {domain}",
-        "|{word} dot {word} at {word} dot {domain}",
+        "|{user} at {word} dot {domain}",
+        "|{user} dot {word} at {word} dot {domain}",
     ),
     "ip": (
         "|{byte}.{byte}.{byte}.{byte}",
@@ -148,7 +149,8 @@ class _Writer:
             "HEX": lambda: f"{draw.getrandbits(160):X}",
             "card": lambda: self.card(valid=True),
             "bad_card": lambda: self.card(valid=False),
-            "local": self.one_of(["{word}", "{word}.{word}", "{word}##", "{word}.##", "{given}"]),
+            "user": lambda: draw.choice((self.word(), draw.choice(lexicon.GIVEN_NAMES))),
+            "local": self.one_of(["{user}", "{user}.{word}", "{word}##", "{word}.##", "{given}"]),
             "host": self.one_of(["{word}", "{word}", "{word}.{word}", "{word}#.{word}"]),
             "joint": self.one_of([" ", ": ", ": ", " {word} "]),
             "domain": self.one_of(lexicon.TOP_LEVEL_DOMAINS),
@@ -160,7 +162,7 @@ class _Writer:
             cases = (str.lower, str.lower, str.title, str.upper)
             self.parts[name] = self.one_of([case(word) for word in words for case in cases])
 
-    def one_of(self, notations: list[str]):
+    def one_of(self, notations: list[str]) -> Callable[[], str]:
         return lambda: self.fill(self.random.choice(notations))
 
     def fill(self, notation: str) -> str:

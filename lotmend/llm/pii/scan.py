@@ -113,6 +113,6 @@ def _spans(model: SpanModel, texts: pa.Array) -> list[list[_Found]]:
             covered[start:end] = b"\x01" * (end - start)
         added = [span for span in entities if not all(covered[span.start : span.end])]
         for spans, by_pattern in ((matches, True), (added, False)):
-            found[owner] += [(kind, shift + start, shift + end, by_pattern) for kind, start, end in spans]
+            found[owner] += [(s.kind, shift + s.start, shift + s.end, by_pattern) for s in spans]
     order = {kind: place for place, kind in enumerate(dict.fromkeys(PATTERN_KINDS + model.kinds))}
     return [sorted(spans, key=lambda span: (order[span[0]], span[1])) for spans in found]

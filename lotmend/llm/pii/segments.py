@@ -19,6 +19,7 @@ MAX_TOKENS = 16
 FEATURE_BUCKETS = 1 << 18
 
 _TOKEN = re.compile(r"\w+|\S")
+_BANK_ACCOUNT_START = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]*")
 _CLASS_OF = {word: name for name, words in (WORD_CLASSES | CUES).items() for word in words}
 _CUE_NUMBERS = {name: number for number, name in enumerate([*CUES, "title"], 1)}
 _CUE_REACH = 4
@@ -54,7 +55,7 @@ def _traits(token: str) -> _Traits:
     if digits == token:
         coarse, detail = "number", min(len(token), 20)
     elif digits:
-        coarse, detail = "code", re.fullmatch(r"[A-Z]{2}[0-9]{2}[A-Z0-9]*", token) and len(token) > 4
+        coarse, detail = "code", _BANK_ACCOUNT_START.fullmatch(token) and len(token) > 4
     elif is_word:
         case = "lower" if token.islower() else "title" if token.istitle() else "other"
         coarse, detail = case + word_class, len(token) == 1
@@ -74,6 +75,18 @@ def _traits(token: str) -> _Traits:
     )
 
 
+class _Whole(NamedTuple):
+    """What is known about segments as a whole. It is extended one token at a time."""
+
+    fine: np.ndarray
+    coarse: np.ndarray
+    inner_kinds: np.ndarray
+    digits: np.ndarray
+    luhn: np.ndarray
+    shifted_luhn: np.ndarray
+    over_a_byte: np.ndarray
+
+
 @dataclass(frozen=True)
 class Candidates:
     """Segments by their first token and their length, each with a row of feature numbers."""
@@ -118,31 +131,45 @@ class Tokens:
         first = first[traits.can_start[first] > 0]
         anchored = np.isin(self._cue[first], [_CUE_NUMBERS[cue] for cue in _NAME_CUES])
         within_line = np.ones(len(first), bool)
-        fine = coarse = inner = digits = luhn = shifted_luhn = over_a_byte = np.zeros_like(first)
+        # Whether the first token touches the one before it is context, and not part of the shape.
+        whole = _Whole(
+            traits.fine[first],
+            traits.coarse[first],
+            np.zeros_like(first),
+            traits.digits[first],
+            traits.luhn[first],
+            traits.shifted_luhn[first],
+            traits.over_a_byte[first],
+        )
         found = []
         for length in range(1, MAX_TOKENS + 1):
             last = np.minimum(first + length - 1, self.count - 1)
+            whole = self._extended(whole, last) if length > 1 else whole
             within_line &= traits.coarse[last] > 0
             anchored |= traits.anchor[last] > 0
-            # Whether the first token touches the one before it is context, not shape.
-            fine = combine(fine, (self._fine if length > 1 else traits.fine)[last])
-            coarse = combine(coarse, (self._coarse if length > 1 else traits.coarse)[last])
-            inner = inner | (1 << (self._coarse[last] % 61 if length > 1 else 61))
-            digits = digits + traits.digits[last]
-            odd = traits.digits[last] % 2 == 1
-            luhn, shifted_luhn = (
-                np.where(odd, shifted_luhn, luhn) + traits.luhn[last],
-                np.where(odd, luhn, shifted_luhn) + traits.shifted_luhn[last],
-            )
-            over_a_byte = over_a_byte | traits.over_a_byte[last]
             at = np.flatnonzero(within_line & anchored & (traits.is_word[last] > 0))
-            whole = (fine, coarse, inner, digits, (digits >= 13) & (luhn % 10 == 0), over_a_byte)
-            features = self._features(first[at], last[at], *(values[at] for values in whole))
+            features = self._features(first[at], last[at], _Whole(*(part[at] for part in whole)))
             found.append((first[at], np.full(len(at), length), features))
         return Candidates(*map(np.concatenate, zip(*found)))
 
-    def _features(self, first, last, fine, coarse, inner, digits, passes_luhn, over_a_byte):
+    def _extended(self, whole: _Whole, token: np.ndarray) -> _Whole:
+        traits = self._traits
+        # An odd number of further digits swaps which of the earlier ones are doubled.
+        odd = traits.digits[token] % 2 == 1
+        return _Whole(
+            combine(whole.fine, self._fine[token]),
+            combine(whole.coarse, self._coarse[token]),
+            whole.inner_kinds | (1 << self._coarse[token] % 61),
+            whole.digits + traits.digits[token],
+            np.where(odd, whole.shifted_luhn, whole.luhn) + traits.luhn[token],
+            np.where(odd, whole.luhn, whole.shifted_luhn) + traits.shifted_luhn[token],
+            whole.over_a_byte | traits.over_a_byte[token],
+        )
+
+    def _features(self, first: np.ndarray, last: np.ndarray, whole: _Whole) -> np.ndarray:
         """Hashed features of whole segments and of the tokens around them."""
+        fine, coarse, inner, digits, luhn, _, over_a_byte = whole
+        passes_luhn = (digits >= 13) & (luhn % 10 == 0)
         kind, cue = self._traits.coarse, self._cue[first]
         before, after = kind[first - 1], self._coarse[last + 1]
         second_before = kind[first - 2] * (before > 0)

@@ -79,7 +79,8 @@ class SpanModel:
             part = tokens.candidates(np.arange(first, min(first + _TOKENS_AT_ONCE, tokens.count)))
             scores = self.scores(part.features)
             rows, kinds = np.nonzero(scores > least)
-            columns = (part.first[rows], (part.first + part.length)[rows], kinds, scores[rows, kinds])
+            starts = part.first[rows]
+            columns = (starts, starts + part.length[rows], kinds, scores[rows, kinds])
             entities += sorted(zip(*(column.tolist() for column in columns)))
         return entities
 
@@ -137,9 +138,10 @@ class Lattice:
         # All lines advance together, one token at a time.
         depth = np.arange(tokens.count) - tokens.line_starts[tokens.line]
         self._is_bound = tokens.start < 0
+        depth[self._is_bound] = -1
         self._steps = [
-            (np.flatnonzero((depth == step) & ~self._is_bound), np.flatnonzero(depth[self.first] == step))
-            for step in range(depth.max())
+            (np.flatnonzero(depth == step), np.flatnonzero(depth[self.first] == step))
+            for step in range(depth.max() + 1)
         ]
 
     def gradients(self, model: SpanModel) -> tuple[np.ndarray, np.ndarray]:

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotmend.functions.columns import any_of
 from lotmend.llm import corpus
 from lotmend.operators.joins import attach
 from lotmend.operators.sequences import number_positions
@@ -56,7 +57,7 @@ def format_preferences(
     * and otherwise ``ok``.
 
     Turns are matched by their order, so their numbers may have gaps. Those that tie go by role
-    and text, those without a number come last, and repeated rows count once. A null text is
+    and a hash of the text, unnumbered ones come last, and repeated rows count once. A null text is
     empty, and a null role is the template's ``missing_role``. A row without ``conv_id`` belongs
     to no pair and is left out. Further columns are ignored.
 
@@ -126,9 +127,9 @@ def _verdicts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         F.max(F.when(F.col(f"{side}.role") == template.trained_role, position).otherwise(0))
         for side in (CHOSEN, REJECTED)
     )
-    said = F.concat_ws(" ", *(f"{side}.{field}" for side in (CHOSEN, REJECTED) for field in ("role", "text")))
+    said = [F.col(side)[field] for side in (CHOSEN, REJECTED) for field in ("role", "text")]
     markers = [marker for marker in (template.before_role, template.end) if marker.strip()]
-    has_marker = F.exists(F.lit(markers).cast("array<string>"), lambda marker: said.contains(marker))
+    has_marker = any_of(text.contains(marker) for text in said for marker in markers)
     status = (
         F.when(prompt_turns == F.col("turns"), "identical")
         .when(F.col("last_answer") <= prompt_turns, "no_answer")
@@ -152,7 +153,7 @@ def _render(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(header, turn["text"], F.lit(template.end + template.separator))
 
 
-def _trained_span(turn: Column, template: ChatTemplate, so_far: Window) -> Column:
+def _trained_span(turn: Column, template: ChatTemplate, so_far: WindowSpec) -> Column:
     end = F.sum(F.length(_render(turn, template))).over(so_far) - len(template.separator)
     start = end - len(template.end) - F.length(turn["text"])
     span = F.struct(start.alias("start"), end.alias("end"))

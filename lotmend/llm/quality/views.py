@@ -54,10 +54,8 @@ def document_views(docs: DataFrame, fields: Sequence[str] = ("source", "lang"))
         fields: The columns that describe a page. Null is a value like any other.
     """
     hashed = (F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in fields)
-    buckets = F.array(*(F.pmod(value, F.lit(_FIELD_BUCKETS)) for value in hashed))
-    rows = docs.select(
-        corpus.doc_id(), corpus.text_key(), corpus.text(), buckets.cast("array<int>").alias("fields")
-    )
+    buckets = F.array(*(F.pmod(value, _FIELD_BUCKETS) for value in hashed)).cast("array<int>")
+    rows = docs.select(corpus.doc_id(), corpus.text_key(), corpus.text(), buckets.alias("fields"))
     schema = "doc_id long, text_key long, has_words boolean, content binary, metadata binary"
     return rows.mapInArrow(_describe, schema)
 

@@ -70,7 +70,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's key phrases and licences, and the best coverage of a template as its score."""
+    """Each document's key phrases and licences, scored by the best coverage of a template."""
     found = find_licenses(read_table(spark, data_dir, "documents"))
     findings = F.col("findings")
     base = F.filter(findings, lambda finding: finding["key_phrase"])

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType
 from lotmend.functions.columns import let
 from lotmend.llm import corpus
 from lotmend.operators.joins import attach, prefilter
-from lotmend.schemas import INT, TEXT, record
+from lotmend.schemas import INT, TEXT, record, records
 from lotmend.session import work_table
 from lotmend.sources.stored import StoredTable
 
@@ -82,9 +82,8 @@ REDACTED = "[SECRET]"
 
 # A match's place in code points, and that of the secret in it in bytes. Ends are exclusive.
 _PLACES = {"start": INT, "end": INT, "secret_start": INT, "secret_end": INT}
-SCAN = record(
-    blob=BinaryType(), rule_versions=ArrayType(TEXT), findings=ArrayType(record(rule=TEXT, **_PLACES))
-)
+_FINDINGS = records(rule=TEXT, **_PLACES)
+SCAN = record(blob=BinaryType(), rule_versions=ArrayType(TEXT), findings=_FINDINGS)
 
 
 class BlobLedger:
@@ -110,15 +109,21 @@ class BlobLedger:
         self._scan_unseen(versions, rows)
         return self._with_findings(rows).select("key.*", "findings")
 
-    def redact(self, versions: DataFrame, mark: str = REDACTED) -> DataFrame:
+    def redact(
+        self, versions: DataFrame, mark: str = REDACTED, length_column: str | None = None
+    ) -> DataFrame:
         """All rows and columns, with ``mark`` in place of each secret in ``text``.
 
-        Secrets that overlap get one mark. Other texts, null ones too, stay as they are.
+        Secrets that overlap get one mark, and a changed row gets its new length in
+        ``length_column``, if given. Other rows, those with a null text too, stay as they are.
         """
         self._scan_unseen(versions, versions.select(_blob()))
         rows = self._with_findings(corpus.boxed(versions, _blob()))
         row, findings = F.col("row"), F.col("findings")
         cleaned = row.withField("text", _redacted(row["text"], findings, mark))
+        if length_column:
+            length = F.length(cleaned["text"]).cast(versions.schema[length_column].dataType)
+            cleaned = cleaned.withField(length_column, length)
         chosen = F.when(F.size(findings) > 0, cleaned).otherwise(row)
         return rows.select(chosen.alias("row")).select("row.*")
 
@@ -142,7 +147,8 @@ class BlobLedger:
         )
         due = work_table(due, "unseen-blobs")
         if not due.isEmpty():
-            self.scans.append(self._scan(_once_each(prefilter(texts, due, "blob")).join(due, "blob")))
+            unseen = _once_each(prefilter(texts, due, "blob")).join(due, "blob")
+            self.scans.append(self._scan(unseen))
 
     def _scan(self, blobs: DataFrame) -> DataFrame:
         """Ledger rows for blobs, from the rules that are ``due`` for each.

@@ -55,7 +55,8 @@ class TokenCountCache:
         digest = corpus.content_digest(text).alias("content_digest")
         size = F.octet_length(text).cast("long").alias("n_bytes")
         rows = work_table(docs.select(corpus.doc_id(), digest, size), "text-digests")
-        self.last_encoded = self._add_misses(docs.select(digest, text.alias("text")), rows, tokenizer)
+        texts = docs.select(digest, text.alias("text"))
+        self.last_encoded = self._add_misses(texts, rows, tokenizer)
         counted = rows.join(self._known(tokenizer), "content_digest")
         return counted.select("doc_id", "n_bytes", "n_tokens")
 

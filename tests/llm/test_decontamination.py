@@ -47,11 +47,10 @@ def test_the_sample(spark, sample_dir):
 
 def test_two_substitutions_are_found_anywhere_and_three_are_too_many(spark, shuffled_joins):
     changes = [places for count in range(4) for places in combinations(range(13), count)]
-    texts = [
-        "lead " * (i % 9) + ", ".join("other" if at in places else w.upper() for at, w in enumerate(ITEM))
-        for i, places in enumerate(changes)
-    ]
-    found = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, [(7, " ".join(ITEM))]))
+    variants = (["x" if at in places else w for at, w in enumerate(ITEM)] for places in changes)
+    texts = ["lead " * (i % 9) + ", ".join(words).upper() for i, words in enumerate(variants)]
+    items = benchmark(spark, [(7, " ".join(ITEM))])
+    found = find_overlaps(documents(spark, enumerate(texts)), items)
     expected = [(i, i % 9, 7, len(places)) for i, places in enumerate(changes) if len(places) <= 2]
     assert bag(found.drop("text_key")) == Counter(expected)
     assert not re.search("Python|Pandas|Arrow", executed_plan(found))

@@ -13,7 +13,11 @@ from lotmend.llm.licenses.automaton import SuffixAutomaton
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import bag, read_rows
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 SEQUENCE = st.lists(st.integers(0, 2), max_size=12)
 
 
@@ -34,8 +38,12 @@ def scan(spark, texts, *options):
 @given(st.lists(SEQUENCE, max_size=4), SEQUENCE)
 def test_matching_statistics(sequences, text):
     def ends(run):
-        places = ((n, [e for e in range(1, len(s) + 1) if s[:e][-len(run) :] == run]) for n, s in enumerate(sequences))
-        return {number: found for number, found in places if found}
+        places = {}
+        for number, sequence in enumerate(sequences):
+            for end in range(1, len(sequence) + 1):
+                if sequence[:end][-len(run) :] == run:
+                    places.setdefault(number, []).append(end)
+        return places
 
     automaton = SuffixAutomaton(sequences)
     for end, (state, length) in enumerate(automaton.matching_statistics(text), 1):
@@ -81,7 +89,8 @@ def test_runs_are_chained_across_changes(spark):
 def test_key_phrases_count_at_every_place(spark):
     texts = ["CC-BY-NC-SA, cc_by_nc", "cc by ncé cc by", "nc", "no no no no"]
     mixed, *others = scan(spark, texts)
-    assert [(f.first_word, f.label) for f in mixed] == [(0, "cc-by-nc"), (0, "cc-by-nc-sa"), (4, "cc-by-nc")]
+    places = [(finding.first_word, finding.label) for finding in mixed]
+    assert places == [(0, "cc-by-nc"), (0, "cc-by-nc-sa"), (4, "cc-by-nc")]
     assert others == [[], [], []]
     own = scan(spark, texts, [Template("refusal", "no no no", key_phrase=True)])
     assert [finding.first_word for finding in own[3]] == [0, 1]

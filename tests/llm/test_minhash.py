@@ -24,7 +24,8 @@ def brute_force(rows, width):
         for (a, first), (b, second) in combinations(sets.items(), 2)
         if first and 100 * len(first & second) >= 80 * len(first | second)
     )
-    return Counter((i, len(sets[i]), to, i == to) for i, to in smallest_reachable(sets, links).items())
+    components = smallest_reachable(sets, links)
+    return Counter((i, len(sets[i]), first, i == first) for i, first in components.items())
 
 
 def changed(text, count, dice):

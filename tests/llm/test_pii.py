@@ -29,6 +29,7 @@ def passes_luhn(text):
     return sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits(text)[::-1])) % 10 == 0
 
 
+PARTS = [*"a_@.+- (é01", "@b.c", "1.", "256.", "4111 1111 ", "1111"]
 PLAIN_PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
@@ -52,7 +53,7 @@ def found_texts(spark, texts, model=None):
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a_@.+- (é01", "@b.c", "1.", "256.", "4111 1111 ", "1111"]), max_size=40))
+@given(st.lists(st.sampled_from(PARTS), max_size=40))
 def test_patterns(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 

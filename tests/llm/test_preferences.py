@@ -19,7 +19,7 @@ ASK, YES, NO = ("user", "Is it so?"), ("assistant", "Yes 🙂"), ("assistant", "
 
 
 def turns(spark, conversations, step=1):
-    rows = [(i, n * step, *turn) for i, said in conversations.items() for n, turn in enumerate(said)]
+    rows = [(i, n * step, *turn) for i in conversations for n, turn in enumerate(conversations[i])]
     return small_table(spark, rows, TURN)
 
 

@@ -57,7 +57,8 @@ def test_logistic_regression_recovers_known_weights():
 def test_odd_rows(spark, odd_docs):
     known = documents(spark, [(100 + i, prose(i) if i % 3 else junk(i)) for i in range(30)])
     verdicts = [(100 + i, int(i % 3 > 0)) for i in range(30)]
-    labels = labels_of(spark, [*verdicts * 2, (4, 0), (4, 1), (5, None), (None, 0), (999, 0), (1, 1)])
+    unusable = [(4, 0), (4, 1), (5, None), (None, 0), (999, 0), (1, 1)]
+    labels = labels_of(spark, verdicts * 2 + unusable)
     docs = odd_docs.unionByName(known, allowMissingColumns=True)
     kept = quality.drop_low_quality(docs, labels, quality.CoTrainingSettings(exchanges=1))
     assert kept.columns == odd_docs.columns

@@ -13,8 +13,9 @@ from lotmend.llm.secret_scan import GENERIC_RULES, BlobLedger, Rule
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import Stopped, bag, read_rows, stopping_before
 
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (ASSIGNMENT, 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]+)", 24),
 }
@@ -41,7 +42,7 @@ def ledger(spark, tmp_path):
 
 
 def test_random_texts(spark, ledger):
-    parts = ["token", "API_KEY", "ſecret", "=", ": ", '"', "abc", "🙂", " ", "\n", HEX[:12], ACCESS[:11]]
+    parts = ["token", "API_KEY", "ſecret", ": ", "abc", *'="🙂 \n', HEX[:12], ACCESS[:11]]
     dice = random.Random(2)
     texts = ["".join(dice.choices(parts, k=80)) for _ in range(300)] + [f"é {HEX}" * 20_000]
     found = ledger.find_secrets(documents(spark, enumerate(texts))).collect()
@@ -71,8 +72,8 @@ def test_known_formats_are_found_and_redacted(spark, ledger):
     }
     texts = [f"Я {frame.format(secret)} 🙂" for frame, secret in secrets.values()]
     docs = documents(spark, enumerate(texts))
-    kinds = [[span[0] for span in spans(row)] for row in sorted(ledger.find_secrets(docs).collect())]
-    assert kinds == [[kind] for kind in secrets]
+    found = sorted(ledger.find_secrets(docs).collect())
+    assert [[span[0] for span in spans(row)] for row in found] == [[kind] for kind in secrets]
     redacted = [row.text for row in ledger.redact(docs).orderBy("doc_id").collect()]
     assert redacted == [f"Я {frame.format('[SECRET]')} 🙂" for frame, _ in secrets.values()]
 
@@ -104,7 +105,7 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path, shuffle
 
 def test_odd_rows(ledger, odd_docs, no_docs):
     assert ledger.find_secrets(no_docs).collect() == []
-    found = Counter((row.doc_id, len(row.findings)) for row in ledger.find_secrets(odd_docs).collect())
-    assert found == Counter((doc_id, 0) for doc_id, _ in ODD_ROWS)
+    found = ledger.find_secrets(odd_docs).selectExpr("doc_id", "size(findings)")
+    assert bag(found) == Counter((doc_id, 0) for doc_id, _ in ODD_ROWS)
     redacted = ledger.redact(odd_docs)
     assert (redacted.columns, bag(redacted)) == (odd_docs.columns, bag(odd_docs))
