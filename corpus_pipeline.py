@@ -12,7 +12,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotmend.llm import decontamination, minhash, packing, quality
 from lotmend.llm.queries import read_table
@@ -37,9 +36,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark. All rows stay, and ``n_chars`` is the new text's length."""
-    redacted = BlobLedger(spark, new_work_folder(spark, "blob-ledger")).redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a mark. All rows stay, and those without one are unchanged."""
+    ledger = BlobLedger(spark, new_work_folder(spark, "blob-ledger"))
+    return ledger.redact(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
