@@ -69,7 +69,7 @@ def reports(history: DataFrame) -> DataFrame:
 
 
 def reconcile(contracts: DataFrame, lots: DataFrame, history: DataFrame) -> DataFrame:
-    """Each booked or reported pair of a contract and a lot, with a ``finding`` on its last report."""
+    """Each booked or reported pair of contract and lot, with a ``finding`` on its last report."""
     booked = booked_totals(contracts, lots).withColumn("booked", F.lit(True))
     among_reports = F.when(F.col("booked").isNull(), sort_key(log.log_order()))
     last = F.max_by(F.struct("reported_total", "history_id", "accepted"), among_reports)

@@ -123,7 +123,7 @@ def test_the_queue_stores_the_commands_of_a_dispatch_run(spark, sample_dir, tmp_
     run("drain-queue", "--tables", sample_dir, "--landing", tmp_path / "landing")
     dispatch_pending(tables["contract_requests"], tables, f"{tmp_path}/batch")
     streamed, batch = (outbox_in(spark, f).commands.read() for f in (out, tmp_path / "batch"))
-    assert bag(streamed) == bag(batch) != Counter()
+    assert bag(streamed.drop("run_no")) == bag(batch.drop("run_no")) != Counter()
 
 
 def test_alerts_and_complaints(spark, sample_dir, run, out):

@@ -191,6 +191,7 @@ def test_a_cutoff_with_a_zone_is_refused():
 def test_a_text_cannot_close_the_frame_that_it_is_parsed_in(spark):
     # The corrupted responses are made up for the test.
     valid = '{"PAYLOAD":{"STATE":3}}'
-    endings = ['],"x":[1', '],"body":[' + valid, "]}", ",{}]}", f",{valid}", ',{"end of frame":1}]}']
+    endings = ['],"x":[1', '],"body":[' + valid, "]}", ",{}]}", f",{valid}"]
+    endings.append(',{"end of frame":1}]}')
     texts = [f" {valid}\n", *(valid + ending for ending in endings), "null", f"[{valid}]"]
     assert evaluate(spark, json.integer_at("x", "PAYLOAD.STATE"), texts) == [3, *[None] * 8]

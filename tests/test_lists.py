@@ -57,6 +57,7 @@ def test_every_file_is_formatted_as_one_record(spark, tmp_path, piece_size):
     for name, content in {"a": "1\n2\n3\n4\n5", "b": "", "c": "6"}.items():
         (folder / name).write_text(content)
     places = lists.format_files(spark, str(folder), "lines", str(tmp_path))
-    assert written_lines(spark, tmp_path / "formatted/in_list") == ["'1','2','3','4','5'", "", "'6'"]
+    in_lists = written_lines(spark, tmp_path / "formatted/in_list")
+    assert in_lists == ["'1','2','3','4','5'", "", "'6'"]
     assert written_lines(spark, tmp_path / "formatted/plain_text") == ["1,,2,,3,,4,,5,", "", "6,"]
     assert {row.file[-1]: row.first_line for row in places.collect()} == {"a": 1, "b": 2, "c": 3}

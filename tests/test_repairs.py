@@ -265,7 +265,8 @@ def test_repairs_are_delivered_once_and_refusals_explained(cases, tmp_path):
         def transport():
             return nullcontext(lambda command: answer if command.body else 200)
 
-        result = repairs.deliver_repairs(cases["contract_requests"], cases, transport, str(tmp_path))
+        requests = cases["contract_requests"]
+        result = repairs.deliver_repairs(requests, cases, transport, str(tmp_path))
         counts = {name: count for name, count in result.counts.items() if count}
         return counts, bag(result.rows.where("action = 'RESEND'"), "state", "reason", "advance")
 

@@ -193,7 +193,8 @@ def test_resend_effectiveness(check):
 def test_method_transitions(check):
     steps = [(1, 0, SENT), (1, 0, SENT), (1, 1, None), (2, 0, SENT), (2, 2, None), (2, None, INFO)]
     history = log(*((*step, None) for step in steps))
-    check("method_transitions", [(SENT, SENT, 1, 1, 0), (SENT, None, 2, 2, 90)], lot_history=history)
+    expected = [(SENT, SENT, 1, 1, 0), (SENT, None, 2, 2, 90)]
+    check("method_transitions", expected, lot_history=history)
 
 
 def test_result_revisions(check):
@@ -236,7 +237,8 @@ def test_stream_unanswered_results(check):
 
 def test_stream_retry_bursts(check):
     minutes = {1: [-40, -10, 20, 20, 50, 81], 2: [0, 1, 2, 3, 34], 3: [500] * 5}
-    history = log(*((lot, m, SENT if m == 20 else None, None) for lot in minutes for m in minutes[lot]))
+    times = [(lot, minute) for lot in minutes for minute in minutes[lot]]
+    history = log(*((lot, minute, SENT if minute == 20 else None, None) for lot, minute in times))
     expected = [(1, at(-40), at(50), 5, 2), (3, at(500), at(500), 5, 0)]
     check("stream_retry_bursts", expected, lot_history=history)
 
@@ -271,7 +273,10 @@ def test_reconcile_reported_contracts(check):
 
 
 KEYS = {
-    "lots": [(1, 1, 50, "a"), (2, 1, 51, "a"), (3, 2, 51, "a"), (4, 2, None, "A"), (5, None, 50, "")],
+    "lots": [
+        *[(1, 1, 50, "a"), (2, 1, 51, "a"), (3, 2, 51, "a")],
+        *[(4, 2, None, "A"), (5, None, 50, "")],
+    ],
     "lot_history": log(*((lot, 0, SENT, None) for lot in (1, 7, 7, None))),
     "error_info": [(50,), (2,)],
     "contracts": [contract("N1", 50, deal=9), contract("N1", 1), *[contract("N2", 51)] * 2],
@@ -330,7 +335,8 @@ def test_list_near_misses(check):
 
 
 def test_conflicting_rules(check):
-    lists = [(None, [1, 2]), (None, [2, 3]), (None, [3, 1, None]), (None, []), (0, [1, 1]), (0, [1])]
+    lists = [(None, [1, 2]), (None, [2, 3]), (None, [3, 1, None]), (None, [])]
+    lists += [(0, [1, 1]), (0, [1])]
     rules = [(i, cert, None, None, 5, values) for i, (cert, values) in enumerate(lists)]
     check("conflicting_rules", [(0, None, None, None, 5, 3)], feature_rules=rules)
 
