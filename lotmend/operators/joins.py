@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from lotmend.functions.columns import ColumnOrName, all_of
 from lotmend.operators.aggregates import earliest_per_key
+from lotmend.session import work_table
 
 # The most keys that are broadcast to filter a scan: some tens of megabytes as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A key with up to this many partners multiplies its rows too little to need more than Spark does.
+MAX_FAN_OUT = 100
+
 _FILTER_PROBES = 3
 # With this many keys in each 64 bits, a Bloom filter passes about half of the other keys.
 _MAX_KEYS_PER_FILTER_ROW = 32
@@ -111,6 +115,38 @@ def attach_all(df: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataF
     return df.join(partners, list(keys)).unionByName(alone, allowMissingColumns=True)
 
 
+def join_many(
+    df: DataFrame, partners: DataFrame, key: str, pairs_per_share: int = 1_000_000
+) -> DataFrame:
+    """An inner join in which a key may repeat on both sides.
+
+    Adaptive execution splits a key by the bytes that go in, so a few thousand rows a side would
+    make all their millions of pairs in one task. If some key has many partners, the rows of each
+    key with many pairs are dealt into shares, and its partners are repeated for every share.
+    """
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(name))
+
+    fan_outs = counted(partners, "partners")
+    if fan_outs.where(F.col("partners") > MAX_FAN_OUT).isEmpty():
+        return df.join(partners, key)
+    wanted = F.least("rows", F.ceil(F.col("rows") / pairs_per_share * F.col("partners")))
+    heavy = counted(df, "rows").join(fan_outs, key).select(key, wanted.alias("_shares"))
+    heavy = work_table(heavy.where(F.col("_shares") > 1), "heavy-keys")
+    shares = F.coalesce("_shares", F.lit(1))
+    # A fixed number of partitions keeps adaptive execution from merging the small shares again.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, share: Column) -> DataFrame:
+        marked = rows.join(heavy, key, "left").withColumn("_share", share).drop("_shares")
+        return marked.repartition(partitions, key, "_share").hint("merge")
+
+    own = F.pmod(F.xxhash64(*df.columns), shares)
+    every = F.explode(F.sequence(F.lit(0), shares - 1))
+    return dealt(df, own).join(dealt(partners, every), [key, "_share"]).drop("_share")
+
+
 def flag_existing(
     df: DataFrame, other: DataFrame, keys: Sequence[str], name: str, match_nulls: bool = False
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lotmend.operators.joins import join_many
+
 
 def with_new_lot_id(contracts: DataFrame) -> DataFrame:
     """Contracts with their lot under the name that the lots table gives that id."""
@@ -18,15 +20,14 @@ def lot_id_pairs(lots: DataFrame) -> DataFrame:
 def reached_lots(contracts: DataFrame, lots: DataFrame, column: str) -> DataFrame:
     """The distinct pairs of a contracts column's non-null value and a ``lot_id`` it reaches."""
     holders = with_new_lot_id(contracts).select(column, "new_lot_id").dropna().distinct()
-    return holders.join(lot_id_pairs(lots), "new_lot_id").select(column, "lot_id").distinct()
+    return join_many(holders, lot_id_pairs(lots), "new_lot_id").select(column, "lot_id").distinct()
 
 
 def contract_messages(history: DataFrame, lots: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every combination of a message, a lots row of its lot and a contracts row on that lot."""
-    linked = lots.withColumnRenamed("id", "lot_row_id").join(
-        with_new_lot_id(contracts), "new_lot_id"
-    )
-    return history.join(linked, "lot_id").select(
+    signed = with_new_lot_id(contracts).select("contract_number", "contract_sum", "new_lot_id")
+    linked = join_many(signed, lots.withColumnRenamed("id", "lot_row_id"), "new_lot_id")
+    return join_many(history.drop("request", "response"), linked, "lot_id").select(
         "contract_number",
         "contract_sum",
         "lot_row_id",

@@ -10,6 +10,7 @@ from lotmend.functions import log
 from lotmend.functions.columns import nulls_last
 from lotmend.functions.json import parse_object
 from lotmend.functions.times import micros_between
+from lotmend.operators.joins import join_many
 from lotmend.operators.ordered import Following, OrderedGroups, Previous, RunningSum
 from lotmend.operators.rows import evaluate_once
 from lotmend.operators.sequences import collapse_repeats, merge_ordered
@@ -48,17 +49,13 @@ def state_changes(history: DataFrame) -> DataFrame:
 
 def lot_timeline(contracts: DataFrame, lots: DataFrame, history: DataFrame) -> DataFrame:
     """Signings and messages as one numbered sequence per lot. Signings win ties in time."""
-    signings = (
-        with_new_lot_id(contracts)
-        .where(F.col("contract_date").isNotNull())
-        .join(lot_id_pairs(lots), "new_lot_id")
-        .select(
-            "lot_id",
-            F.col("contract_date").alias("event_time"),
-            F.lit("contract").alias("feed"),
-            F.col("contract_number").alias("label"),
-            F.monotonically_increasing_id().alias("copy"),
-        )
+    dated = with_new_lot_id(contracts).where(F.col("contract_date").isNotNull())
+    signings = join_many(dated, lot_id_pairs(lots), "new_lot_id").select(
+        "lot_id",
+        F.col("contract_date").alias("event_time"),
+        F.lit("contract").alias("feed"),
+        F.col("contract_number").alias("label"),
+        F.monotonically_increasing_id().alias("copy"),
     )
     messages = history.where(log.has_lot_and_time()).select(
         "lot_id",

@@ -130,6 +130,14 @@ def test_a_left_join_splits_a_hot_key_among_the_partners(spark):
         assert bag(joined, "key") == {(-1,): 1, (0,): 20_000, (1,): 1}
 
 
+def test_a_key_that_multiplies_is_joined_in_many_tasks(spark):
+    key = F.when(F.col("id") < 400, 0).when(F.col("id") < 490, F.col("id")).alias("key")
+    left, right = (spark.range(500).select(key, F.col("id").alias(name)) for name in "ab")
+    joined = joins.join_many(left, right, "key", pairs_per_share=2_000)
+    assert bag(joined) == bag(left.join(right, "key"))
+    assert max(bag(joined, F.spark_partition_id()).values()) < 400 * 400 / 3
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     folder = spark.conf.get(session.CHECKPOINT_SETTING)
     assert session.new_work_folder(spark, "job").startswith(f"{folder}/job-")
