@@ -1,13 +1,14 @@
 """Co-training (Blum and Mitchell, 1998) of a classifier for each view.
 
-In every exchange, both classifiers score all documents that have no label. The documents that one
-is surest about, good and bad in the proportion of the true labels, join the training rows of the
-other. In the end the calibrated views are combined into one score.
+In every exchange, both classifiers score all documents. The new texts that one is surest about,
+good and bad in the proportion of the true labels, join the training rows of the other. In the
+end the calibrated views are combined into one score.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,7 @@ from lotmend.llm.quality.logistic import Linear, ViewClassifier, fit_calibration
 from lotmend.llm.quality.views import STATISTICS, VIEWS, document_views, view_matrix
 from lotmend.session import work_table
 
-_STUDENT_OF = dict(zip(VIEWS, reversed(VIEWS)))
+_TEACHER_OF = dict(zip(VIEWS, reversed(VIEWS)))
 
 # The best rows are first sought in this many groups, so no task sees more than a part of them.
 _SELECTION_GROUPS = 256
@@ -35,8 +36,8 @@ class CoTrainingSettings:
     """How the classifier is trained and applied.
 
     Attributes:
-        max_labelled: The bound on the labelled documents that are fitted on. If there are more,
-            they are sampled by a hash of the id.
+        max_labelled: The bound on the labelled texts that are fitted on, each once. If there are
+            more, they are sampled by their hash and the rest count as unlabelled.
         exchanges: How often the views teach each other.
         pseudo_labels: How many documents a view passes on in one exchange. A classifier is thus
             fitted on at most about ``max_labelled + exchanges * pseudo_labels`` rows.
@@ -109,7 +110,7 @@ def score_views(views: DataFrame, model: QualityModel) -> DataFrame:
 def cotrain(
     views: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()
 ) -> QualityModel:
-    """Train on the rows of :func:`document_views`, which should be stored: each exchange reads them."""
+    """Train on the rows of :func:`document_views`. Store them first: each exchange reads them."""
     quality = F.col("quality").cast("int")
     verdicts = (
         labels.where(quality.isin(0, 1))
@@ -119,9 +120,8 @@ def cotrain(
         .select("doc_id", (F.col("quality") == 1).alias("good"))
     )
     views = views.where("has_words")
-    labelled = work_table(views.select(*ROW_KEY).join(verdicts, "doc_id"), "labelled")
-    draw = F.xxhash64(*ROW_KEY)
-    sample = _fetch(views, _best(labelled.distinct(), [], draw, F.lit(settings.max_labelled)))
+    labelled = views.select(*ROW_KEY).join(verdicts, "doc_id").drop("doc_id").distinct()
+    sample = _fetch(views, _best(labelled, [], F.col("text_key"), F.lit(settings.max_labelled)))
     if len(sample["good"].unique()) < 2:
         return QualityModel({}, Linear(np.zeros(len(VIEWS)), 0.0), dict.fromkeys(VIEWS, 0))
 
@@ -130,7 +130,7 @@ def cotrain(
     good_share = pc.mean(sample["good"]).as_py()
     for _ in range(settings.exchanges):
         taught = {view: rows["text_key"].to_numpy() for view, rows in training.items()}
-        lessons = _lessons(views, labelled, model, taught, good_share, settings)
+        lessons = _lessons(views, model, taught, good_share, settings)
         if not lessons.num_rows:
             break
         for view, rows in training.items():
@@ -142,24 +142,21 @@ def cotrain(
 
 def _lessons(
     views: DataFrame,
-    labelled: DataFrame,
     model: QualityModel,
     taught: Mapping[str, np.ndarray],
     good_share: float,
     settings: CoTrainingSettings,
 ) -> pa.Table:
     """For each ``student`` view, the new texts that the other view is surest about."""
+    shares = {True: good_share, False: 1 - good_share}
+    quotas = {good: math.ceil(settings.pseudo_labels * share) for good, share in shares.items()}
     proposals = views.mapInArrow(
-        partial(_propose, model, taught, settings.min_confidence),
+        partial(_propose, model, taught, quotas, settings.min_confidence),
         "text_key long, student string, good boolean, certainty double",
     )
-    distinct = (
-        proposals.groupBy("text_key", "student", "good")
-        .agg(F.max("certainty").alias("certainty"))
-        .join(labelled.select("text_key").distinct(), "text_key", "left_anti")
-    )
-    quotas = (math.ceil(settings.pseudo_labels * share) for share in (good_share, 1 - good_share))
-    quota = F.when(F.col("good"), next(quotas)).otherwise(next(quotas))
+    surest = F.max("certainty").alias("certainty")
+    distinct = proposals.groupBy("text_key", "student", "good").agg(surest)
+    quota = F.when(F.col("good"), quotas[True]).otherwise(quotas[False])
     return _fetch(views, _best(distinct, ["student", "good"], -F.col("certainty"), quota))
 
 
@@ -193,16 +190,24 @@ def _fit(training: Mapping[str, pa.Table], trusted: int) -> QualityModel:
 def _propose(
     model: QualityModel,
     taught: Mapping[str, np.ndarray],
+    quotas: Mapping[bool, int],
     min_confidence: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """A task's surest texts for each student and label. The surest of all are among them."""
+    surest = {(student, good): Counter() for student in VIEWS for good in quotas}
     for batch in filter(len, batches):
         keys = batch["text_key"].to_numpy()
-        for teacher, log_odds in zip(VIEWS, model.view_log_odds(batch).T):
-            student, certainty = _STUDENT_OF[teacher], np.abs(log_odds)
+        by_teacher = dict(zip(VIEWS, model.view_log_odds(batch).T))
+        for (student, good), best in surest.items():
+            certainty = by_teacher[_TEACHER_OF[student]] * (1 if good else -1)
             sure = (sigmoid(certainty) >= min_confidence) & ~np.isin(keys, taught[student])
-            columns = {"student": pa.repeat(student, len(keys)), "good": log_odds > 0}
-            yield pa.record_batch({"text_key": keys, **columns, "certainty": certainty}).filter(sure)
+            for key, value in zip(keys[sure].tolist(), certainty[sure].tolist()):
+                best[key] = max(best[key], value)
+            surest[student, good] = Counter(dict(best.most_common(quotas[good])))
+    rows = [(key, *lesson, best[key]) for lesson, best in surest.items() for key in best]
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), names=["text_key", "student", "good", "certainty"])
 
 
 def _score(model: QualityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
