@@ -31,7 +31,7 @@ from lotmend.llm import corpus
 from lotmend.llm.corpus import ROW_KEY
 from lotmend.llm.links import into_tiles, merge_sets, numbered_nodes, tile_sides, with_components
 from lotmend.llm.words import WHITESPACE, Words, combine, mix, text_slices
-from lotmend.operators.joins import attach
+from lotmend.operators.joins import attach, prefilter
 from lotmend.session import work_table
 
 _SKETCH = "doc_id long, text_key long, n_shingles long, set_digest binary, halves array<long>"
@@ -122,6 +122,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
     A half key that no other node has cannot be part of a shared table key, so it is dropped
     before the pairs are formed. A node is the more typical, the more nodes share its half keys.
+    Close copies meet in most tables, so of buckets with the same nodes only one is kept.
     """
     halves = nodes.select("node", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1)
@@ -139,8 +140,14 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     )
     best = (
         keyed.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.max(F.struct("typical", "node")).alias("best"))
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64("node")).alias("nodes_digest"),
+            F.max(F.struct("typical", "node")).alias("best"),
+        )
         .where(F.col("size") > 1)
+        .groupBy("size", "nodes_digest", "best")
+        .agg(F.min("bucket").alias("bucket"))
     )
     members = attach(keyed, best, ["bucket"], "inner").select("bucket", "node", "best")
     return work_table(members, "bucket-members")
@@ -150,8 +157,8 @@ def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataF
     """The nodes that share a bucket, each with its ``text`` and its ``leader``."""
     leaders = members.groupBy("node").agg(F.max("best")["node"].alias("leader"))
     wanted = work_table(nodes.drop("set_digest").join(leaders, "node"), "candidates")
-    found = texts.withColumnRenamed("doc_id", "first_id").join(wanted, ["first_id", "text_key"])
-    return work_table(found, "candidate-texts")
+    likely = prefilter(texts, wanted, "text_key").withColumnRenamed("doc_id", "first_id")
+    return work_table(likely.join(wanted, ["first_id", "text_key"]), "candidate-texts")
 
 
 def _follow_leaders(candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
