@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotmend.session import work_table
+
 # Ids may be null or repeated, so a row is known by its id together with a hash of its text.
 ROW_KEY = ("doc_id", "text_key")
 
+# The most verdicts on rows that are broadcast: about 50 megabytes as a hash table.
+MAX_BROADCAST_VERDICTS = 500_000
+
 
 def doc_id() -> Column:
     """The id as a long."""
@@ -39,12 +44,22 @@ def boxed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(*columns, F.struct("*").alias("row"))
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame, distinct: bool = False) -> DataFrame:
-    """The documents, with all their columns, whose ``ROW_KEY`` is not in ``unwanted``.
+def broadcast_if_few(verdicts: DataFrame, count: int) -> DataFrame:
+    """Send few verdicts to the texts that they concern. With more, a join shuffles the texts."""
+    return F.broadcast(verdicts) if count <= MAX_BROADCAST_VERDICTS else verdicts
+
+
+def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``ROW_KEY`` is not in ``unwanted``."""
+    return _joined_by_key(docs, unwanted, "left_anti").select("row.*")
+
+
+def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One of the documents, with all its columns, for each ``ROW_KEY`` in ``wanted``."""
+    return _joined_by_key(docs, wanted, "left_semi").dropDuplicates(["key"]).select("row.*")
+
 
-    With ``distinct``, one row of each key stays. Both steps share one shuffle.
-    """
-    keys = unwanted.select(F.struct(*ROW_KEY).alias("key"))
-    rows = boxed(docs, F.struct(doc_id(), text_key()).alias("key"))
-    rows = rows.dropDuplicates(["key"]) if distinct else rows
-    return rows.join(keys, "key", "left_anti").select("row.*")
+def _joined_by_key(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    keys = work_table(rows.select(F.struct(*ROW_KEY).alias("key")), "row-keys")
+    keyed = boxed(docs, F.struct(doc_id(), text_key()).alias("key"))
+    return keyed.join(broadcast_if_few(keys, keys.count()), "key", how)

@@ -88,7 +88,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that have no overlap with the benchmark."""
     unwanted = find_overlaps(docs, benchmark, settings).select(*ROW_KEY).distinct()
-    return corpus.without_rows(docs, work_table(unwanted, "contaminated"))
+    return corpus.without_rows(docs, unwanted)
 
 
 def find_overlaps(

@@ -91,8 +91,10 @@ def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps. Of those that repeat id and text, one stays."""
-    unwanted = _components(docs, settings).where(~F.col("kept")).select(*ROW_KEY)
-    return corpus.without_rows(docs, work_table(unwanted, "near-copies"), distinct=True)
+    rows = _components(docs, settings).groupBy(*ROW_KEY, "kept").count()
+    surplus = work_table(rows.where(~F.col("kept") | (F.col("count") > 1)), "near-copies")
+    repeated = corpus.one_row_each(docs, surplus.where("kept"))
+    return corpus.without_rows(docs, surplus).union(repeated)
 
 
 def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:

@@ -91,7 +91,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that :func:`score_documents` keeps."""
     rejected = _scored(docs, labels, settings).where(~F.col("keep")).select(*ROW_KEY)
-    return corpus.without_rows(docs, work_table(rejected, "low-quality"))
+    return corpus.without_rows(docs, rejected)
 
 
 def _scored(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings) -> DataFrame:

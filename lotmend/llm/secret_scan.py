@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from lotmend.functions.columns import let
 from lotmend.llm import corpus
-from lotmend.operators.joins import attach, prefilter
+from lotmend.operators.joins import prefilter
 from lotmend.schemas import INT, TEXT, record, records
 from lotmend.session import work_table
 from lotmend.sources.stored import StoredTable
@@ -184,14 +184,11 @@ class BlobLedger:
         rank = F.array_position(self._versions(), F.col("rule")).cast("int")
         kind = F.element_at(F.lit([rule.kind for rule in self.rules]), rank)
         ranked = F.struct("start", rank, F.struct(kind.alias("kind"), *_PLACES).alias("finding"))
-        found = (
-            self.scans.read()
-            .select("blob", F.inline("findings"))
-            .where(rank > 0)
-            .groupBy("blob")
-            .agg(F.sort_array(F.collect_list(ranked))["finding"].alias("findings"))
-        )
-        joined = attach(rows, work_table(found, "findings"), ["blob"])
+        current = self.scans.read().select("blob", F.inline("findings")).where(rank > 0)
+        in_order = F.sort_array(F.collect_list(ranked))["finding"]
+        found = work_table(current.groupBy("blob").agg(in_order.alias("findings")), "findings")
+        count = found.select(F.explode("findings")).count()
+        joined = rows.join(corpus.broadcast_if_few(found, count), "blob", "left")
         return joined.withColumn("findings", F.coalesce("findings", F.array()))
 
 

@@ -2,7 +2,9 @@
 
 import pytest
 
+from lotmend.llm import corpus
 from lotmend.llm.tokenizer import Tokenizer
+from lotmend.operators import joins
 from tests.llm.support import CLASHING_NAMES, ODD_ROWS, documents
 from tests.support import configured
 
@@ -25,7 +27,9 @@ def tokenizer():
 
 
 @pytest.fixture
-def shuffled_joins(spark):
+def shuffled_joins(spark, monkeypatch):
     """Makes small tables join as large ones do."""
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_VERDICTS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -28,7 +28,10 @@ def tables(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_decision_takes_effect(spark, tables, tokenizer):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_every_decision_takes_effect(spark, tables, tokenizer, request, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("shuffled_joins")
     library = tokenizers.Tokenizer.from_buffer(tokenizer.content)
     pieces = corpus_pipeline.run(spark, tables).collect()
     texts = {piece.doc_id: library.decode(np.frombuffer(piece.ids, "<u4")[:-1]) for piece in pieces}
