@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotmend.session import work_table
 
@@ -13,6 +16,8 @@ ROW_KEY = ("doc_id", "text_key")
 # The most verdicts on rows that are broadcast: about 50 megabytes as a hash table.
 MAX_BROADCAST_VERDICTS = 500_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def doc_id() -> Column:
     """The id as a long."""
@@ -39,6 +44,18 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), text_key(), text())
 
 
+def map_texts(texts: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in batches of a few megabytes, unless the session has a size of its own.
+
+    Spark's default suits narrow rows. With whole texts, its copies of a batch take hundreds of
+    megabytes outside each executor's heap.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "4m")
+    return texts.mapInArrow(function, schema)
+
+
 def boxed(docs: DataFrame, *columns: Column) -> DataFrame:
     """The columns, beside each whole row as the struct ``row``, where no name can clash."""
     return docs.select(*columns, F.struct("*").alias("row"))

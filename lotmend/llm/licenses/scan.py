@@ -65,7 +65,7 @@ def find_licenses(
     matcher = _Matcher(standard_templates() if templates is None else templates, settings)
     texts = docs.select(corpus.doc_id(), corpus.text())
     schema = record(doc_id=LONG, n_words=LONG, findings=_FINDINGS)
-    return texts.mapInArrow(partial(_scan, matcher), schema)
+    return corpus.map_texts(texts, partial(_scan, matcher), schema)
 
 
 class _Run(NamedTuple):

@@ -99,7 +99,7 @@ def drop_near_duplicates(
 
 def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     texts = corpus.keyed_texts(docs)
-    sketches = work_table(texts.mapInArrow(partial(_sketch, settings), _SKETCH), "sketches")
+    sketches = work_table(corpus.map_texts(texts, partial(_sketch, settings), _SKETCH), "sketches")
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     first = F.min(F.struct(F.col("doc_id").alias("first_id"), "text_key", "n_shingles", "halves"))
     sets = sketches.where(linkable).groupBy("set_digest").agg(first.alias("first"))
@@ -168,7 +168,7 @@ def _follow_leaders(candidates: DataFrame, settings: MinHashSettings) -> DataFra
     leads = F.col("node") == F.col("leader")
     leaders = candidates.select("node", "text").toDF("leader", "leader_text")
     pairs = candidates.where(~leads).select("node", "leader", "text").join(leaders, "leader")
-    checked = pairs.mapInArrow(partial(_check_leaders, settings), "node long, group long")
+    checked = corpus.map_texts(pairs, partial(_check_leaders, settings), "node long, group long")
     return work_table(checked.union(candidates.where(leads).select("node", "leader")), "followers")
 
 

@@ -60,7 +60,7 @@ def cut_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     texts = docs.select(corpus.doc_id(), corpus.text())
-    return texts.mapInArrow(partial(_cut, tokenizer, capacity, end_id), _PIECE)
+    return corpus.map_texts(texts, partial(_cut, tokenizer, capacity, end_id), _PIECE)
 
 
 def place_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:

@@ -62,7 +62,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     """
     texts = docs.select(corpus.doc_id(), corpus.text())
     schema = record(doc_id=LONG, spans=_SPANS)
-    return texts.mapInArrow(partial(_find, model or starter_model()), schema)
+    return corpus.map_texts(texts, partial(_find, model or starter_model()), schema)
 
 
 def mask_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def mask_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
     Spans that overlap get the mark of the first. A null text stays null.
     """
-    return docs.mapInArrow(partial(_mask, model or starter_model()), docs.schema)
+    return corpus.map_texts(docs, partial(_mask, model or starter_model()), docs.schema)
 
 
 def _find(model: SpanModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,7 +57,7 @@ def document_views(docs: DataFrame, fields: Sequence[str] = ("source", "lang"))
     buckets = F.array(*(F.pmod(value, _FIELD_BUCKETS) for value in hashed)).cast("array<int>")
     rows = docs.select(corpus.doc_id(), corpus.text_key(), corpus.text(), buckets.alias("fields"))
     schema = "doc_id long, text_key long, has_words boolean, content binary, metadata binary"
-    return rows.mapInArrow(_describe, schema)
+    return corpus.map_texts(rows, _describe, schema)
 
 
 def view_matrix(view: pa.Array) -> np.ndarray:

@@ -78,10 +78,9 @@ class TokenCountCache:
             .groupBy("content_digest")
             .agg(F.any_value("text", True).alias("text"), F.count("n_tokens").alias("hits"))
         )
-        added = Observation()
+        unseen, added = merged.where(F.col("hits") == 0), Observation()
         self.entries.append(
-            merged.where(F.col("hits") == 0)
-            .mapInArrow(partial(_count_tokens, tokenizer), record(**_COUNTED))
+            corpus.map_texts(unseen, partial(_count_tokens, tokenizer), record(**_COUNTED))
             .withColumn("tokenizer_digest", F.lit(tokenizer.digest))
             .observe(added, F.count("*").alias("texts"))
         )
