@@ -102,7 +102,9 @@ def find_overlaps(
     window that several items share, such as their instructions, is credited to the smallest id.
     """
     seeds = work_table(_benchmark_seeds(benchmark, settings), "benchmark-seeds")
-    hits = _likely_hits(corpus.keyed_texts(docs), seeds, settings).join(seeds, "seed")
+    likely = _likely_hits(corpus.keyed_texts(docs), seeds, settings)
+    # Size estimates ignore what an explode adds, so they must not decide on a broadcast here.
+    hits = likely.hint("merge").join(seeds, "seed")
     first_word = F.col("position") - F.col("offset")
     size = F.size("window")
     start = first_word - F.col("context_start")

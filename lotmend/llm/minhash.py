@@ -151,8 +151,9 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .groupBy("size", "nodes_digest", "best")
         .agg(F.min("bucket").alias("bucket"))
     )
-    members = attach(keyed, best, ["bucket"], "inner").select("bucket", "node", "best")
-    return work_table(members, "bucket-members")
+    # Size estimates ignore what an explode adds, so they must not decide on a broadcast here.
+    members = attach(keyed.hint("merge"), best, ["bucket"], "inner")
+    return work_table(members.select("bucket", "node", "best"), "bucket-members")
 
 
 def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
