@@ -11,7 +11,7 @@ bucket is capped, and yet its pairs are never listed:
 2. Each node is compared with one *leader*, the most typical node that it shares a bucket with.
    That settles a group of copies in linear time, however large it is.
 3. What remains are buckets whose nodes follow different leaders. They are pooled around their
-   largest following and compared in tiles, skipping pairs that are already connected.
+   most typical leader and compared in tiles, skipping pairs that are already connected.
 """
 
 from __future__ import annotations
@@ -108,14 +108,17 @@ def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     members = _bucket_members(nodes)
     candidates = _with_texts(members, nodes, texts)
     followers = _follow_leaders(candidates, settings)
-    pools = _pools(members, followers)
-    links = _links_in_pools(pools, candidates, settings).union(followers.select("node", "group"))
-
-    components = with_components(nodes.select("node", "set_digest", "first_id"), links)
-    own_id = F.col("doc_id")
-    component = F.when(linkable, F.col("component_id")).otherwise(own_id)
-    return sketches.join(components, "set_digest", "left").withColumns(
-        {"component_id": component, "kept": own_id.eqNullSafe(component)}
+    # A leader that follows another shares a mixed bucket with its own followers, so the links that
+    # are found in pools connect all groups that belong together.
+    links = _links_in_pools(_pools(members, followers), candidates, settings)
+
+    groups = followers.select(F.col("group").alias("node"), "set_digest", "first_id")
+    linked = with_components(groups, links).select("set_digest", "component_id")
+    every_set = linked.union(nodes.select("set_digest", "first_id"))
+    components = every_set.groupBy("set_digest").agg(F.min("component_id").alias("component_id"))
+    component = F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))
+    return attach(sketches, components, ["set_digest"]).withColumns(
+        {"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))}
     )
 
 
@@ -135,8 +138,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     )
     later_halves = F.slice("halves", F.col("index") + 2, F.size("halves"))
     keyed = (
-        work_table(usable.where(F.size("halves") > 1), "shared-halves")
-        .select("*", F.posexplode("halves").alias("index", "first"))
+        usable.select("*", F.posexplode("halves").alias("index", "first"))
         .select("node", "typical", "first", F.explode(later_halves).alias("second"))
         .select("node", "typical", F.xxhash64("first", "second").alias("bucket"))
     )
@@ -157,35 +159,44 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, each with its ``text`` and its ``leader``."""
-    leaders = members.groupBy("node").agg(F.max("best")["node"].alias("leader"))
-    wanted = work_table(nodes.drop("set_digest").join(leaders, "node"), "candidates")
+    """The nodes that share a bucket, with ``text``, ``leader`` and how ``typical`` that is."""
+    best = F.max("best")
+    leaders = members.groupBy("node").agg(best.node.alias("leader"), best.typical.alias("typical"))
+    wanted = work_table(nodes.join(leaders, "node"), "candidates")
     likely = prefilter(texts, wanted, "text_key").withColumnRenamed("doc_id", "first_id")
     return work_table(likely.join(wanted, ["first_id", "text_key"]), "candidate-texts")
 
 
 def _follow_leaders(candidates: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Each ``node`` with its ``group``: its leader if the two are linked, and otherwise itself."""
-    leads = F.col("node") == F.col("leader")
-    leaders = candidates.select("node", "text").toDF("leader", "leader_text")
-    pairs = candidates.where(~leads).select("node", "leader", "text").join(leaders, "leader")
-    checked = corpus.map_texts(pairs, partial(_check_leaders, settings), "node long, group long")
-    return work_table(checked.union(candidates.where(leads).select("node", "leader")), "followers")
+    """Each candidate with its ``group``: its leader if the two are linked, and otherwise itself."""
+    described = candidates.drop("text", "halves")
+    leads, linked = F.col("node") == F.col("leader"), F.col("linked")
+    leading = described.where(leads).withColumn("linked", leads)
+    leader_texts = candidates.select("node", "text").toDF("leader", "leader_text")
+    pairs = candidates.where(~leads).join(leader_texts, "leader")
+    pairs = pairs.select(*described.columns, "text", "leader_text")
+    checked = corpus.map_texts(pairs, partial(_check_leaders, settings), leading.schema)
+    grouped = checked.union(leading).withColumns(
+        {
+            "group": F.when(linked, F.col("leader")).otherwise(F.col("node")),
+            "typical": F.when(linked, F.col("typical")).otherwise(0),
+        }
+    )
+    return work_table(grouped, "followers")
 
 
 def _pools(members: DataFrame, followers: DataFrame) -> DataFrame:
     """The nodes of the buckets that have several groups.
 
-    Each such bucket joins the ``pool`` of its largest group, so that a text travels once per pool
-    and not once per table.
+    Each such bucket joins the ``pool`` of the group with the most typical leader, so that a text
+    travels once per pool and not once per table.
     """
-    sized = attach(followers, followers.groupBy("group").count(), ["group"], "inner")
-    grouped = members.select("bucket", "node").join(sized, "node")
-    largest = F.max(F.struct("count", "group"))["group"].alias("pool")
+    grouped = members.select("bucket", "node").join(followers, "node")
+    pool = F.max(F.struct("typical", "group"))["group"].alias("pool")
     is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
-    mixed = grouped.groupBy("bucket").agg(largest, is_mixed).where("is_mixed")
-    pooled = attach(grouped, mixed, ["bucket"], "inner").select("pool", "node", "group")
-    return work_table(pooled.distinct(), "pools")
+    mixed = grouped.groupBy("bucket").agg(pool, is_mixed).where("is_mixed")
+    pooled = attach(grouped, mixed, ["bucket"], "inner")
+    return work_table(pooled.select("pool", "node", "group", "n_shingles").distinct(), "pools")
 
 
 def _links_in_pools(
@@ -201,10 +212,8 @@ def _links_in_pools(
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(settings, tile)
 
-    chunk_counts = (
-        pools.join(candidates.select("node", "n_shingles"), "node")
-        .groupBy("pool")
-        .agg(chunks_for(inside).alias("inner"), chunks_for(~inside).alias("outer"))
+    chunk_counts = pools.groupBy("pool").agg(
+        chunks_for(inside).alias("inner"), chunks_for(~inside).alias("outer")
     )
     spread, inner, outer = F.xxhash64("node"), F.col("inner"), F.col("outer")
     chunk = F.when(inside, -1 - F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
@@ -274,8 +283,7 @@ def _check_leaders(
             _similar(settings, len(np.intersect1d(own, other, True)), len(own), len(other))
             for own, other in zip(own_sets, (leader_sets[i] for i in leaders.indices.to_numpy()))
         ]
-        groups = np.where(linked, batch["leader"].to_numpy(), batch["node"].to_numpy())
-        yield pa.record_batch({"node": batch["node"], "group": groups})
+        yield batch.drop_columns(["text", "leader_text"]).append_column("linked", pa.array(linked))
 
 
 def _link_tile(settings: MinHashSettings, tile: pa.Table) -> pa.Table:
