@@ -3,14 +3,14 @@
 The turns with which the chosen and the rejected conversation begin alike are rendered once, as
 the prompt. What follows on each side is its completion, with a mask over what the model says.
 
-Only built-in functions run on the executors.
+Only built-in functions run on the executors, and the texts of ordinary pairs are shuffled once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotmend.functions.columns import any_of
@@ -19,7 +19,18 @@ from lotmend.operators.joins import attach
 from lotmend.operators.sequences import number_positions
 from lotmend.session import work_table
 
-PROMPT, CHOSEN, REJECTED = "prompt", "chosen", "rejected"
+SIDES = ("chosen", "rejected")
+
+_ORDER = ("unnumbered", "turn", "role", "text_key")
+
+# What each part of a pair finds out about the pair, and how the parts' findings combine.
+_FINDINGS = {
+    "first_difference": F.min,
+    "turns": F.max,
+    "last_chosen_answer": F.max,
+    "last_rejected_answer": F.max,
+    "has_marker": F.max,
+}
 
 
 @dataclass(frozen=True)
@@ -65,86 +76,91 @@ def format_preferences(
         turns_per_row: A longer pair continues in further rows, numbered by ``part``, so that no
             task has to hold a runaway conversation. Their texts join up to the whole.
     """
-    turns = _aligned_turns(chosen, rejected, template)
-    rows = attach(turns, _verdicts(turns, template), ["conv_id"], "inner")
-    shared = F.col("position") <= F.col("prompt_turns")
-    sections = {
-        PROMPT: F.when(shared, F.col(CHOSEN)),
-        CHOSEN: F.when(~shared, F.col(CHOSEN)),
-        REJECTED: F.when(~shared, F.col(REJECTED)),
-    }
-    pair = ["conv_id", "part", "prompt_turns", "status"]
-    so_far = Window.partitionBy(*pair).orderBy("position")
-    rendered = rows.withColumn("part", F.floor((F.col("position") - 1) / turns_per_row)).select(
-        *pair,
-        "position",
-        *(_render(turn, template).alias(name) for name, turn in sections.items()),
-        *(
-            _trained_span(sections[side], template, so_far).alias(f"{side}_mask")
-            for side in (CHOSEN, REJECTED)
-        ),
-    )
-    masks = [f"{side}_mask" for side in (CHOSEN, REJECTED)]
-    in_order = F.sort_array(F.collect_list(F.struct("position", *sections, *masks)))
-    return (
-        rendered.groupBy(*pair)
-        .agg(in_order.alias("turns"))
-        .select(
-            "conv_id",
-            "part",
-            "prompt_turns",
-            *(F.array_join(f"turns.{name}", "").alias(name) for name in sections),
-            *(F.array_compact(f"turns.{name}").alias(name) for name in masks),
-            "status",
-        )
+    turns = _turns(chosen, SIDES[0], template).union(_turns(rejected, SIDES[1], template))
+    sizes = turns.groupBy("conv_id", "side").count().where(F.col("count") > turns_per_row)
+    long_pairs = work_table(sizes.select("conv_id"), "long-pairs")
+
+    def gathered(rows: DataFrame, part: Column) -> DataFrame:
+        return _gather(rows.withColumn("part", part.cast("long")), template, turns_per_row)
+
+    parts = gathered(turns.join(long_pairs, "conv_id", "left_anti"), F.lit(0))
+    if not long_pairs.isEmpty():
+        long = work_table(turns.join(long_pairs, "conv_id", "left_semi").distinct(), "long-turns")
+        numbered = number_positions(long, ["conv_id", "side"], _ORDER)
+        split = gathered(numbered, F.floor((F.col("position") - 1) / turns_per_row))
+        parts = parts.unionByName(_with_shared_findings(work_table(split, "long-parts")))
+    return _render_parts(parts, template, turns_per_row)
+
+
+def _turns(turns: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
+    return turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.lit(side).alias("side"),
+        F.col("turn").isNull().alias("unnumbered"),
+        "turn",
+        F.coalesce("role", F.lit(template.missing_role)).alias("role"),
+        corpus.text_key(),
+        corpus.text(),
     )
 
 
-def _aligned_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per ``conv_id`` and ``position`` from 1, each side's turn there, or null."""
-    role = F.coalesce("role", F.lit(template.missing_role)).alias("role")
-    content = F.struct(role, corpus.text()).alias("content")
-
-    def side(turns: DataFrame, name: str) -> DataFrame:
-        known = turns.where(F.col("conv_id").isNotNull())
-        return known.select("conv_id", F.lit(name).alias("side"), "turn", content)
+def _gather(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+    """Per part, each side's turns in order, and the ``_FINDINGS``, with turns counted from 1."""
+    turn, before = F.struct(*_ORDER, "text"), F.col("part") * turns_per_row
+    markers = [marker for marker in (template.before_role, template.end) if marker.strip()]
 
-    both = side(chosen, CHOSEN).union(side(rejected, REJECTED)).distinct()
-    order = [F.col("turn").isNull(), "turn", "content.role", F.xxhash64("content.text")]
-    each_side = (
-        F.any_value(F.when(F.col("side") == name, F.col("content")), True).alias(name)
-        for name in (CHOSEN, REJECTED)
+    def in_order(side: str) -> Column:
+        ordered = F.sort_array(F.collect_set(F.when(F.col("side") == side, turn)))
+        return F.transform(ordered, lambda said: said.dropFields("unnumbered", "turn", "text_key"))
+
+    def last_answer(side: str) -> Column:
+        from_end = F.array_position(F.reverse(f"{side}.role"), template.trained_role)
+        return F.when(from_end > 0, before + F.size(side) + 1 - from_end).otherwise(0)
+
+    def has_marker(said: Column) -> Column:
+        return any_of(said[field].contains(mark) for field in ("role", "text") for mark in markers)
+
+    differing = F.array_position(F.zip_with(*SIDES, lambda a, b: a.eqNullSafe(b)), False)
+    sides = turns.groupBy("conv_id", "part").agg(*(in_order(side).alias(side) for side in SIDES))
+    return sides.withColumns(
+        {
+            "first_difference": F.when(differing > 0, before + differing),
+            "turns": before + F.greatest(*map(F.size, SIDES)),
+            **{f"last_{side}_answer": last_answer(side) for side in SIDES},
+            "has_marker": F.exists(F.concat(*SIDES), has_marker),
+        }
     )
-    numbered = number_positions(both, ["conv_id", "side"], order)
-    return work_table(numbered.groupBy("conv_id", "position").agg(*each_side), "aligned-turns")
 
 
-def _verdicts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per ``conv_id``: the length of the common prefix, and the ``status``."""
-    position, prompt_turns = F.col("position"), F.col("prompt_turns")
-    first_difference = F.min(F.when(~F.col(CHOSEN).eqNullSafe(F.col(REJECTED)), position))
-    last_answers = (
-        F.max(F.when(F.col(f"{side}.role") == template.trained_role, position).otherwise(0))
-        for side in (CHOSEN, REJECTED)
-    )
-    said = [F.col(side)[field] for side in (CHOSEN, REJECTED) for field in ("role", "text")]
-    markers = [marker for marker in (template.before_role, template.end) if marker.strip()]
-    has_marker = any_of(text.contains(marker) for text in said for marker in markers)
+def _with_shared_findings(parts: DataFrame) -> DataFrame:
+    combined = (combine(name).alias(name) for name, combine in _FINDINGS.items())
+    per_pair = parts.groupBy("conv_id").agg(*combined)
+    return attach(parts.drop(*_FINDINGS), per_pair, ["conv_id"], "inner")
+
+
+def _render_parts(parts: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
+    prompt_turns = F.coalesce(F.col("first_difference") - 1, "turns")
+    beyond_earlier_parts = F.greatest(prompt_turns - F.col("part") * turns_per_row, F.lit(0))
+    shared = F.least(beyond_earlier_parts, F.lit(turns_per_row)).cast("int")
+    completions = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
     status = (
-        F.when(prompt_turns == F.col("turns"), "identical")
-        .when(F.col("last_answer") <= prompt_turns, "no_answer")
+        F.when(F.col("first_difference").isNull(), "identical")
+        .when(F.least("last_chosen_answer", "last_rejected_answer") <= prompt_turns, "no_answer")
         .when(F.col("has_marker"), "marker_in_text")
         .otherwise("ok")
     )
-    return (
-        turns.groupBy("conv_id")
-        .agg(
-            F.coalesce(first_difference - 1, F.max(position)).alias("prompt_turns"),
-            F.max(position).alias("turns"),
-            F.least(*last_answers).alias("last_answer"),
-            F.bool_or(has_marker).alias("has_marker"),
-        )
-        .select("conv_id", "prompt_turns", status.alias("status"))
+
+    def rendered(turns: Column) -> Column:
+        return F.array_join(F.transform(turns, lambda turn: _render(turn, template)), "")
+
+    return parts.select(
+        "conv_id",
+        "part",
+        prompt_turns.alias("prompt_turns"),
+        rendered(F.slice(SIDES[0], 1, shared)).alias("prompt"),
+        *(rendered(turns).alias(side) for side, turns in completions.items()),
+        *(_mask(turns, template).alias(f"{side}_mask") for side, turns in completions.items()),
+        status.alias("status"),
     )
 
 
@@ -153,8 +169,17 @@ def _render(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(header, turn["text"], F.lit(template.end + template.separator))
 
 
-def _trained_span(turn: Column, template: ChatTemplate, so_far: WindowSpec) -> Column:
-    end = F.sum(F.length(_render(turn, template))).over(so_far) - len(template.separator)
-    start = end - len(template.end) - F.length(turn["text"])
-    span = F.struct(start.alias("start"), end.alias("end"))
-    return F.when(turn["role"] == template.trained_role, span)
+def _mask(turns: Column, template: ChatTemplate) -> Column:
+    """The spans of the rendered turns that are trained on."""
+
+    def add_turn(so_far: Column, turn: Column) -> Column:
+        length = so_far["length"] + F.length(_render(turn, template))
+        end = length - len(template.separator)
+        start = end - len(template.end) - F.length(turn["text"])
+        span = F.struct(start.alias("start"), end.alias("end"))
+        with_span = F.array_append(so_far["spans"], span)
+        spans = F.when(turn["role"] == template.trained_role, with_span).otherwise(so_far["spans"])
+        return F.struct(length.alias("length"), spans.alias("spans"))
+
+    no_spans = F.array().cast("array<struct<start int, end int>>").alias("spans")
+    return F.aggregate(turns, F.struct(F.lit(0).alias("length"), no_spans), add_turn)["spans"]
