@@ -94,9 +94,10 @@ def distinct_counts(compared: DataFrame) -> DataFrame:
 def _places(pairs: DataFrame) -> DataFrame:
     """A pair's distinct values with their first place ``in_first`` and all places ``in_second``.
 
-    Each text is read and split once. The places of a value take less room than the text had.
+    Each text is read once, and shuffled before it is split, while it is still compact. The places
+    of a value are bounded by the one row that they come from.
     """
-    values = _numbered(each_list(pairs), F.col("values"), ["pair_id", "side"])
+    values = _numbered(each_list(pairs.repartition("pair_id")), F.col("values"), ["pair_id", "side"])
     first, second = (F.when(F.col("side") == side, F.col("pos")) for side in (FIRST, SECOND))
     return values.groupBy(*_VALUE).agg(
         F.min(first).alias("in_first"), F.collect_list(second).alias("in_second")
