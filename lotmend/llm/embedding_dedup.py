@@ -7,8 +7,12 @@ first, which keeps distances and makes all blocks about equally selective.
 
 The range join lays a grid over a block. A vector goes to each cell within half the block's
 radius, so the cell of a pair's midpoint has both. A pair counts only there, and only in the first
-block in which it is close, so tasks count links without listing them. Rotated coordinates are
-rounded to integers, on which every machine reaches the same verdict about where a pair counts.
+block in which it is close, so tasks count links without listing them.
+
+What travels to all those cells is a vector's *code*: a byte for each rotated coordinate. Budgets
+allow for the rounding, so no link is lost, and on integers every machine reaches the same verdict
+about where a pair counts. The vector itself follows only to where its code has met a candidate,
+and there the cosine decides.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +35,10 @@ from lotmend.llm.links import into_tiles, merge_sets, numbered_nodes, tile_sides
 from lotmend.llm.words import flat_bytes
 from lotmend.session import work_table
 
-# Centred unit vectors have coordinates between -2 and 2, which this fits into 16 bits.
-_SCALE = 16_000
+# A code spans three standard deviations each way. Clipping the rest only brings vectors closer.
+_CODE_LIMIT = 127
+_CODE_DEVIATION = _CODE_LIMIT / 3
+
 _MAX_SPLITS = 24
 _STRIP_ROWS = 256
 
@@ -39,6 +46,7 @@ _STRIP_ROWS = 256
 _GAIN_PER_SPLIT = 1.6
 
 _SPACE = ["label", "dimensions"]
+_TILE = [*_SPACE, "cell", "tile"]
 
 
 @dataclass(frozen=True)
@@ -88,7 +96,8 @@ def near_duplicate_vectors(
         .toDF("point", "first_id", "copies", "embedding")
     )
     points = numbered_nodes(distinct, "distinct-vectors")
-    found = work_table(_range_join(points, settings), "vector-links")
+    candidates = work_table(_range_join(points, settings), "vector-candidates")
+    found = work_table(_verify(candidates, points, settings), "vector-links")
 
     neighbours = found.groupBy(F.col("source").alias("node")).sum("neighbours")
     counted = points.join(neighbours.toDF("node", "neighbours"), "node", "left")
@@ -110,12 +119,12 @@ def _linkable() -> Column:
 
 
 def _range_join(points: DataFrame, settings: PigeonholeSettings) -> DataFrame:
-    """Per tile and linked ``source`` node: its ``neighbours`` there, and its root as ``target``."""
+    """Each ``node`` with its ``code``, once for every tile in which it has a candidate."""
     dimensions = F.size("embedding").alias("dimensions")
-    points = points.select("point.label", dimensions, "node", "copies", "embedding")
+    points = points.select("point.label", dimensions, "node", "embedding")
     placed = points.join(_grids(points, settings), _SPACE)
-    schema = placed.drop("centre").schema.toDDL() + ", rotated binary, cells array<long>"
-    located = work_table(placed.mapInArrow(partial(_locate, settings), schema), "located-vectors")
+    schema = placed.drop("centre", "embedding").schema.toDDL() + ", code binary, cells array<long>"
+    located = work_table(placed.mapInArrow(partial(_locate, settings), schema), "vector-codes")
     members = located.withColumn("cell", F.explode("cells")).drop("cells")
     cells = (
         members.groupBy(*_SPACE, "cell")
@@ -126,13 +135,23 @@ def _range_join(points: DataFrame, settings: PigeonholeSettings) -> DataFrame:
     chunked = members.join(work_table(cells, "cells"), [*_SPACE, "cell"]).withColumn(
         "chunk", F.pmod(F.xxhash64("node"), F.col("chunks"))
     )
+    tiles = into_tiles(chunked, F.lit(0), F.col("chunks") - 1).drop("chunks")
+
+    def screen_tile(tile: pa.Table) -> pa.Table:
+        return _screen_tile(settings, tile)
+
+    return tiles.groupBy(*_TILE).applyInArrow(screen_tile, tiles.schema)
+
+
+def _verify(candidates: DataFrame, points: DataFrame, settings: PigeonholeSettings) -> DataFrame:
+    """Per tile and linked ``source`` node: its ``neighbours`` there, and its root as ``target``."""
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(settings, tile)
 
     return (
-        into_tiles(chunked, F.lit(0), F.col("chunks") - 1)
-        .groupBy(*_SPACE, "cell", "tile")
+        candidates.join(points.select("node", "copies", "embedding"), "node")
+        .groupBy(*_TILE)
         .applyInArrow(link_tile, "source long, target long, neighbours long")
     )
 
@@ -161,7 +180,7 @@ class _Block:
 
     axes: slice
     budget: int
-    cuts: tuple[np.ndarray, ...]
+    cuts: tuple[np.ndarray, ...] = ()
 
     def close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each pair, whether it is within the budget. Doubles hold these integers exactly."""
@@ -192,9 +211,16 @@ class _Block:
         return inside
 
 
+def _budget(settings: PigeonholeSettings, width: int) -> int:
+    """The share of the squared distance that so many coordinates of two codes get."""
+    # Rounding moves the difference of two coordinates by at most 1.
+    per_axis = _CODE_DEVIATION * math.sqrt(2 - 2 * settings.min_cosine) + 1
+    return math.floor(width * per_axis**2) + 1
+
+
 @lru_cache(maxsize=64)
 def _blocks(settings: PigeonholeSettings, dimensions: int, splits: int) -> list[_Block]:
-    spread = NormalDist(0, _SCALE / math.sqrt(dimensions))
+    spread = NormalDist(0, _CODE_DEVIATION)
 
     def cuts_into(parts: int) -> np.ndarray:
         inner = (round(spread.inv_cdf(part / parts)) for part in range(1, parts))
@@ -203,12 +229,9 @@ def _blocks(settings: PigeonholeSettings, dimensions: int, splits: int) -> list[
     blocks = []
     for first in range(0, dimensions, settings.block_dimensions):
         width = min(settings.block_dimensions, dimensions - first)
-        radius = _SCALE * math.sqrt((2 - 2 * settings.min_cosine) * width / dimensions)
-        # Rounding moves the difference of two coordinates by at most 1.
-        budget = math.ceil((radius + math.sqrt(width) + 1) ** 2)
         halvings = (min(len(range(axis, splits, width)), 3) for axis in range(min(splits, width)))
         cuts = tuple(cuts_into(2**count) for count in halvings)
-        blocks.append(_Block(slice(first, first + width), budget, cuts))
+        blocks.append(_Block(slice(first, first + width), _budget(settings, width), cuts))
     return blocks
 
 
@@ -233,7 +256,7 @@ def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _locate(
     settings: PigeonholeSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's ``rotated`` coordinates and its ``cells`` in all blocks."""
+    """Replace each vector by its ``code`` and its ``cells`` in all blocks."""
     for batch in batches:
         grids = set(zip(batch["dimensions"].to_pylist(), batch["splits"].to_pylist()))
         for dimensions, splits in sorted(grids):
@@ -244,48 +267,80 @@ def _locate(
 def _located(batch: pa.RecordBatch, blocks: list[_Block]) -> pa.RecordBatch:
     values, norms = _scaled(batch["embedding"])
     centred = values / norms[:, None] - _matrix(batch["centre"])
-    rotated = np.rint(centred @ _rotation(values.shape[1]) * _SCALE)
+    dimensions = values.shape[1]
+    rotated = centred @ _rotation(dimensions) * (_CODE_DEVIATION * math.sqrt(dimensions))
+    rotated = np.rint(rotated).clip(-_CODE_LIMIT, _CODE_LIMIT)
     rows, cells = zip(*(block.cells_near(rotated) for block in blocks))
     rows = np.concatenate(rows)
     cells = np.concatenate([(number << _MAX_SPLITS) + own for number, own in enumerate(cells)])
     order = np.argsort(rows, kind="stable")
     offsets = np.searchsorted(rows[order], np.arange(batch.num_rows + 1))
-    packed = pa.array([row.tobytes() for row in rotated.astype("<i2")], pa.binary())
+    codes = pa.array([row.tobytes() for row in rotated.astype(np.int8)], pa.binary())
     return (
-        batch.drop_columns("centre")
-        .append_column("rotated", packed)
+        batch.drop_columns(["centre", "embedding"])
+        .append_column("code", codes)
         .append_column("cells", pa.ListArray.from_arrays(offsets, cells[order]))
     )
 
 
+class _Pairs(NamedTuple):
+    """Rows of a tile, their partners, and a matrix that marks some of the pairs between them."""
+
+    left: np.ndarray
+    right: np.ndarray
+    marked: np.ndarray
+
+    def among(self, wanted: np.ndarray | bool) -> _Pairs:
+        """The marked pairs that are also wanted, without the rows that are left with none."""
+        marked = self.marked & wanted
+        rows, columns = marked.any(axis=1), marked.any(axis=0)
+        return _Pairs(self.left[rows], self.right[columns], marked[rows][:, columns])
+
+
+def _screen_tile(settings: PigeonholeSettings, tile: pa.Table) -> pa.Table:
+    has_candidate = np.zeros(tile.num_rows, bool)
+    for left, right, _ in _candidates(settings, tile):
+        has_candidate[left] = has_candidate[right] = True
+    return tile.filter(has_candidate)
+
+
 def _link_tile(settings: PigeonholeSettings, tile: pa.Table) -> pa.Table:
-    blocks = _blocks(settings, tile["dimensions"][0].as_py(), tile["splits"][0].as_py())
-    number, cell = divmod(tile["cell"][0].as_py(), 1 << _MAX_SPLITS)
-    packed, _ = flat_bytes(tile["rotated"].combine_chunks())
-    rotated = np.frombuffer(packed, "<i2").astype(np.float64).reshape(tile.num_rows, -1)
     values, norms = _scaled(tile["embedding"].combine_chunks())
     copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
     neighbours, roots = np.zeros_like(copies), np.arange(tile.num_rows)
-    for left, right, pairs in _close_pairs(blocks[number], rotated, *tile_sides(tile)):
-        pairs &= blocks[number].holds_midpoint(cell, rotated[left], rotated[right])
-        for earlier in blocks[:number]:
-            if pairs.any():
-                pairs &= ~earlier.close(rotated[left], rotated[right])
-        if pairs.any():
-            cosines = values[left] @ values[right].T / np.outer(norms[left], norms[right])
-            pairs &= cosines >= settings.min_cosine
-            neighbours[left] += pairs @ copies[right]
-            neighbours[right] += copies[left] @ pairs
-            rows, columns = np.nonzero(pairs & (roots[left, None] != roots[right]))
-            merge_sets(roots, left[rows], right[columns])
+    for left, right, candidate in _candidates(settings, tile):
+        cosines = values[left] @ values[right].T / np.outer(norms[left], norms[right])
+        linked = candidate & (cosines >= settings.min_cosine)
+        neighbours[left] += linked @ copies[right]
+        neighbours[right] += copies[left] @ linked
+        rows, columns = np.nonzero(linked & (roots[left, None] != roots[right]))
+        merge_sets(roots, left[rows], right[columns])
     found = pa.table({"source": nodes, "target": nodes[roots], "neighbours": neighbours})
     return found.filter(neighbours > 0)
 
 
+def _candidates(settings: PigeonholeSettings, tile: pa.Table) -> Iterator[_Pairs]:
+    """The pairs that count in this tile and whose whole codes are close enough for a link."""
+    dimensions, splits, cell = (tile[name][0].as_py() for name in ("dimensions", "splits", "cell"))
+    number, cell = divmod(cell, 1 << _MAX_SPLITS)
+    *earlier, block = _blocks(settings, dimensions, splits)[: number + 1]
+    whole = _Block(slice(0, dimensions), _budget(settings, dimensions))
+    codes, _ = flat_bytes(tile["code"].combine_chunks())
+    rotated = np.frombuffer(codes, np.int8).astype(np.float64).reshape(-1, dimensions)
+    for pairs in _close_pairs(block, rotated, *tile_sides(tile)):
+        pairs = pairs.among(whole.close(rotated[pairs.left], rotated[pairs.right]))
+        if len(pairs.left):
+            left, right = rotated[pairs.left], rotated[pairs.right]
+            counts_here = block.holds_midpoint(cell, left, right)
+            for other in earlier:
+                counts_here &= ~other.close(left, right)
+            yield pairs.among(counts_here)
+
+
 def _close_pairs(
     block: _Block, rotated: np.ndarray, left: np.ndarray, right: np.ndarray, same_chunk: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sweep along the block's last axis. Yields rows, their partners, and which pairs are close."""
+) -> Iterator[_Pairs]:
+    """The pairs that are close in the block, from a sweep along its last axis."""
     along, radius = rotated[:, block.axes.stop - 1], math.isqrt(block.budget) + 1
     left, right = (side[np.argsort(along[side], kind="stable")] for side in (left, right))
     right_rows, right_along = rotated[right], along[right]
@@ -293,8 +348,5 @@ def _close_pairs(
         strip = left[first : first + _STRIP_ROWS]
         low, high = np.searchsorted(right_along, along[strip[[0, -1]]] + [-radius, radius])
         low = first if same_chunk else low
-        close = block.close(rotated[strip], right_rows[low:high])
-        close = np.triu(close, 1) if same_chunk else close
-        rows, columns = close.any(axis=1), close.any(axis=0)
-        if rows.any():
-            yield strip[rows], right[low:high][columns], close[rows][:, columns]
+        close = _Pairs(strip, right[low:high], block.close(rotated[strip], right_rows[low:high]))
+        yield close.among(~np.tri(*close.marked.shape, dtype=bool) if same_chunk else True)

@@ -5,6 +5,7 @@ import pytest
 from lotmend.llm import corpus
 from lotmend.llm.tokenizer import Tokenizer
 from lotmend.operators import joins
+from lotmend.session import work_table
 from tests.llm.support import CLASHING_NAMES, ODD_ROWS, documents
 from tests.support import configured
 
@@ -33,3 +34,20 @@ def shuffled_joins(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def stored_by(monkeypatch):
+    """Gives the work tables that a module stores from now on, the last of each name."""
+
+    def watch(module):
+        stored = {}
+
+        def store_and_note(rows, name):
+            stored[name] = work_table(rows, name)
+            return stored[name]
+
+        monkeypatch.setattr(module, "work_table", store_and_note)
+        return stored
+
+    return watch

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotmend.llm import queries
+from lotmend.llm import embedding_dedup, queries
 from lotmend.llm.embedding_dedup import PigeonholeSettings, near_duplicate_vectors
 from tests.llm.support import smallest_reachable
 from tests.support import bag, read_rows
@@ -50,6 +50,35 @@ def test_every_link_is_counted_once(spark, shuffled_joins, dimensions, settings)
     assert bag(found) == brute_force(rows, settings.min_cosine)
 
 
+def at_cosine(vector, cosine, dice):
+    """A unit vector that has this cosine with the given one."""
+    basis, _ = np.linalg.qr(np.column_stack([vector, dice.normal(size=len(vector))]))
+    return cosine * vector / np.linalg.norm(vector) + math.sqrt(1 - cosine**2) * basis[:, 1]
+
+
+@pytest.mark.parametrize("dimensions", [3, 384])
+def test_rounding_and_clipping_do_not_move_the_threshold(spark, dimensions):
+    dice = np.random.default_rng(dimensions)
+    # After the rotation these lie along one axis each, the most that a code can have to clip.
+    spikes = embedding_dedup._rotation(dimensions).T[:20]
+    firsts = [*spikes, *dice.normal(size=(100, dimensions))]
+    seconds = [at_cosine(v, 0.98 + (-1) ** i * 1e-9, dice) for i, v in enumerate(firsts)]
+    rows = [(i, vector.tolist(), 0) for i, vector in enumerate(firsts + seconds)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    found = near_duplicate_vectors(vectors, PigeonholeSettings(cell_rows=100))
+    assert bag(found) == brute_force(rows)
+
+
+def test_only_vectors_with_a_candidate_are_sent_to_a_tile(spark, stored_by):
+    stored = stored_by(embedding_dedup)
+    dice = np.random.default_rng(0)
+    vectors = list(dice.normal(size=(300, 64)))
+    vectors.append(at_cosine(vectors[0], 0.99, dice))
+    rows = [(i, vector.tolist(), 0) for i, vector in enumerate(vectors)]
+    assert bag(near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA))) == brute_force(rows)
+    assert stored["vector-candidates"].count() == 2
+
+
 def test_the_sample(spark, sample_dir):
     rows = [tuple(row.values()) for row in read_rows(sample_dir, "embeddings")]
     assert bag(queries.embedding_duplicates(spark, sample_dir)) == brute_force(rows)
