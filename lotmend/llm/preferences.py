@@ -3,7 +3,8 @@
 The turns with which the chosen and the rejected conversation begin alike are rendered once, as
 the prompt. What follows on each side is its completion, with a mask over what the model says.
 
-Only built-in functions run on the executors, and the texts of ordinary pairs are shuffled once.
+Only built-in functions run on the executors. Ordinary pairs take one shuffle of their texts, in
+which a text that both sides have travels once if one task reads them both.
 """
 
 from __future__ import annotations
@@ -55,7 +56,18 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     turns_per_row: int = 1024,
 ) -> DataFrame:
-    """Render pairs from two tables of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """:func:`format_pairs` for sides that lie in two tables, which need no ``side`` column."""
+    first, second = (
+        turns.select("conv_id", F.lit(side).alias("side"), "turn", "role", "text")
+        for side, turns in zip(SIDES, (chosen, rejected))
+    )
+    return format_pairs(first.union(second), template, turns_per_row)
+
+
+def format_pairs(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024
+) -> DataFrame:
+    """Render pairs from a table of ``conv_id``, ``side``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``part``, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``,
     ``chosen_mask``, ``rejected_mask`` and ``status``. The prompt and a completion together are
@@ -69,14 +81,15 @@ def format_preferences(
 
     Turns are matched by their order, so their numbers may have gaps. Those that tie go by role
     and a hash of the text, unnumbered ones come last, and repeated rows count once. A null text is
-    empty, and a null role is the template's ``missing_role``. A row without ``conv_id`` belongs
-    to no pair and is left out. Further columns are ignored.
+    empty, and a null role is the template's ``missing_role``. A row without ``conv_id``, or whose
+    side is neither ``chosen`` nor ``rejected``, belongs to no pair and is left out. Further
+    columns are ignored.
 
     Args:
         turns_per_row: A longer pair continues in further rows, numbered by ``part``, so that no
             task has to hold a runaway conversation. Their texts join up to the whole.
     """
-    turns = _turns(chosen, SIDES[0], template).union(_turns(rejected, SIDES[1], template))
+    turns = _turns(turns, template)
     sizes = turns.groupBy("conv_id", "side").count().where(F.col("count") > turns_per_row)
     long_pairs = work_table(sizes.select("conv_id"), "long-pairs")
 
@@ -92,10 +105,10 @@ def format_preferences(
     return _render_parts(parts, template, turns_per_row)
 
 
-def _turns(turns: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
-    return turns.where(F.col("conv_id").isNotNull()).select(
+def _turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    return turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES)).select(
         "conv_id",
-        F.lit(side).alias("side"),
+        "side",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
@@ -106,12 +119,14 @@ def _turns(turns: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
 
 def _gather(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> DataFrame:
     """Per part, each side's turns in order, and the ``_FINDINGS``, with turns counted from 1."""
-    turn, before = F.struct(*_ORDER, "text"), F.col("part") * turns_per_row
+    before = F.col("part") * turns_per_row
     markers = [marker for marker in (template.before_role, template.end) if marker.strip()]
 
     def in_order(side: str) -> Column:
-        ordered = F.sort_array(F.collect_set(F.when(F.col("side") == side, turn)))
-        return F.transform(ordered, lambda said: said.dropFields("unnumbered", "turn", "text_key"))
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct(*_ORDER))))
+
+    def with_text(said: Column) -> Column:
+        return F.struct(said["role"].alias("role"), F.col("texts")[said["text_key"]].alias("text"))
 
     def last_answer(side: str) -> Column:
         from_end = F.array_position(F.reverse(f"{side}.role"), template.trained_role)
@@ -121,7 +136,12 @@ def _gather(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> Dat
         return any_of(said[field].contains(mark) for field in ("role", "text") for mark in markers)
 
     differing = F.array_position(F.zip_with(*SIDES, lambda a, b: a.eqNullSafe(b)), False)
-    sides = turns.groupBy("conv_id", "part").agg(*(in_order(side).alias(side) for side in SIDES))
+    texts = F.map_from_entries(F.collect_set(F.struct("text_key", "text")))
+    sides = (
+        turns.groupBy("conv_id", "part")
+        .agg(texts.alias("texts"), *(in_order(side).alias(side) for side in SIDES))
+        .select("conv_id", "part", *(F.transform(side, with_text).alias(side) for side in SIDES))
+    )
     return sides.withColumns(
         {
             "first_difference": F.when(differing > 0, before + differing),

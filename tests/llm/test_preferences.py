@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lotmend.llm.preferences import ChatTemplate, format_preferences
+from lotmend.llm.preferences import ChatTemplate, format_pairs, format_preferences
 from lotmend.operators.ordered import ROWS_PER_SLICE_SETTING
 from lotmend.schemas import LONG, TEXT, record
 from lotmend.sources.stored import small_table
@@ -70,6 +70,15 @@ def test_statuses(spark):
     assert {row.conv_id: row.status for row in found} == {i: pair[2] for i, pair in pairs.items()}
 
 
+def test_both_sides_in_one_table(spark):
+    said = {"chosen": [ASK, YES, ASK, YES], "rejected": [ASK, YES, ASK, NO], "": [NO], None: [NO]}
+    rows = [(1, side, n, *turn) for side in said for n, turn in enumerate(said[side])]
+    schema = record(conv_id=LONG, side=TEXT, turn=LONG, role=TEXT, text=TEXT)
+    (row,) = format_pairs(small_table(spark, rows, schema).withColumn("texts", F.lit(0))).collect()
+    assert (row.prompt, row.status) == (rendered([ASK, YES, ASK]), "ok")
+    assert (row.chosen, row.rejected) == (rendered([YES]), rendered([NO]))
+
+
 def test_odd_rows_and_another_template(spark):
     long = "long " * 100_000
     shared = [(1, 0, None, None), (1, 0, None, None), (1, 0, "user", ""), (None, 0, *ASK)]
