@@ -159,12 +159,18 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with ``text``, ``leader`` and how ``typical`` that is."""
+    """Each node that shares a bucket, once, with ``text``, ``leader`` and how ``typical`` that is.
+
+    A node's own row may be repeated, and would then multiply every comparison that it is part of.
+    """
     best = F.max("best")
     leaders = members.groupBy("node").agg(best.node.alias("leader"), best.typical.alias("typical"))
     wanted = work_table(nodes.join(leaders, "node"), "candidates")
     likely = prefilter(texts, wanted, "text_key").withColumnRenamed("doc_id", "first_id")
-    return work_table(likely.join(wanted, ["first_id", "text_key"]), "candidate-texts")
+    found = work_table(likely.join(wanted, ["first_id", "text_key"]), "candidate-texts")
+    if found.count() == wanted.count():
+        return found
+    return work_table(found.dropDuplicates(["node"]), "candidate-texts")
 
 
 def _follow_leaders(candidates: DataFrame, settings: MinHashSettings) -> DataFrame:

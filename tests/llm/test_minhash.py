@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from lotmend.llm import queries
+from lotmend.llm import minhash, queries
 from lotmend.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicates
 from tests.llm.support import ODD_ROWS, documents, prose, smallest_reachable
 from tests.support import bag, read_rows
@@ -69,6 +69,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert near_duplicates(no_docs).collect() == []
 
 
+def test_repeated_rows_do_not_multiply_comparisons(spark, stored_by):
+    stored = stored_by(minhash)
+    rows = [(i, f"{prose(0, 200)} {i}") for i in range(3)] * 40
+    assert bag(near_duplicates(documents(spark, rows)), "component_id") == {(0,): 120}
+    assert stored["followers"].count() == 3
+
+
 def test_the_filter_keeps_one_row_of_each_group_with_all_columns(odd_docs):
     copies = odd_docs.where("doc_id = 5").withColumn("doc_id", odd_docs["doc_id"] + 100)
     kept = drop_near_duplicates(odd_docs.union(copies))
