@@ -40,7 +40,8 @@ def pack_documents(
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it),
     ``length``, ``ids_crc32``, ``ids`` (little-endian unsigned 32-bit numbers), ``sequence_id``
     and ``offset``. Every row is packed, also if its id is null or repeated, and an empty or null
-    text is a piece that holds only ``end_id``. Pieces of equal length are placed by ``doc_id``.
+    text is a piece that holds only ``end_id``. Pieces of equal length are placed by ``doc_id``,
+    and then by their content.
 
     Args:
         docs_per_shard: About how many documents are packed together. A shard is one task, and
@@ -67,12 +68,13 @@ def place_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces whose ``length`` is 1 to ``capacity``.
 
     Pieces are dealt out in turn, so no id or source can overload a shard. Spark sorts each shard,
-    and its task holds nothing but the numbers of the open sequences.
+    and its task holds nothing but the numbers of the open sequences. Only equal rows tie in that
+    order, so a task that is run again gives each piece the same place.
     """
     first_sequence = F.spark_partition_id().cast("long") * _SEQUENCES_PER_SHARD
     unplaced = (
         pieces.repartition(shards)
-        .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
+        .sortWithinPartitions(F.desc("length"), "doc_id", "piece", F.xxhash64(*pieces.columns))
         .withColumns({"sequence_id": first_sequence, "offset": F.lit(0).cast("long")})
     )
     return unplaced.mapInArrow(partial(_place, capacity), unplaced.schema)
