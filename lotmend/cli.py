@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotmend.exchange import RepairSettings
 from lotmend.functions.text import COMMAS, LINES
 from lotmend.jobs import catalog, documents, lists, repairs, risk, snapshots, source_repair
-from lotmend.jobs.increments import LatestResults, MonthlyArchive
+from lotmend.jobs.increments import LatestResults, MonthlyArchive, WithLatestResults
 from lotmend.jobs.transport import HttpTransport
 from lotmend.operators.joins import DuplicateKey
 from lotmend.plans import dispatch
@@ -45,6 +45,13 @@ def _tables(spark: SparkSession, args: Arguments) -> Tables:
     return FolderTables(spark, args.tables, verify=True, columns=args.columns)
 
 
+def _resend_tables(spark: SparkSession, args: Arguments) -> Tables:
+    tables = _tables(spark, args)
+    if args.latest_results:
+        return WithLatestResults(tables, LatestResults(spark, args.latest_results))
+    return tables
+
+
 def _database(spark: SparkSession, args: Arguments) -> DatabaseTables | None:
     return DatabaseTables(spark, **args.database) if args.database else None
 
@@ -69,7 +76,7 @@ def snapshot(spark: SparkSession, args: Arguments) -> None:
 
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Run the resend, dispatch and status jobs, and store their commands."""
-    tables = _tables(spark, args)
+    tables = _resend_tables(spark, args)
     repairs.run_repairs(_requests(tables, args), tables, args.output, args.jobs, _settings(args))
     if "resend" in args.jobs:
         repairs.report_resend(read_stored(spark, f"{args.output}/resend/outcomes"), args.output)
@@ -83,7 +90,7 @@ def apply_statuses(spark: SparkSession, args: Arguments) -> None:
 
 def resend_complaints(spark: SparkSession, args: Arguments) -> None:
     """Store resend commands for the lots whose advance drew a complaint."""
-    repairs.resend_complaints(_tables(spark, args), args.output, _settings(args))
+    repairs.resend_complaints(_resend_tables(spark, args), args.output, _settings(args))
 
 
 def deliver(spark: SparkSession, args: Arguments) -> None:
@@ -209,20 +216,25 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--link-base", required=True, help="where contract files are downloaded")
         return sub
 
+    def resending_command(run: Callable[..., None]) -> argparse.ArgumentParser:
+        sub = command_with_links(run)
+        sub.add_argument("--latest-results", help="take requests from this table of load-log")
+        return sub
+
     sub = command(snapshot, reads_tables=False)
     origin = sub.add_mutually_exclusive_group(required=True)
     origin.add_argument("--tables", help="a folder of NAME.parquet tables")
     origin.add_argument("--database", type=_json_file, help="a JSON file of JDBC settings")
     sub.add_argument("--names", nargs="+", choices=TABLES, default=DATABASE_TABLES)
 
-    sub = command_with_links(repair)
+    sub = resending_command(repair)
     sub.add_argument("--requests", help="a text file with one contract number per line")
     sub.add_argument("--jobs", nargs="+", choices=repairs.JOB_NAMES, default=repairs.JOB_NAMES)
     sub.add_argument("--status-since", type=datetime.fromisoformat)
     for run in (apply_statuses, repair_source):
         command(run).add_argument("--status-since", type=datetime.fromisoformat)
 
-    sub = command_with_links(resend_complaints)
+    sub = resending_command(resend_complaints)
     sub.add_argument("--complaints-since", type=datetime.fromisoformat)
     sub.add_argument("--complaint-term")
 

@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 
 from lotmend.functions import log
 from lotmend.operators.joins import prefilter
-from lotmend.plans.latest import newest, with_lot
+from lotmend.plans.latest import newest, newest_messages, with_lot
 from lotmend.schemas import LONG, TABLES, TEXT, TIME, record
 from lotmend.session import work_table
 from lotmend.sources.folders import Folder
 from lotmend.sources.stored import MergingTable, small_table
+from lotmend.sources.tables import Tables
 
 
 class IncrementalTable(ABC):
@@ -144,6 +145,21 @@ class LatestResults(IncrementalTable):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def requests_for(self, history: DataFrame) -> DataFrame:
+        """``history_id`` and ``request`` of results, among them each lot's newest in ``history``.
+
+        The table may be behind that log or ahead of it. Only what it lacks is taken from the log,
+        whose requests are not read at all if it lacks nothing.
+        """
+        stored = self.table.parts.read().select("history_id", "request")
+        results = self._results(history)
+        needed = newest_messages(results.select("lot_id", "history_id", "created_at"))
+        lacking = work_table(needed.join(stored, "history_id", "left_anti"), "lacking-results")
+        if lacking.isEmpty():
+            return stored
+        likely = prefilter(results.select(*stored.columns), lacking, "history_id")
+        return stored.unionByName(likely.join(lacking, "history_id", "left_semi"))
+
     def _loads(self) -> list[str]:
         return self.table.parts.labels()
 
@@ -168,3 +184,21 @@ class LatestResults(IncrementalTable):
             F.sum("result_count").alias("result_count"),
         )
         return merged.select("lot_id", "newest.*", "result_count")
+
+
+class WithLatestResults(Tables):
+    """The same tables, for resend jobs that read a request per lot and not all that were logged."""
+
+    def __init__(self, tables: Tables, latest: LatestResults):
+        super().__init__(tables.spark, tables.columns)
+        self._tables = tables
+        self._latest = latest
+
+    def stored(self, name: str) -> DataFrame:
+        return self._tables.stored(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def result_requests(self) -> DataFrame:
+        return self._latest.requests_for(self["lot_history"])

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotmend.functions import log
 from lotmend.schemas import TABLES
 
 _INTEGER_WIDTHS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
@@ -93,6 +94,10 @@ class Tables(ABC):
     def __getitem__(self, name: str) -> DataFrame:
         return self.checked(name)
 
+    def result_requests(self) -> DataFrame:
+        """Results with ``history_id`` and ``request``, among them the newest of each logged lot."""
+        return self["lot_history"].where(log.is_result())
+
     def stored_name(self, name: str, column: str) -> str:
         """What the source calls a declared column."""
         return self.columns.get(name, {}).get(column, column)

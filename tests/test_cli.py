@@ -8,7 +8,7 @@ import pytest
 from lotmend.cli import main
 from lotmend.jobs import lists
 from lotmend.jobs.repairs import dispatch_pending, outbox_in
-from lotmend.queries import history, streams
+from lotmend.queries import history, repairs, streams
 from lotmend.sources.stored import read_stored
 from lotmend.sources.tables import FolderTables
 from lotmend.streaming.queue import enqueue
@@ -116,6 +116,12 @@ def test_upkeep_commands(spark, sample_dir, run, out):
     assert not read_stored(spark, out / "latest_results").isEmpty()
     assert not read_stored(spark, out / "inserted_documents").isEmpty()
 
+    source = ("--tables", sample_dir, "--latest-results", out / "latest_results")
+    run("resend-complaints", *source, "--link-base", "https://x.example/get")
+    outcomes = read_stored(spark, out / "complaints/outcomes")
+    decided = outcomes.select("lot_id", "contract_number", "outcome", "advance", "vat")
+    assert_matches_sql(decided, repairs.resend_advance_complaints, sample_dir)
+
 
 def test_the_queue_stores_the_commands_of_a_dispatch_run(spark, sample_dir, tmp_path, run, out):
     tables = FolderTables(spark, sample_dir)

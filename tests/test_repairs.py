@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lotmend.exchange import DEFAULT_SETTINGS
 from lotmend.jobs import repairs
 from lotmend.jobs.documents import create_missing_documents
+from lotmend.jobs.increments import LatestResults, WithLatestResults
 from lotmend.jobs.snapshots import latest_snapshot
 from lotmend.jobs.source_repair import NEEDED_TABLES, repair_source
 from lotmend.jobs.transport import Answer
@@ -260,6 +261,27 @@ def test_requests_are_fetched_only_for_the_lots_that_remain(cases, monkeypatch):
     assert bag(*fetched, "lot_id") == Counter(zip([101, *range(106, 112)]))
 
 
+def decisions_of(tables):
+    return bag(repairs.resend_decisions(tables["contract_requests"], tables))
+
+
+def test_a_current_table_of_results_spares_the_requests_of_the_log(spark, cases, tmp_path):
+    latest = LatestResults(spark, str(tmp_path))
+    latest.load(cases["lot_history"])
+    names = ("contract_requests", "contracts", "lots", "contract_documents")
+    unreadable = cases["lot_history"].withColumn("request", F.raise_error("read").cast("string"))
+    given = GivenTables(spark, {"lot_history": unreadable} | {name: cases[name] for name in names})
+    assert decisions_of(WithLatestResults(given, latest)) == decisions_of(cases)
+
+
+def test_a_table_of_results_may_be_behind_the_log_and_ahead_of_it(spark, cases, tmp_path):
+    later = {"history_id": 999, "lot_id": 101, "method": "RESULTAT", "request": "{}"}
+    other_log = cases["lot_history"].where("lot_id < 103").union(table(spark, "lot_history", later))
+    latest = LatestResults(spark, str(tmp_path))
+    latest.load(other_log)
+    assert decisions_of(WithLatestResults(cases, latest)) == decisions_of(cases)
+
+
 def test_repairs_are_delivered_once_and_refusals_explained(cases, tmp_path):
     def run(answer):
         def transport():
