@@ -78,11 +78,13 @@ def prefilter(
     return df
 
 
-def bloom_filter(df: DataFrame, wanted: DataFrame, key: str, filter_rows: int) -> DataFrame:
+def bloom_filter(
+    df: DataFrame, wanted: DataFrame, key: str, filter_rows: int, invert: bool = False
+) -> DataFrame:
     """The rows whose key is in ``wanted``, and by chance a few others, without a shuffle of ``df``.
 
     The filter is broadcast as at most ``filter_rows`` rows of 64 bits, however many keys there
-    are. The key must have the same type on both sides.
+    are. The key must have the same type on both sides. ``invert`` gives exactly the other rows.
     """
     hashed, bits = F.xxhash64(key), F.lit(0)
     for probe in range(_FILTER_PROBES):
@@ -90,10 +92,11 @@ def bloom_filter(df: DataFrame, wanted: DataFrame, key: str, filter_rows: int) -
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     row = (F.shiftrightunsigned(hashed, 6 * _FILTER_PROBES) % filter_rows).alias("_filter_row")
     set_bits = wanted.groupBy(row).agg(F.bit_or(bits).alias("_filter_bits"))
+    passes = F.col("_filter_bits").bitwiseAND(bits).eqNullSafe(bits)
     return (
         df.select("*", row)
-        .join(F.broadcast(set_bits), "_filter_row")
-        .where(F.col("_filter_bits").bitwiseAND(bits) == bits)
+        .join(F.broadcast(set_bits), "_filter_row", "left" if invert else "inner")
+        .where(~passes if invert else passes)
         .drop("_filter_row", "_filter_bits")
     )
 

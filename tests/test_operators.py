@@ -222,3 +222,10 @@ def test_a_prefilter_broadcasts_only_few_keys(spark):
     passed = bag(joins.prefilter(many, every_tenth, "id", max_keys=200))
     assert bag(every_tenth) <= passed and passed.total() < 1_500
     assert joins.prefilter(many, every_tenth, "id", max_keys=2) is many
+
+
+def test_an_inverted_bloom_filter_gives_exactly_the_other_rows(spark):
+    ids, wanted = spark.range(2000), spark.range(0, 2000, 50)
+    passed, others = (bag(joins.bloom_filter(ids, wanted, "id", 32, way)) for way in (False, True))
+    assert passed + others == bag(ids)
+    assert bag(wanted) <= passed and len(passed) < 100
