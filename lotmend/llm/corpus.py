@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotmend.operators.joins import bloom_filter
 from lotmend.session import work_table
 
 # Ids may be null or repeated, so a row is known by its id together with a hash of its text.
@@ -16,6 +17,10 @@ ROW_KEY = ("doc_id", "text_key")
 # The most verdicts on rows that are broadcast: about 50 megabytes as a hash table.
 MAX_BROADCAST_VERDICTS = 500_000
 
+# More are summed up in a Bloom filter of so many rows of 64 bits, until it passes half of all rows.
+_FILTER_ROWS = 1 << 20
+MAX_FILTERED_VERDICTS = 32 * _FILTER_ROWS
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -61,9 +66,24 @@ def boxed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(*columns, F.struct("*").alias("row"))
 
 
-def broadcast_if_few(verdicts: DataFrame, count: int) -> DataFrame:
-    """Send few verdicts to the texts that they concern. With more, a join shuffles the texts."""
-    return F.broadcast(verdicts) if count <= MAX_BROADCAST_VERDICTS else verdicts
+def join_verdicts(
+    rows: DataFrame, verdicts: DataFrame, count: int, key: str, how: str
+) -> DataFrame:
+    """A left, semi or anti join of wide rows to ``count`` stored verdicts that moves few rows.
+
+    Few verdicts are sent to the rows. With more, only the rows that pass a Bloom filter are
+    shuffled, and a second scan yields the rest. All rows are shuffled only beyond what such a
+    filter can tell apart. The result is the same each way.
+    """
+    if count <= MAX_BROADCAST_VERDICTS:
+        return rows.join(F.broadcast(verdicts), key, how)
+    if count > MAX_FILTERED_VERDICTS:
+        return rows.join(verdicts, key, how)
+    concerned = bloom_filter(rows, verdicts, key, _FILTER_ROWS).join(verdicts, key, how)
+    if how == "left_semi":
+        return concerned
+    others = bloom_filter(rows, verdicts, key, _FILTER_ROWS, invert=True)
+    return concerned.unionByName(others, allowMissingColumns=True)
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -79,4 +99,4 @@ def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _joined_by_key(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     keys = work_table(rows.select(F.struct(*ROW_KEY).alias("key")), "row-keys")
     keyed = boxed(docs, F.struct(doc_id(), text_key()).alias("key"))
-    return keyed.join(broadcast_if_few(keys, keys.count()), "key", how)
+    return join_verdicts(keyed, keys, keys.count(), "key", how)

@@ -188,7 +188,7 @@ class BlobLedger:
         in_order = F.sort_array(F.collect_list(ranked))["finding"]
         found = work_table(current.groupBy("blob").agg(in_order.alias("findings")), "findings")
         count = found.select(F.explode("findings")).count()
-        joined = rows.join(corpus.broadcast_if_few(found, count), "blob", "left")
+        joined = corpus.join_verdicts(rows, found, count, "blob", "left")
         return joined.withColumn("findings", F.coalesce("findings", F.array()))
 
 

@@ -28,14 +28,20 @@ def tokenizer():
 
 
 @pytest.fixture
-def shuffled_joins(spark, monkeypatch):
-    """Makes small tables join as large ones do."""
+def filtered_joins(spark, monkeypatch):
+    """Makes small tables join as those do whose verdicts only fit a Bloom filter."""
     monkeypatch.setattr(corpus, "MAX_BROADCAST_VERDICTS", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
+@pytest.fixture
+def shuffled_joins(filtered_joins, monkeypatch):
+    """Makes small tables join as the largest ones do."""
+    monkeypatch.setattr(corpus, "MAX_FILTERED_VERDICTS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+
+
 @pytest.fixture
 def stored_by(monkeypatch):
     """Gives the work tables that a module stores from now on, the last of each name."""

@@ -28,10 +28,10 @@ def tables(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("as_if_large", [False, True])
+@pytest.mark.parametrize("as_if_large", [None, "filtered_joins", "shuffled_joins"])
 def test_every_decision_takes_effect(spark, tables, tokenizer, request, as_if_large):
     if as_if_large:
-        request.getfixturevalue("shuffled_joins")
+        request.getfixturevalue(as_if_large)
     library = tokenizers.Tokenizer.from_buffer(tokenizer.content)
     pieces = corpus_pipeline.run(spark, tables).collect()
     texts = {piece.doc_id: library.decode(np.frombuffer(piece.ids, "<u4")[:-1]) for piece in pieces}
