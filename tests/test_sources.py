@@ -1,5 +1,6 @@
 """Text files, stored tables, snapshots and incremental loads."""
 
+import gzip
 import random
 import re
 from collections import Counter
@@ -69,6 +70,47 @@ def test_large_and_small_files_agree_for_any_separator(spark, tmp_path, separato
             assert bag(text.read_delimited(spark, str(tmp_path), separator, limit)) == expected
 
 
+@pytest.mark.parametrize("read, separator", [(text.read_lines, "\n"), (text.read_delimited, ",")])
+def test_many_short_files_share_a_few_tasks(spark, tmp_path, read, separator):
+    folder, expected = text.full_name(spark, tmp_path), Counter()
+    for number in range(200):
+        (tmp_path / str(number)).write_text(f"a{separator}{number}")
+        expected.update([(f"{folder}/{number}", 1, "a"), (f"{folder}/{number}", 2, str(number))])
+    settings = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": "4"}
+    with configured(spark, settings):
+        before = spark.conf.getAll
+        values = read(spark, str(tmp_path))
+        assert bag(values) == expected
+        assert 4 <= len(bag(values, F.spark_partition_id())) <= 5
+        assert spark.conf.getAll == before
+    values.createTempView("short_files")
+    assert spark.catalog.dropTempView("short_files")
+
+
+def test_a_large_file_among_short_ones_is_not_read_whole(spark, tmp_path):
+    (tmp_path / "short").write_text("a")
+    (tmp_path / "large").write_text("b,\n" * 50)
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert len(text.read_lines(spark, str(tmp_path), 10).collect()) == 51
+        assert len(text.read_delimited(spark, str(tmp_path), ",", 10).collect()) == 52
+
+
+def test_empty_files_are_found_wherever_the_others_are(spark, tmp_path):
+    for name, content in {"a": "x", "b": "", "_SUCCESS": "", ".hidden": "y"}.items():
+        (tmp_path / name).write_text(content)
+    a, b = (text.full_name(spark, tmp_path / name) for name in "ab")
+    for paths, times in ((str(tmp_path), 1), (f"{tmp_path}/*", 1), ([a, b, a, b], 2)):
+        assert bag(text.list_files(spark, paths)) == {(a,): times, (b,): times}
+        assert bag(text.read_delimited(spark, paths)) == {(a, 1, "x"): times, (b, 1, ""): times}
+
+
+def test_a_short_compressed_file_is_unpacked(spark, tmp_path):
+    (tmp_path / "plain").write_text("a")
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(b"b\nc"))
+    lines = text.read_lines(spark, str(tmp_path))
+    assert bag(lines, "pos", "value") == Counter([(1, "a"), (1, "b"), (2, "c")])
+
+
 def test_written_text_is_ordered_and_replaces_earlier_output(spark, tmp_path):
     values = spark.range(500).repartition(5).withColumn("value", F.format_string("%03d", "id"))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
