@@ -114,3 +114,19 @@ def executed_plan(df):
     """The physical plan as it was finally run."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(df):
+    """How many bytes of rows, before compression, the shuffles of a plan write when it is run."""
+    df.collect()
+    total, waiting = 0, [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+    return total

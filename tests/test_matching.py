@@ -14,7 +14,7 @@ from lotmend.operators.matching import match_patterns, match_spellings
 from lotmend.operators.similarity import similar_pairs
 from lotmend.queries import features
 from tests.awkward import MARK
-from tests.support import bag, read_rows
+from tests.support import bag, configured, read_rows, shuffled_bytes
 
 INDEX_FROM = pytest.mark.parametrize("limit", [0, 30, 10_000], ids=["indexed", "mixed", "direct"])
 
@@ -64,6 +64,13 @@ def test_patterns(spark, limit):
     assert bag(found, "text_id", "probe_id") == expected
 
 
+def test_a_plain_pattern_is_shuffled_once(spark):
+    probes = [(1, i, f"{i:01000}") for i in range(50)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = match_patterns(*tables(spark, probes[:1], probes), ["g"], "text", "probe")
+        assert 50_000 < shuffled_bytes(found.select("text_id", "probe_id")) < 75_000
+
+
 @INDEX_FROM
 @pytest.mark.parametrize("most", [1, 3])
 def test_spellings(spark, limit, most):
