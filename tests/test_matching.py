@@ -12,9 +12,10 @@ import pytest
 from lotmend.functions.text import WHITE_SPACE
 from lotmend.operators.matching import match_patterns, match_spellings
 from lotmend.operators.similarity import similar_pairs
+from lotmend.plans.features import line_matches
 from lotmend.queries import features
 from tests.awkward import MARK
-from tests.support import bag, configured, read_rows, shuffled_bytes
+from tests.support import bag, configured, read_rows, shuffled_bytes, table
 
 INDEX_FROM = pytest.mark.parametrize("limit", [0, 30, 10_000], ids=["indexed", "mixed", "direct"])
 
@@ -81,6 +82,40 @@ def test_spellings(spark, limit, most):
     assert bag(found, "text_id", "probe_id", "distance") == expected
 
 
+def preview(spark, names, lists):
+    named = (
+        {"id": i, "standard_feature_id": group, "name": json.dumps({"uz": name})}
+        for i, group, name in names
+    )
+    files = ({"file_id": i, "standard_feature_id": g, "file_text": text} for i, g, text in lists)
+    return line_matches(table(spark, "features", *named), table(spark, "feature_files", *files))
+
+
+def test_matches_are_counted_and_ranked_without_the_text_of_their_lines(spark):
+    rows = [(i, i, f"{i:02000}") for i in range(50)]
+    assert shuffled_bytes(preview(spark, rows, rows)) < 2.5 * 50 * 2_000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_preview_of_nulls_repeated_ids_and_repeated_lines(spark, broadcast_limit):
+    names = [(1, 1, "ab"), (1, 1, "ab"), (2, 1, "b"), (None, 1, "bc"), (3, 1, None)]
+    names += [(4, 2, "1"), (5, 2, "x"), (2, 3, "b"), (6, None, "b"), (7, 4, "q"), (8, 5, "z" * 999)]
+    lists = [(1, 1, "b\n\na\nb\nnone"), (2, 2, "x\n1"), (2, 2, "x\n1"), (2, 2, "1"), (1, 3, "c\nb")]
+    long_list = "\n".join(["z" * 999] * 12)
+    lists += [(3, None, "b"), (None, 4, "q"), (4, 5, long_list), (5, 6, None), (6, 7, "")]
+    found = []
+    for file_id, group, text in lists:
+        for position, line in enumerate((text or "").split(), start=1):
+            ids = [i for i, g, name in names if group and g == group and line in (name or "")]
+            found += [(file_id, position, line, i, len(ids)) for i in ids or [None]]
+
+    def wins(row):
+        return row[3] is not None and row[:2] == max(r[:2] for r in found if r[3] == row[3])
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert bag(preview(spark, names, lists)) == Counter((*row, wins(row)) for row in found)
+
+
 def uzbek_names(data_dir):
     for row in read_rows(data_dir, "features"):
         try:
