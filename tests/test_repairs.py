@@ -20,6 +20,7 @@ from lotmend.jobs.transport import Answer
 from lotmend.operators import joins
 from lotmend.plans import resend, status
 from lotmend.queries import all_queries, contracts
+from lotmend.session import work_table
 from lotmend.sources.stored import read_stored
 from lotmend.sources.tables import FolderTables, GivenTables, SchemaMismatch
 from tests.awkward import document_of, result_message, write_tables
@@ -261,6 +262,26 @@ def test_requests_are_fetched_only_for_the_lots_that_remain(cases, monkeypatch):
     assert bag(*fetched, "lot_id") == Counter(zip([101, *range(106, 112)]))
 
 
+def test_flaws_are_spread_to_their_contracts_only_once(cases, monkeypatch):
+    plans = []
+
+    def store_and_note(df, name, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return work_table(df, name, **options)
+
+    monkeypatch.setattr(resend, "work_table", store_and_note)
+    repairs.resend_decisions(cases["contract_requests"], cases)
+    assert sum(plan.count("min(flaw#") for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    ("number", "outcomes"), [("N-ready", ["READY"]), ("N-half-bad", ["BAD_ROW"] * 2), (None, [])]
+)
+def test_all_or_none_of_the_candidates_may_be_refused(spark, cases, number, outcomes):
+    requests = table(spark, "contract_requests", *[{"contract_number": number}] * 2)
+    assert bag(repairs.resend_decisions(requests, cases), "outcome") == Counter(zip(outcomes))
+
+
 def decisions_of(tables):
     return bag(repairs.resend_decisions(tables["contract_requests"], tables))
 
