feature_line_matches: shuffle the lines once for matched and unmatched

Symptom: The last join read, split and shuffled every name list twice.
Evidence: For 6,000 lists, attach_all wrote two shuffles of 6.9 MB, one for its inner join and one for its anti join, because the two hashed their keys differently.
Fix: Both joins now hash alike, so Spark reuses one scan and one shuffle. A hot key can still be split on either side. Resend outcomes, rejection alerts and the contract reconciliation use the same operator, which now returns the left table's columns first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 546 -> 540 s, shuffle 1.09 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.14 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1325 -> 1356 s, shuffle 6.47 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.86 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 516 -> 515 s, shuffle 1.03 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.15 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 86 -> 159 MB.

@@ -112,10 +112,11 @@ def attach_all(df: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataF
     """A left join in which either side may have a hot key.
 
     An outer join can only be split along its outer side, so this is an inner join, which can be
-    split along both, plus the rows without a partner.
+    split along both, plus the rows without a partner. The two joins hash alike, so they share one
+    scan and one shuffle of ``df``. Its columns come first.
     """
     alone = missing_from(df, partners, keys)
-    return df.join(partners, list(keys)).unionByName(alone, allowMissingColumns=True)
+    return attach(df, partners, keys, "inner").unionByName(alone, allowMissingColumns=True)
 
 
 def join_many(

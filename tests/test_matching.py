@@ -93,7 +93,7 @@ def preview(spark, names, lists):
 
 def test_matches_are_counted_and_ranked_without_the_text_of_their_lines(spark):
     rows = [(i, i, f"{i:02000}") for i in range(50)]
-    assert shuffled_bytes(preview(spark, rows, rows)) < 2.5 * 50 * 2_000
+    assert shuffled_bytes(preview(spark, rows, rows)) < 1.5 * 50 * 2_000
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])

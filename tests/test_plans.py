@@ -130,6 +130,17 @@ def test_a_left_join_splits_a_hot_key_among_the_partners(spark):
         assert bag(joined, "key") == {(-1,): 1, (0,): 20_000, (1,): 1}
 
 
+def test_a_left_join_reads_and_shuffles_its_rows_once(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (0, None)]
+    df = spark.createDataFrame(rows, "key int, own string")
+    partners = spark.createDataFrame([(1, "x"), (1, "x"), (None, "y")], "key int, other string")
+    with configured(spark, NO_BROADCAST):
+        joined = joins.attach_all(df, partners, ["key"])
+        assert len(re.findall(r"Scan ExistingRDD\[key#\d+,own#", executed_plan(joined))) == 1
+        assert bag(joined) == bag(df.join(partners, "key", "left"))
+        assert bag(joins.attach_all(df, partners.limit(0), ["key"]), "key", "own") == bag(df)
+
+
 def test_a_key_that_multiplies_is_joined_in_many_tasks(spark):
     key = F.when(F.col("id") < 400, 0).when(F.col("id") < 490, F.col("id")).alias("key")
     left, right = (spark.range(500).select(key, F.col("id").alias(name)) for name in "ab")
